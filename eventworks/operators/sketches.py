@@ -100,6 +100,8 @@ def heavy_users(events: DataFrame, share: float = 0.005, slack: float = 0.001) -
         events.where(F.col("user_id").isNotNull())
         .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"))
+        # A constant key keeps tasks without input out of the merge, which cannot take an empty partial result.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_events"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
     )
     return (

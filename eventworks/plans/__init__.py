@@ -3,3 +3,24 @@
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a streaming job or write
 a table do so in scratch space under ``spark.checkpoint.dir`` and return what they read back from it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventworks.plans import diagnostics, files, fits, flows, history, live_totals, payloads, synthesis
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query of this package by name."""
+    return {
+        name: function
+        for module in (flows, live_totals, synthesis, payloads, files, history, diagnostics, fits)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

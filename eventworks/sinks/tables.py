@@ -52,7 +52,7 @@ class Table:
         self._checked_existing = False
 
     def _load(self, *folders: SharedPath) -> DataFrame:
-        if not folders:
+        if not folders or (self.partition_by and not folders[0].names()):
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.load([folder.uri for folder in folders]).select(*self.schema.names)

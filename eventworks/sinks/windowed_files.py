@@ -81,9 +81,8 @@ class WindowedFiles:
         folder = OwnPath(self._staging, "lines")
         by_file = lines.repartition(max(task_slots(lines), self.layout.shards), "window", "shard")
         by_file.write.partitionBy("window", "shard").option("maxRecordsPerFile", 0).text(folder.path.uri)
-        name = folder.path.uri.rpartition("/")[2]
-        self._own_folders[name] = folder
-        return name
+        self._own_folders[folder.path.name] = folder
+        return folder.path.name
 
     def _publish(self, windows: list[str], progress: _Progress) -> None:
         pieces = {window: progress.waiting.pop(window) for window in windows}

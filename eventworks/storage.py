@@ -6,12 +6,14 @@ visible through a rename, so the file system must rename atomically, as streamin
 
 from __future__ import annotations
 
+import copy
 import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,12 +25,29 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, uri: PathLike):
         self.spark = spark
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(str(uri))
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(self._path).toString()
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(uri))
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, relative: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.uri}/{relative}")
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{relative}"
+        return child
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._new_path(self.uri)
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> SharedPath:
+        parent = copy.copy(self)
+        parent.uri = self.uri.rpartition("/")[0]
+        return parent
 
     def __str__(self) -> str:
         return self.uri
@@ -49,10 +68,11 @@ class SharedPath:
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this entry, refusing to replace anything."""
-        if target.exists():
+        destination = target._path
+        if self._fs.exists(destination):
             raise FileExistsError(target.uri)
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        target.parent.make_folder()
+        if not self._fs.rename(self._path, destination):
             raise OSError(f"could not rename {self} to {target}")
 
     def claim(self) -> bool:
@@ -70,7 +90,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = SharedPath(self.spark, f"{self._path.getParent().toString()}/_draft-{unique_name()}")
+        draft = self.parent / f"_draft-{unique_name()}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text, "utf-8"))
@@ -117,20 +137,20 @@ def move_all(moves: Iterable[tuple[SharedPath, SharedPath]]) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = OwnPath(SharedPath(spark, _checkpoint_root(spark)), f"eventworks-{label}")
+    folder = OwnPath(checkpoint_root(spark), f"eventworks-{label}")
     folder.remove_on_exit()
     return folder.path
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> SharedPath:
+    """The folder that the session names for checkpoints. Only a single-machine session may do without one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return SharedPath(spark, configured)
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventworks-"))
-    return context.getCheckpointDir()
+    return SharedPath(spark, context.getCheckpointDir())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +77,12 @@ class Job:
         return self
 
     def run(self, seconds: float | None = None, interval: str = "1 second") -> Job:
-        """Process input as it arrives, for ever or for the given time."""
+        """Process input as it arrives, for ever or for the given time, and then complete the batch under way."""
         with self.running(interval) as queries:
             _wait(queries, seconds)
-        return self
+        return self.catch_up()
 
-    def running(self, interval: str = "1 second"):
+    def running(self, interval: str = "1 second") -> AbstractContextManager[list[StreamingQuery]]:
         """A context in which the job runs in the background."""
         return self._started(processingTime=interval)
 

@@ -31,8 +31,9 @@ def sliding_totals(events: DataFrame, length: str = "1 hour", slide: str = "10 m
 
 def area_totals(events: DataFrame, postal_areas: DataFrame) -> DataFrame:
     """Hourly events and total per postal area, with its coordinates. Events in no known area share a null zip."""
-    zips = events.select("message_id", "publish_time", "location.zip", "v1")
-    placed = lookup_join(zips, postal_areas, ["zip"], ["message_id"], "left")
+    zips = events.select("message_id", "publish_time", F.col("location.zip").alias("given_zip"), "v1")
+    areas = postal_areas.withColumn("given_zip", F.col("zip"))
+    placed = lookup_join(zips, areas, ["given_zip"], ["message_id"], "left")
     hour_start = times.window_start("publish_time", times.HOUR).alias("hour_start")
     return placed.groupBy(hour_start, "zip", "latitude", "longitude").agg(*count_and_total())
 

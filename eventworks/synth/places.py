@@ -24,15 +24,15 @@ MILES_PER_DEGREE = math.radians(geo.EARTH_RADIUS_MILES)
 class NearbyAreas:
     """The areas that one field may take, in ``zip`` order: a constant in the plan if few, a table to join if not."""
 
-    def __init__(self, postal_areas: DataFrame, field: PostalArea, max_literal: int = MAX_LITERAL_AREAS):
+    def __init__(self, postal_areas: DataFrame, field: PostalArea):
         distance = geo.miles_between("point", geo.point(field.latitude, field.longitude))
         nearby = located_areas(postal_areas).where(distance <= field.miles)
         nearby = nearby.select("zip", F.struct(*field.parts).alias("area"))
-        first = nearby.orderBy("zip").limit(max_literal + 1).collect()
+        first = nearby.orderBy("zip").limit(MAX_LITERAL_AREAS + 1).collect()
         if not first:
             raise SpecError(f"no postal area lies within {field.miles} miles of {field.latitude},{field.longitude}")
         self._numbered: DataFrame | None = None
-        if len(first) <= max_literal:
+        if len(first) <= MAX_LITERAL_AREAS:
             area_type = nearby.schema["area"].dataType.simpleString()
             self._literal = constant([row.area.asDict() for row in first], f"array<{area_type}>")
             self._size = len(first)
