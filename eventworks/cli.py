@@ -1,83 +1,69 @@
-"""The command line: one command for each streaming job, and ``query`` for the ready-made queries."""
+"""The command line: which options each of `eventworks.commands` takes, and how its job is run."""
 
 from __future__ import annotations
 
 import hashlib
-import inspect
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from eventworks import schemas
+from eventworks import commands
 from eventworks.functions import file_names
 from eventworks.functions.draws import DEFAULT_SEED
 from eventworks.plans import catalogue
-from eventworks.plans.reporting import report_problems
 from eventworks.session import build_session
-from eventworks.sinks.tables import AppendTable, KeyedTable
-from eventworks.sinks.totals_log import TotalsLog
-from eventworks.sources.tables import read_table
-from eventworks.sources.text_files import watch_lines
-from eventworks.sources.ticks import live_ticks
-from eventworks.sources.topics import open_topic
 from eventworks.storage import checkpoint_root
-from eventworks.streaming import load_test, producing, running_totals, transport
-from eventworks.streaming.jobs import Job
-from eventworks.synth.fleet import Fleet
-from eventworks.synth.generator import Generator, read_spec
 
-# The options that say what a job reads and writes. Jobs that agree in these share a default checkpoint.
-ENDPOINTS = ("command", "spec", "rate", "seed", "pattern", "topic", "table", "output_directory", "prefix", "data_dir")
-
-
-def generate_files(spark: SparkSession, args: Namespace) -> Job:
-    """Generate JSON events at a set rate into time-windowed, sharded files."""
-    root, layout = _layout(args)
-    return producing.file_producer(live_ticks(spark, args.rate), _generator(spark, args), root, layout, args.checkpoint)
-
-
-def generate_topic(spark: SparkSession, args: Namespace) -> Job:
-    """Generate JSON events at a set rate onto a topic."""
-    ticks, generator = live_ticks(spark, args.rate), _generator(spark, args)
-    return producing.topic_producer(ticks, generator, open_topic(spark, args.topic), args.checkpoint)
-
-
-def keep_totals(spark: SparkSession, args: Namespace) -> Job:
-    """Keep each user's sum of v1 from a topic, appending every update to a table."""
-    deliveries = open_topic(spark, args.topic).subscribe()
-    quarantine = None if args.strict else _quarantine(spark, args)
-    if args.warm_start_from is None:
-        return running_totals.totals_keeper(deliveries, TotalsLog(spark, args.table), quarantine, args.checkpoint)
-    earlier, log = spark.read.parquet(args.warm_start_from), TotalsLog(spark, args.table, running_totals.WARM_TOTALS_LOG)
-    return running_totals.warm_totals_keeper(deliveries, earlier, log, quarantine, args.checkpoint)
-
-
-def replay_files(spark: SparkSession, args: Namespace) -> Job:
-    """Publish every line of the matching files, now and later, to a topic."""
-    return transport.line_publisher(watch_lines(spark, args.pattern), open_topic(spark, args.topic), args.checkpoint)
-
-
-def land_topic(spark: SparkSession, args: Namespace) -> Job:
-    """Land a topic's events in the nested raw table."""
-    deliveries, table = open_topic(spark, args.topic).subscribe(), AppendTable(spark, args.table, schemas.LANDED_EVENTS)
-    return transport.lander(deliveries, table, _quarantine(spark, args), args.checkpoint)
-
-
-def archive_topic(spark: SparkSession, args: Namespace) -> Job:
-    """Archive a topic as time-windowed, sharded text files."""
-    root, layout = _layout(args)
-    return transport.archiver(open_topic(spark, args.topic).subscribe(), root, layout, args.checkpoint)
-
-
-def drive_fleet(spark: SparkSession, args: Namespace) -> Job:
-    """Publish to a topic at the rate and by the spec of every stored producer, counting into a table."""
-    producers, specs, areas = (read_table(spark, args.data_dir, t) for t in ("producers", "record_specs", "postal_areas"))
-    fleet = Fleet(producers, specs, areas, args.seed)
-    report_problems(fleet.invalid_specs, "invalid spec")
-    counts = KeyedTable(spark, args.table, load_test.PUBLISHED_COUNTS, ["producer_id", "qps"])
-    return load_test.fleet_producer(producers, fleet, open_topic(spark, args.topic), counts, args.checkpoint)
+OPTIONS = {
+    "--rate": dict(type=int, required=True, help="records per second"),
+    "--spec": dict(required=True, help="JSON file that describes the records"),
+    "--postal-areas": dict(help="Parquet table of zip, latitude and longitude, if the spec has a zip field"),
+    "--seed": dict(type=int, default=DEFAULT_SEED, help="give each producer of one topic its own"),
+    "--output-directory": dict(required=True, help="YYYY, MM, DD and HH in it are filled from the window's end"),
+    "--prefix": dict(default=file_names.DEFAULT_PREFIX, help="start of each file name (%(default)s)"),
+    "--suffix": dict(default=file_names.DEFAULT_SUFFIX, help="end of each file name"),
+    "--shard-template": dict(default=file_names.DEFAULT_TEMPLATE, help="window, pane, shard, count (%(default)s)"),
+    "--shards": dict(type=int, default=file_names.DEFAULT_SHARDS, help="most files per window (%(default)s)"),
+    "--window": dict(default=file_names.DEFAULT_WINDOW, help="a length such as 30s, 10m or 2h (%(default)s)"),
+    "--topic": dict(required=True, help="kafka://host:port/name, or a folder"),
+    "--table": dict(required=True, help="folder of the table to write; created if missing"),
+    "--quarantine": dict(help="table for unusable input (TABLE_quarantine)"),
+    "--strict": dict(action="store_true", help="fail on an unusable message instead of setting it aside"),
+    "--warm-start-from": dict(help="an earlier totals table whose lifetime totals to go on from"),
+    "--pattern": dict(required=True, help="a glob of files; root/**/name matches at any depth"),
+    "--data-dir": dict(required=True, help="folder of recorded tables"),
+    "--producers": dict(required=True, help="Parquet table of producer_id, qps, start_time and run_seconds"),
+    "--day": dict(type=date.fromisoformat, action="append", default=[], help="write only this day; may be repeated"),
+    "--archive": dict(required=True, help="root folder of windowed text files"),
+    "--names": dict(default="*", help="a glob that file names must match"),
+    "--output": dict(help="a new folder for the result"),
+    "name": dict(choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s"),
+    "--checkpoint": dict(help="where the job resumes from (a folder in spark.checkpoint.dir named after its options)"),
+    "--interval": dict(default="1 second", help="least time between batches (%(default)s)"),
+    "--seconds": dict(type=float, help="end after this long instead of running for ever"),
+    "--catch-up": dict(action="store_true", help="end as soon as the input that is there now is done"),
+}
+
+_RECORDS = ("--spec", "--postal-areas", "--seed")
+_FILES = ("--output-directory", "--prefix", "--suffix", "--shard-template", "--shards", "--window")
+_RUNNING = ("--checkpoint", "--interval", "--seconds", "--catch-up")
+
+COMMANDS: dict[Callable, Sequence[str]] = {
+    commands.generate_files: ("--rate", *_RECORDS, *_FILES, *_RUNNING),
+    commands.generate_topic: ("--rate", *_RECORDS, "--topic", *_RUNNING),
+    commands.keep_totals: ("--topic", "--table", "--quarantine", "--strict", "--warm-start-from", *_RUNNING),
+    commands.replay_files: ("--pattern", "--topic", *_RUNNING),
+    commands.land_topic: ("--topic", "--table", "--quarantine", *_RUNNING),
+    commands.archive_topic: ("--topic", *_FILES, *_RUNNING),
+    commands.drive_fleet: ("--data-dir", "--seed", "--topic", "--table", *_RUNNING),
+    commands.backfill: ("--producers", *_RECORDS, "--table", "--day"),
+    commands.compact_files: ("--archive", "--table"),
+    commands.rebuild_totals: ("--archive", "--names", "--table", "--quarantine"),
+    commands.query: ("name", "--data-dir", "--output"),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -86,91 +72,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("eventworks").setLevel(logging.INFO)
     spark = spark or build_session(f"eventworks {args.command}")
-    if args.command == "query":
-        _run_query(spark, args)
-        return
-    args.checkpoint = args.checkpoint or _default_checkpoint(spark, args)
+    if "checkpoint" in args and args.checkpoint is None:
+        args.checkpoint = _default_checkpoint(spark, args)
     try:
-        job = args.build(spark, args)
+        job = args.action(spark, args)
     except (ValueError, FileNotFoundError) as refusal:
         parser.error(f"{type(refusal).__name__}: {refusal}")
-    (job.catch_up() if args.catch_up else job.run(args.seconds, args.interval)).finish()
-
-
-def _run_query(spark: SparkSession, args: Namespace) -> None:
-    result = catalogue()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    if job:
+        (job.catch_up() if args.catch_up else job.run(args.seconds, args.interval)).finish()
 
 
 def _default_checkpoint(spark: SparkSession, args: Namespace) -> str:
-    digest = hashlib.sha256(repr([getattr(args, name, None) for name in ENDPOINTS]).encode()).hexdigest()
-    return (checkpoint_root(spark) / f"{args.command}-{digest[:16]}").uri
-
-
-def _generator(spark: SparkSession, args: Namespace) -> Generator:
-    spec = read_spec(spark, args.spec)
-    return Generator(spec, spark.read.parquet(args.postal_areas) if args.postal_areas else None, args.seed)
-
-
-def _layout(args: Namespace) -> tuple[str, file_names.FileLayout]:
-    root, folders = file_names.split_dated_folder(args.output_directory)
-    return root, file_names.FileLayout(folders, args.prefix, args.suffix, args.shard_template, args.shards, args.window)
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
-    return AppendTable(spark, args.quarantine or f"{args.table.rstrip('/')}_quarantine", schemas.QUARANTINE)
+    """The same folder for the same job, however long or how often it is run."""
+    incidental = ("action", "checkpoint", "interval", "seconds", "catch_up", "strict", "quarantine")
+    job = sorted((name, value) for name, value in vars(args).items() if name not in incidental)
+    return (checkpoint_root(spark) / f"{args.command}-{hashlib.sha256(repr(job).encode()).hexdigest()[:16]}").uri
 
 
 def _parser() -> ArgumentParser:
-    running, seeded, generating, files, topic, table, quarantine, data = (ArgumentParser(add_help=False) for _ in range(8))
-    running.add_argument("--checkpoint", help="where the job resumes from; if left out, a folder in spark.checkpoint.dir")
-    running.add_argument("--interval", default="1 second", help="least time between batches")
-    ending = running.add_mutually_exclusive_group()
-    ending.add_argument("--seconds", type=float, help="end after this long instead of running for ever")
-    ending.add_argument("--catch-up", action="store_true", help="end once the input that is there now is done")
-    seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="give each producer of a topic its own")
-    generating.add_argument("--rate", type=int, required=True, help="records per second")
-    generating.add_argument("--spec", required=True, help="JSON file that describes the records")
-    generating.add_argument("--postal-areas", help="Parquet table of zip, latitude and longitude, for zip fields")
-    files.add_argument("--output-directory", required=True, help="YYYY, MM, DD and HH are filled from the window's end")
-    files.add_argument("--prefix", default=file_names.DEFAULT_PREFIX, help="start of each file name")
-    files.add_argument("--suffix", default=file_names.DEFAULT_SUFFIX, help="end of each file name")
-    files.add_argument("--shard-template", default=file_names.DEFAULT_TEMPLATE, help="window, pane, shard, shard count")
-    files.add_argument("--shards", type=int, default=file_names.DEFAULT_SHARDS, help="most files per window")
-    files.add_argument("--window", default=file_names.DEFAULT_WINDOW, help="window length, such as 30s, 10m or 2h")
-    topic.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
-    table.add_argument("--table", required=True, help="folder of the Parquet table; created if missing")
-    quarantine.add_argument("--quarantine", help="table for unusable messages; if left out, TABLE_quarantine")
-    data.add_argument("--data-dir", required=True, help="folder of recorded tables")
-
     parser = ArgumentParser(prog="eventworks", description="Generate, move, total and study event streams.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add_job(build: Callable[[SparkSession, Namespace], Job], *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(
-            build.__name__.replace("_", "-"),
-            parents=[*options, running],
-            help=inspect.getdoc(build),
-            description=inspect.getdoc(build),
-            formatter_class=ArgumentDefaultsHelpFormatter,
-        )
-        command.set_defaults(build=build)
-        return command
-
-    add_job(generate_files, generating, seeded, files)
-    add_job(generate_topic, generating, seeded, topic)
-    totals = add_job(keep_totals, topic, table, quarantine)
-    totals.add_argument("--strict", action="store_true", help="fail on an unusable message instead of setting it aside")
-    totals.add_argument("--warm-start-from", help="an earlier totals table whose lifetime totals to go on from")
-    add_job(replay_files, topic).add_argument("--pattern", required=True, help="a glob; root/**/name matches any depth")
-    add_job(land_topic, topic, table, quarantine)
-    add_job(archive_topic, topic, files)
-    add_job(drive_fleet, data, seeded, topic, table)
-
-    query = commands.add_parser("query", parents=[data], help="Run a ready-made query over recorded tables.")
-    query.add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for action, options in COMMANDS.items():
+        name = action.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
     return parser

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,8 +21,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda left, right: left | right, conditions, F.lit(False))
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with a costly value computed once however often the expression refers to it."""
+    return F.transform(F.array(value), expression)[0]
 
 
 def finite(value: ColumnOrName) -> Column:

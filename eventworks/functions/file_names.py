@@ -74,7 +74,8 @@ class FileLayout:
             folder = folder.replace(token, end[offset : offset + len(token)])
         values = {"W": f"{start}-{end}", "P": f"pane-{pane}", "S": str(shard), "N": str(self.shards)}
         template = self.template if pane == 0 or "P" in self.template else f"{self.template}-P"
-        filled = "".join(values.get(token[0], token).zfill(len(token)) for token in re.findall(TEMPLATE_TOKEN, template))
+        tokens = re.findall(TEMPLATE_TOKEN, template)
+        filled = "".join(values.get(token[0], token).zfill(len(token)) for token in tokens)
         return f"{folder}/{self.prefix}{filled}{self.suffix}".lstrip("/")
 
 

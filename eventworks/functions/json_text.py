@@ -6,13 +6,12 @@ whether a value read as text was quoted. These helpers close those gaps without
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from eventworks.functions.columns import finite
+from eventworks.functions.columns import finite, using
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -20,53 +19,61 @@ INTEGER = r"\A-?\d++\z"
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 BLANK = r"\A[ \t\r\n]*+\z"
 
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_MARK = "s"
 _NOT_ONLY_A_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[-+.\deE]*+)\z)'
 
 
-def parse_framed(text: Column, names: Sequence[str]) -> Column:
-    """Parse the named members as text. Evaluate this once per row and pass the result to `framed_object`.
+def typed_members(text: Column, types: Mapping[str, str]) -> Column:
+    """The named members, or null unless the text is exactly one well-formed object in which they have these types.
 
-    The text is parsed as the first of two array elements, so that anything trailing it breaks the parse.
+    Any value fits ``string``. The text is parsed inside a frame of known shape, which whatever trails it would break.
     """
-    members = StructType([StructField(name, StringType()) for name in (*names, "_end")])
-    schema = StructType([StructField("_frame", ArrayType(members)), StructField("_corrupt", StringType())])
-    return F.from_json(F.concat(F.lit('{"_frame":['), text, F.lit(',{"_end":""}]}')), schema, STRICT)
+    members = ", ".join(f"`{name}`: {ddl}" for name, ddl in types.items())
+    schema = f"_frame array<struct<{members}>>, _end boolean, _corrupt string"
+    framed = F.concat(F.lit('{"_frame":['), text, F.lit(',null],"_end":true}'))
 
+    def first_if_intact(parsed: Column) -> Column:
+        frame = parsed["_frame"]
+        intact = parsed["_corrupt"].isNull() & parsed["_end"] & (F.size(frame) == 2) & F.get(frame, 1).isNull()
+        return F.when(intact, F.get(frame, 0))
 
-def framed_object(parsed: Column) -> Column:
-    """The members from `parse_framed`, or null unless the text was exactly one well-formed object."""
-    frame = parsed["_frame"]
-    return F.when(parsed["_corrupt"].isNull() & (F.get(frame, 1)["_end"] == ""), F.get(frame, 0))
+    return using(F.from_json(framed, schema, STRICT), first_if_intact)
 
 
-def member_types(text: Column) -> Column:
-    """``array<struct<name, json_type>>`` for every top-level member of a well-formed object, repeats included.
+def text_members(text: Column, names: Iterable[str]) -> Column:
+    return typed_members(text, dict.fromkeys(names, "string"))
 
-    Every string token is marked before parsing, so the first character of a value's text gives away its type.
+
+def marked_members(text: Column) -> Column:
+    """Every top-level ``key`` and ``value`` of a well-formed object, repeats included, with all strings marked.
+
+    Pass the key to `unmarked` and the value to `marked_type`.
     """
+    return F.map_entries(F.from_json(_mark_strings(text), "map<string, string>"))
+
+
+def unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(len(_STRING_MARK) + 1))
 
-    def describe(member: Column) -> Column:
-        first = F.substring(member["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == _STRING_MARK, "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(F.from_json(_mark_strings(text), "map<string, string>")), describe)
+def marked_type(value: Column) -> Column:
+    """The JSON type of a marked value, which its first character gives away."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == _STRING_MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def is_quoted(text: Column, name: str) -> Column:
     """Whether the last top-level member of that name is a string. It costs a parse, so ask only when in doubt."""
     member = _STRING_MARK + name
-    parsed = F.from_json(_mark_strings(text), StructType([StructField(member, StringType())]))
-    return parsed[member].startswith(_STRING_MARK)
+    return F.from_json(_mark_strings(text), f"`{member}` string")[member].startswith(_STRING_MARK)
 
 
 def is_string(value: Column, text: Column, name: str) -> Column:
@@ -75,7 +82,7 @@ def is_string(value: Column, text: Column, name: str) -> Column:
 
 
 def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
 
 
 def to_number(text: Column) -> Column:

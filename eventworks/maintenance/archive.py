@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions import times
@@ -38,10 +38,10 @@ class DailyFiles(SnapshotTable):
         return self.read().withColumn("file_path", F.substring_index(F.input_file_name(), "/", -3))
 
 
-def published_lines(lines: DataFrame) -> DataFrame:
-    """The lines of published files, with the ``prefix``, ``window_start`` and ``window_end`` in their file's name."""
+def published(rows: DataFrame) -> DataFrame:
+    """The rows of published files, with the ``prefix``, ``window_start`` and ``window_end`` in their ``file_path``."""
     parts = published_name_parts("file_path")
-    named = lines.withColumns({name: parts[name] for name in ("prefix", "window_start", "window_end")})
+    named = rows.withColumns({name: parts[name] for name in ("prefix", "window_start", "window_end")})
     return named.dropna(subset=["window_start", "window_end"])
 
 
@@ -51,21 +51,22 @@ def lines_between(lines: DataFrame, start: datetime, end: datetime) -> DataFrame
     Files are chosen by name, not by folder: a folder is dated by the window's end, which can lie long after the range.
     """
     overlaps = (F.col("window_start") < F.lit(end)) & (F.col("window_end") > F.lit(start))
-    return published_lines(lines).where(overlaps).select("file_path", "window_start", "window_end", "line_text")
+    return published(lines).where(overlaps).select("file_path", "window_start", "window_end", "line_text")
 
 
 def compact(lines: DataFrame, target: DailyFiles, lines_per_file: int = 100_000) -> None:
     """Rewrite published files as a few per prefix and day. They are shown only once their line counts are right."""
     group = ["prefix", "day"]
-    lines = published_lines(lines).withColumn("day", times.utc_day("window_end"))
-    sizes = materialize(lines.groupBy(*group).count(), "line-counts")
+    files = materialize(lines.groupBy("file_path").count(), "line-counts")
+    files = published(files).withColumn("day", times.utc_day("window_end"))
+    new_files = F.ceil(F.sum("count").over(Window.partitionBy(*group)) / lines_per_file)
     place = ["file_path", "split_start", "line_text"]
-    file_no = F.pmod(F.xxhash64(*place), F.ceil(F.col("count") / lines_per_file))
-    file_count = sizes.agg(F.sum(F.ceil(F.col("count") / lines_per_file))).first()[0] or 1
-    by_file = lookup_join(lines, sizes, group, place).repartition(min(file_count, 4 * task_slots(lines)), *group, file_no)
+    routed = lookup_join(lines, files.select("file_path", *group, new_files.alias("new_files")), ["file_path"], place)
+    by_file = routed.repartition(4 * task_slots(lines), *group, F.pmod(F.xxhash64(*place), "new_files"))
 
     def check(written: DataFrame) -> None:
-        require_same_rows(written.groupBy(*group).count(), sizes, "compaction changed a line count")
+        expected = files.groupBy(*group).agg(F.sum("count").alias("count"))
+        require_same_rows(written.groupBy(*group).count(), expected, "compaction changed a line count")
 
     target.replace(by_file.select(*target.schema.names), check=check)
 

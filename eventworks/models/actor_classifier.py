@@ -67,8 +67,10 @@ class ActorClassifier:
         bins.groupBy("candidate").agg(*log_shares).write.parquet((model._path / "bins").uri)
 
         guesses = model._guesses(labelled.where(held_out), "tuning", MEASURE_WEIGHTS)
-        hits = guesses.agg(*(F.count_if(F.col("guesses")[i] == F.col("actor")) for i in range(len(MEASURE_WEIGHTS)))).first()
-        (model._path / "settings.json").write_text(json.dumps({"measure_weight": MEASURE_WEIGHTS[hits.index(max(hits))]}))
+        is_right = (F.col("guesses")[index] == F.col("actor") for index in range(len(MEASURE_WEIGHTS)))
+        hits = guesses.agg(*map(F.count_if, is_right)).first()
+        settings = {"measure_weight": MEASURE_WEIGHTS[hits.index(max(hits))]}
+        (model._path / "settings.json").write_text(json.dumps(settings))
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -79,9 +81,10 @@ class ActorClassifier:
 
     def evaluate(self, labelled: DataFrame) -> float | None:
         """The share of right predictions on examples that it was not trained on; also stored beside the model."""
-        is_right = F.col("predicted_actor") == F.col("actor")
-        report = self.predict(labelled).agg(F.count("*").alias("examples"), F.avg(is_right.cast("int")).alias("accuracy")).first()
-        (self._path / f"accuracy/{len((self._path / 'accuracy').names())}.json").write_text(json.dumps(report.asDict()))
+        accuracy = F.avg((F.col("predicted_actor") == F.col("actor")).cast("int"))
+        report = self.predict(labelled).agg(F.count("*").alias("examples"), accuracy.alias("accuracy")).first()
+        reports = self._path / "accuracy"
+        (reports / f"{len(reports.names())}.json").write_text(json.dumps(report.asDict()))
         return report.accuracy
 
     def _guesses(self, rows: DataFrame, count: str, weights: Sequence[float]) -> DataFrame:
@@ -94,8 +97,10 @@ class ActorClassifier:
         for table, key in ((places, "place"), (bins, "candidate")):
             rows = lookup_join(rows, table, [key], ["message_id"], "left")
         evidence = sum(F.col("log_shares")[F.col("bins")[index]] for index in range(len(MEASURES)))
-        best = (F.min(F.struct(-F.log(count) - weight * evidence, "candidate"))["candidate"] for weight in weights)
-        return rows.groupBy("message_id", "actor").agg(F.array(*best).alias("guesses"))
+        scored = rows.select("message_id", "actor", "candidate", count, evidence.alias("evidence"))
+        costs = (-F.log(count) - weight * F.col("evidence") for weight in weights)
+        best = (F.min(F.struct(cost, "candidate"))["candidate"] for cost in costs)
+        return scored.groupBy("message_id", "actor").agg(F.array(*best).alias("guesses"))
 
 
 def _log_shares(count: str) -> Column:

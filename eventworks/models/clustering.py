@@ -28,8 +28,10 @@ def walk_features(events: DataFrame, min_steps: int = 20) -> DataFrame:
     return (
         medians.where(F.col("size") >= min_steps)
         .groupBy("producer_id")
-        .agg(F.max(F.when(is_drift, F.col("median"))).alias("drift"), F.max(F.when(~is_drift, F.col("median"))).alias("noise"))
-        .dropna()
+        .pivot("measure", ["v6", "v3"])
+        .max("median")
+        .toDF("producer_id", "drift", "noise")
+        .where("drift IS NOT NULL AND noise IS NOT NULL")
     )
 
 

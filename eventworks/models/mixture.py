@@ -70,9 +70,8 @@ def _histogram(walk: DataFrame, min_steps: int) -> DataFrame:
     edges = walk.groupBy("actor").agg(F.percentile_approx("step", shares).alias("edges"), F.count("*").alias("size"))
     edges = materialize(edges.where(F.col("size") >= min_steps), "edges")
     step, cell = F.col("step"), F.col("cell")
-    placed = evaluate_once(
-        lookup_join(walk, edges, ["actor"], ["message_id"]), cell=count_at_most(F.col("edges"), step, QUANTILE_CELLS + 1)
-    )
+    with_edges = lookup_join(walk, edges, ["actor"], ["message_id"])
+    placed = evaluate_once(with_edges, cell=count_at_most(F.col("edges"), step, QUANTILE_CELLS + 1))
     above, below = step - F.get("edges", cell - 1), F.get("edges", cell) - step
     scale = F.floor(2 * F.log1p(F.least(above, below) / MIN_DEVIATION))
     return placed.groupBy("actor", "cell", (above < below).alias("lower_half"), scale.alias("scale")).agg(

@@ -37,6 +37,7 @@ def sine_fit(events: DataFrame, measure: str = "v1", cycle: int = 360, min_value
         numbered.where(F.col("value").isNotNull())
         .groupBy("producer_id", (F.col("number") % cycle).alias("phase"))
         .agg(F.count("*").alias("count"), F.sum("value").alias("sum"), F.sum(F.pow("value", 2)).alias("squares"))
+        .repartition("producer_id")
         .withColumn("period", F.explode(constant(periods, "array<int>")))
     )
     angle = math.tau * (F.col("phase") % F.col("period")) / F.col("period")

@@ -10,46 +10,42 @@ from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import evaluate_once, expand
 
 
-def naming_options(producers: DataFrame) -> DataFrame:
-    """Each producer's options with defaults filled in, and the ``problem`` with them, if any."""
+def _option(name: str, default: object) -> Column:
+    return F.coalesce(name, F.lit(default))
 
-    def option(name: str, default: object) -> Column:
-        return F.coalesce(name, F.lit(default))
 
-    window_micros = times.duration_micros(option("window_duration", file_names.DEFAULT_WINDOW))
-    shards = option("num_shards", file_names.DEFAULT_SHARDS)
-    problem = F.when(window_micros.isNull(), "bad_window_duration").when(shards < 1, "bad_num_shards")
-    return producers.select(
-        "producer_id",
-        "output_directory",
-        window_micros.alias("window_micros"),
-        shards.alias("shards"),
-        option("filename_prefix", file_names.DEFAULT_PREFIX).alias("prefix"),
-        option("filename_suffix", file_names.DEFAULT_SUFFIX).alias("suffix"),
-        option("shard_template", file_names.DEFAULT_TEMPLATE).alias("template"),
-        problem.alias("problem"),
-    )
+def _window_micros() -> Column:
+    return times.duration_micros(_option("window_duration", file_names.DEFAULT_WINDOW))
 
 
-def invalid_producers(producers: DataFrame) -> DataFrame:
-    return naming_options(producers).where(F.col("problem").isNotNull()).select("producer_id", "problem")
+def option_problem() -> Column:
+    """What is wrong with a producer's file options, or null."""
+    return F.when(_window_micros().isNull(), "bad_window_duration").when(F.col("num_shards") < 1, "bad_num_shards")
 
 
-def _window_bounds(time: str) -> dict[str, Column]:
-    start = times.window_start(time, F.col("window_micros"))
-    return {"window_start": start, "window_end": times.shifted(start, F.col("window_micros"))}
+def invalid_producers(producers: DataFrame) -> DataFrame:
+    return producers.select("producer_id", option_problem().alias("problem")).dropna()
 
 
 def tick_windows(ticks: DataFrame, producers: DataFrame) -> DataFrame:
     """Each tick's window by its producer's own length; null if the producer is unknown or the length invalid."""
-    lengths = naming_options(producers).select("producer_id", "window_micros")
-    windowed = lookup_join(ticks, lengths, ["producer_id"], ["tick_id"], "left").withColumns(_window_bounds("tick_time"))
-    return windowed.select("tick_id", "producer_id", "window_start", "window_end")
+    lengths = producers.select("producer_id", _window_micros().alias("window_micros"))
+    windowed = lookup_join(ticks, lengths, ["producer_id"], ["tick_id"], "left")
+    start = times.window_start("tick_time", F.col("window_micros"))
+    end = times.shifted(start, F.col("window_micros"))
+    return windowed.select("tick_id", "producer_id", start.alias("window_start"), end.alias("window_end"))
 
 
 def file_manifest(ticks: DataFrame, producers: DataFrame) -> DataFrame:
     """Folder and name of every shard of every window with ticks, for the producers whose options are valid."""
-    options = naming_options(producers).where(F.col("problem").isNull())
+    options = producers.where(option_problem().isNull()).select(
+        "producer_id",
+        "output_directory",
+        _option("num_shards", file_names.DEFAULT_SHARDS).alias("shards"),
+        _option("filename_prefix", file_names.DEFAULT_PREFIX).alias("prefix"),
+        _option("filename_suffix", file_names.DEFAULT_SUFFIX).alias("suffix"),
+        _option("shard_template", file_names.DEFAULT_TEMPLATE).alias("template"),
+    )
     windows = (
         tick_windows(ticks, producers)
         .groupBy("producer_id", "window_start", "window_end")

@@ -13,7 +13,7 @@ from eventworks.operators.ordered import OrderedBlocks, previous
 
 
 def _last_row() -> list[Column]:
-    return [F.max("batch_id").alias("batch_id"), *(F.max_by(name, "batch_id").alias(name) for name in ("v1_total", "ts"))]
+    return [F.max_by(name, "batch_id").alias(name) for name in ("batch_id", "v1_total", "ts")]
 
 
 def final_rows(log: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.functions import json_text
-from eventworks.functions.columns import any_of, finite
+from eventworks.functions.columns import finite, using
 from eventworks.operators.shaping import evaluate_once
-from eventworks.schemas import EVENT_FIELDS, LOCATION_FIELDS, MEASURES, RAW_LOCATION_FIELDS
+from eventworks.schemas import EVENT_FIELDS, LOCATION_FIELDS, MEASURES, RAW_FIELDS, RAW_LOCATION_FIELDS
 
 
 def event_payload() -> Column:
@@ -36,29 +36,20 @@ def event_payload() -> Column:
 
 def read_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add ``reason`` and the given event fields, read from the ``payload`` column."""
-    parsed = _parse(messages, fields)
     user = _member("user_id")
     is_string = json_text.is_string(user, F.col("payload"), "user_id")
     bad_user = F.when(user.rlike(json_text.INTEGER), False).otherwise(~is_string)
-    values = {name: F.coalesce(F.col(_number(name)), F.lit(0.0)) for name in MEASURES}
-    values["location"] = _location(LOCATION_FIELDS)
-    columns = (values.get(name, _member(name)).alias(name) for name in fields)
-    return parsed.select(*messages.columns, _reason(bad_user), *columns)
+    values = (F.zeroifnull(_member(name)).alias(name) if name in MEASURES else _member(name) for name in fields)
+    return _parse(messages, fields, LOCATION_FIELDS).select(*messages.columns, _reason(bad_user), *values)
 
 
 def read_raw_rows(messages: DataFrame, extra_integers: Sequence[str] = ()) -> DataFrame:
     """Add ``reason`` and the raw table's fields, plus any further integer members such as ``tick_id``."""
-    parsed = _parse(messages, (*EVENT_FIELDS, *extra_integers))
     integers = {name: json_text.to_integer(_member(name)) for name in ("user_id", *extra_integers)}
     bad_user = _member("user_id").isNotNull() & integers["user_id"].isNull()
-    return parsed.select(
-        *messages.columns,
-        _reason(bad_user),
-        *(value.alias(name) for name, value in integers.items()),
-        *(_member(name).alias(name) for name in ("ts", "actor")),
-        _location(RAW_LOCATION_FIELDS).alias("location"),
-        *(F.col(_number(name)).alias(name) for name in MEASURES),
-    )
+    fields = (*RAW_FIELDS, *extra_integers)
+    values = (integers.get(name, _member(name)).alias(name) for name in fields)
+    return _parse(messages, fields, RAW_LOCATION_FIELDS).select(*messages.columns, _reason(bad_user), *values)
 
 
 def accepted(read: DataFrame) -> DataFrame:
@@ -97,16 +88,17 @@ def flatten_location(rows: DataFrame) -> DataFrame:
 
 def field_profile(deliveries: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level name occurs with each JSON type in object payloads."""
-    payload, members = F.col("payload"), F.col("_types")
-    objects = with_json_members(deliveries, payload, []).where(F.col("members").isNotNull())
-    typed = evaluate_once(objects, _types=F.reverse(json_text.member_types(payload)))
-    names = members["name"]
+    payload, members = F.col("payload"), F.col("_members")
+    objects = deliveries.where(json_text.text_members(payload, []).isNotNull())
+    names = members["key"]
     last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(members), members).otherwise(
-        F.filter(members, lambda member, index: F.array_position(names, member["name"]) == index + 1)
+        F.filter(members, lambda member, index: F.array_position(names, member["key"]) == index + 1)
     )
     return (
-        typed.select("publish_time", F.inline(last_of_each_name))
-        .groupBy(F.col("name").alias("field"), "json_type")
+        evaluate_once(objects, _members=F.reverse(json_text.marked_members(payload)))
+        .select("publish_time", F.inline(last_of_each_name))
+        .withColumns({"field": json_text.unmarked(F.col("key")), "json_type": json_text.marked_type(F.col("value"))})
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("deliveries"),
             F.min("publish_time").alias("first_seen"),
@@ -116,40 +108,41 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_json_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
-    """Add ``members``: the named members as text, or null unless ``text`` is exactly one well-formed JSON object."""
-    parsed = evaluate_once(rows, _parsed=json_text.parse_framed(text, names))
-    return evaluate_once(parsed, members=json_text.framed_object(F.col("_parsed"))).drop("_parsed")
-
+def _parse(messages: DataFrame, fields: Sequence[str], location_parts: Sequence[str]) -> DataFrame:
+    """Add ``_members``, null unless the payload is an object. A measure that is no number becomes NaN.
 
-def _parse(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = with_json_members(messages, F.col("payload"), list(dict.fromkeys(["user_id", *MEASURES, *fields])))
-    return evaluate_once(parsed, **{_number(name): json_text.to_number(_member(name)) for name in MEASURES})
+    Nearly all payloads parse straight into their types. Only the others are parsed again, as text, and converted.
+    """
+    payload = F.col("payload")
+    types = dict.fromkeys(("user_id", *fields), "string") | dict.fromkeys(MEASURES, "double")
+    if "location" in types:
+        types["location"] = f"struct<{', '.join(f'{part}: string' for part in location_parts)}>"
+
+    def convert(name: str, text: Column) -> Column:
+        if name in MEASURES:
+            return F.when(text.isNotNull(), F.coalesce(json_text.to_number(text), F.lit(float("nan"))))
+        if name == "location":
+            return F.when(text.startswith("{") & ~json_text.is_quoted(payload, name), F.from_json(text, types[name]))
+        return text
+
+    converted = using(
+        json_text.text_members(payload, types),
+        lambda texts: F.when(texts.isNotNull(), F.struct(*(convert(name, texts[name]).alias(name) for name in types))),
+    )
+    return evaluate_once(messages, _members=F.coalesce(json_text.typed_members(payload, types), converted))
 
 
 def _member(name: str) -> Column:
-    return F.col("members")[name]
-
-
-def _number(measure: str) -> str:
-    return f"_number_{measure}"
+    return F.col(f"_members.{name}")
 
 
 def _reason(bad_user: Column) -> Column:
     payload = F.col("payload")
     blank = payload.isNull() | payload.rlike(json_text.BLANK)
-    bad_measure = any_of(_member(name).isNotNull() & F.col(_number(name)).isNull() for name in MEASURES)
+    largest_measure = F.greatest(*(F.abs(_member(name)) for name in MEASURES))
     return (
-        F.when(F.col("members").isNull(), F.when(blank, "empty").otherwise("not_object"))
+        F.when(F.col("_members").isNull(), F.when(blank, "empty").otherwise("not_object"))
         .when(bad_user, "bad_user")
-        .when(bad_measure, "bad_measure")
+        .when(largest_measure >= float("inf"), "bad_measure")
         .alias("reason")
     )
-
-
-def _location(parts: Sequence[str]) -> Column:
-    """The location if it is an object. A string can spell an object with members only by using escapes."""
-    payload, text = F.col("payload"), _member("location")
-    doubtful = payload.contains("\\") | ~text.contains('"')
-    is_object = text.startswith("{") & F.when(doubtful, ~json_text.is_quoted(payload, "location")).otherwise(True)
-    return F.when(is_object, F.from_json(text, ", ".join(f"{part} string" for part in parts)))

@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from eventworks.functions.columns import ColumnOrName, as_column, count_at_most
+from eventworks.functions.columns import ColumnOrName, all_of, as_column, count_at_most
 from eventworks.operators.joins import join_null_safe, key_hash_in
 from eventworks.operators.shaping import task_slots
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.eventworks.blockRows"
-MIN_BLOCK_ROWS = 10_000
+MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 2_000_000
+MIN_TASK_ROWS = 10_000
 # Bounds the sample, the list of cuts and the broadcast table of carried values, whatever the input's size.
 MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 32
@@ -98,7 +99,7 @@ class OrderedBlocks:
         places = like.select(*keys, *order)
         total = places.count()
         block_rows = _block_rows(places, total)
-        self._partitions = max(1, math.ceil(total / max(block_rows, MIN_BLOCK_ROWS)))
+        self._partitions = max(task_slots(places), math.ceil(total / max(block_rows, MIN_TASK_ROWS)))
         self._is_cut: Column | None = None
         self._block = F.lit(None).cast("int")
         if total > block_rows:
@@ -111,7 +112,7 @@ class OrderedBlocks:
 
         def is_cut(candidate: Column, index: Column) -> Column:
             half_a_block_back = F.get(sample, index - stride // 2)
-            deep_in_group = self._key_hash(candidate) == self._key_hash(half_a_block_back)
+            deep_in_group = all_of(candidate[key].eqNullSafe(half_a_block_back[key]) for key in self._keys)
             return (index > 0) & (index % stride == 0) & deep_in_group
 
         found = (
@@ -148,7 +149,8 @@ class OrderedBlocks:
             }
         )
         if self._is_cut is None:
-            return scanned.withColumns({name: output.merge(F.lit(None), F.col(name)) for name, output in outputs.items()})
+            nothing = F.lit(None)
+            return scanned.withColumns({name: output.merge(nothing, F.col(name)) for name, output in outputs.items()})
         merged = {name: output.merge(F.col(_carried(name)), F.col(name)) for name, output in outputs.items()}
         return (
             join_null_safe(scanned, F.broadcast(self._carries(rows, outputs)), block_key, "left")

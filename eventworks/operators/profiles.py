@@ -11,7 +11,6 @@ from eventworks.functions import geo, json_text
 from eventworks.functions.columns import finite, floor_div
 from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
-from eventworks.operators.messages import with_json_members
 from eventworks.operators.ordered import OrderedBlocks, running_sum
 from eventworks.operators.shaping import evaluate_once
 from eventworks.schemas import MEASURES
@@ -31,20 +30,21 @@ def activity_levels(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), F.sum("messages").alias("events"), F.min("user_id").alias("first_user"))
     )
     busiest_first = Window.partitionBy("actor").orderBy(F.desc("messages"))
-    return levels.withColumns({f"{name}_above": F.sum(name).over(busiest_first) - F.col(name) for name in ("users", "events")})
+    above = {f"{name}_above": F.sum(name).over(busiest_first) - F.col(name) for name in ("users", "events")}
+    return levels.withColumns(above)
 
 
 def key_skew(events: DataFrame) -> DataFrame:
     """How unevenly each actor's messages fall on its users."""
-    actor = Window.partitionBy("actor")
-    levels = activity_levels(events).withColumns({f"all_{name}": F.sum(name).over(actor) for name in ("users", "events")})
+    actor_totals = {f"all_{name}": F.sum(name).over(Window.partitionBy("actor")) for name in ("users", "events")}
+    levels = activity_levels(events).withColumns(actor_totals)
     messages, users, users_above = F.col("messages"), F.col("users"), F.col("users_above")
     all_users, all_events = F.col("all_users"), F.col("all_events")
     # Counted in half events, so that an odd number of events needs no fractions.
     short_of_half = all_events - 2 * F.col("events_above")
     users_needed = floor_div(short_of_half + 2 * messages - 1, 2 * messages)
     users_below = all_users - users_above - users
-    # A user's count enters a pair's difference with a plus against every user below and a minus against every one above.
+    # Over all pairs, a user's count is added once for every user below and taken off once for every user above.
     pair_differences = F.sum(F.col("events").cast("double") * (users_below - users_above))
     summary = levels.groupBy("actor", "all_events", "all_users").agg(
         F.max_by("first_user", "messages").alias("top_user"),
@@ -76,7 +76,7 @@ def measure_summary(events: DataFrame) -> DataFrame:
 def measure_drift(events: DataFrame, deliveries: DataFrame, measures: Sequence[str] = ("v1", "v5")) -> DataFrame:
     """The exact Kolmogorov-Smirnov ``distance`` between landed values and those on the topic, per actor and measure."""
     keys, sides = ["actor", "measure"], ("old", "new")
-    payloads = with_json_members(deliveries, F.col("payload"), ["actor", *measures])
+    payloads = evaluate_once(deliveries, members=json_text.text_members(F.col("payload"), ["actor", *measures]))
     member = F.col("members")
     new = payloads.select(
         F.when(json_text.is_string(member["actor"], F.col("payload"), "actor"), member["actor"]).alias("actor"),
@@ -90,7 +90,8 @@ def measure_drift(events: DataFrame, deliveries: DataFrame, measures: Sequence[s
 
     sizes = counts.groupBy(*keys).agg(*(F.sum(side).alias(f"{side}_count") for side in sides))
     sizes = materialize(sizes.where("old_count > 0 AND new_count > 0"), "drift-sizes")
-    at_most = OrderedBlocks(counts, keys, ["value"]).scan(counts, **{f"{side}_seen": running_sum(side) for side in sides})
+    blocks = OrderedBlocks(counts, keys, ["value"])
+    at_most = blocks.scan(counts, old_seen=running_sum("old"), new_seen=running_sum("new"))
     gap = F.abs(F.col("old_seen") / F.col("old_count") - F.col("new_seen") / F.col("new_count"))
     shares = lookup_join(at_most, sizes, keys, ["value"])
     return shares.groupBy(*keys, "old_count", "new_count").agg(F.max(gap).alias("distance"))
@@ -119,7 +120,7 @@ def _spec_rules(record_specs: DataFrame) -> DataFrame:
     """Allowed ``actors``, ``centre`` and ``miles`` of each spec that states them once, even if it is otherwise bad."""
     wrapped = F.concat(F.lit('{"entries":'), "spec_json", F.lit("}"))
     entries = F.transform(
-        F.from_json("members.entries", "array<string>"),
+        F.from_json(json_text.text_members(wrapped, ["entries"])["entries"], "array<string>"),
         lambda entry: F.from_json(entry, "name string, dist string, near string, milesFrom string"),
     )
 
@@ -127,9 +128,7 @@ def _spec_rules(record_specs: DataFrame) -> DataFrame:
         named = F.filter(entries, lambda entry: entry["name"] == name)
         return F.when(F.size(named) == 1, F.get(named, 0))
 
-    stated = evaluate_once(
-        with_json_members(record_specs, wrapped, ["entries"]), actor=only_entry("actor"), place=only_entry("location")
-    )
+    stated = evaluate_once(record_specs, actor=only_entry("actor"), place=only_entry("location"))
     weights = F.from_json("actor.dist", "map<string, string>")
     near = (F.trim(F.split_part("place.near", F.lit(","), F.lit(part))) for part in (1, 2))
     return stated.dropna(subset=["actor.dist", "place.near", "place.milesFrom"]).select(

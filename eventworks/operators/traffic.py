@@ -18,6 +18,7 @@ from eventworks.sources.ticks import planned_count
 from eventworks.storage import materialize
 
 LATENESS_CHOICES = (0, 5, 60, 300, 3_600, 86_400)
+MEMORY_CHOICES = (10, 60, 600, 3_600, 86_400, 604_800)
 
 
 def rate_attainment(producers: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -97,6 +98,23 @@ def lateness_losses(deliveries: DataFrame, allowed_seconds: Sequence[int] = LATE
     return messages.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 
 
+def redelivery_misses(deliveries: DataFrame, memory_seconds: Sequence[int] = MEMORY_CHOICES) -> DataFrame:
+    """The redeliveries that a consumer would miss if it remembered each message only so long after its first."""
+    rows = deliveries.select("message_id", *DELIVERY_ORDER)
+    micros = F.unix_micros("delivery_time")
+    blocks = OrderedBlocks(rows, ["message_id"], DELIVERY_ORDER)
+    redeliveries = blocks.scan(rows, earlier=row_index(), minus_first=running_max(-micros)).where("earlier > 0")
+    misses = (
+        F.struct(
+            F.lit(seconds).alias("memory_seconds"),
+            F.count("*").alias("redeliveries"),
+            F.count_if(micros + F.col("minus_first") > seconds * times.SECOND).alias("missed"),
+        )
+        for seconds in memory_seconds
+    )
+    return redeliveries.agg(F.array(*misses).alias("misses")).select(F.inline("misses"))
+
+
 def replay_schedule(events: DataFrame, speed_up: int = 3_600, max_per_second: int = 1_000) -> DataFrame:
     """When to send each message in a sped-up replay that keeps their order and never exceeds a rate.
 

@@ -22,7 +22,7 @@ LAG_STRETCH = 4_096
 
 
 def steps(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``producer_id``, ``message_id``, the ``keep`` columns, ``measure`` and ``step``, from one sort for all measures."""
+    """``producer_id``, ``message_id``, the ``keep`` columns, ``measure`` and ``step``; one sort serves all."""
     produced = events.where(F.col("producer_id").isNotNull())
     values = (finite(name).alias(name) for name in measures)
     messages = distinct_messages(produced, "producer_id", "publish_time", *keep, *values)
@@ -84,7 +84,8 @@ def jumps(events: DataFrame, measure: str = "v4", min_steps: int = 20, min_score
     walk = materialize(steps(events, [measure]).drop("measure"), "steps")
     centres = exact_medians(walk, key, "step", "message_id").where(F.col("size") >= min_steps)
     centres = materialize(centres.select(*key, F.col("median").alias("centre")), "centres")
-    offsets = lookup_join(walk, centres, key, ["message_id"]).withColumn("offset", F.abs(F.col("step") - F.col("centre")))
+    offsets = lookup_join(walk, centres, key, ["message_id"])
+    offsets = offsets.withColumn("offset", F.abs(F.col("step") - F.col("centre")))
     spreads = exact_medians(offsets, key, "offset", "message_id").where(F.col("median") > 0)
     spreads = materialize(spreads.select(*key, F.col("median").alias("spread")), "spreads")
     return (

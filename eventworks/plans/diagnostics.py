@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventworks.operators import nearest, profiles, sketches, traffic, walk_steps
+from eventworks.operators import file_layout, nearest, profiles, sketches, traffic, walk_steps
 from eventworks.sinks.tables import KeyedTable
-from eventworks.sources.tables import read_table
+from eventworks.sources.tables import read_table, read_tables
 from eventworks.storage import scratch_folder
+from eventworks.synth.fleet import Fleet
 
 
 def rate_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each producer delivered the rate that it was asked for."""
-    return traffic.rate_attainment(read_table(spark, data_dir, "producers"), read_table(spark, data_dir, "ticks"))
+    return traffic.rate_attainment(*read_tables(spark, data_dir, "producers", "ticks"))
+
+
+def launch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each producer could be launched, what stands in the way, and how many recorded ticks that affects."""
+    producers, specs, areas, ticks = read_tables(spark, data_dir, "producers", "record_specs", "postal_areas", "ticks")
+    option_problem = F.when(F.col("qps") < 1, "bad_qps").otherwise(file_layout.option_problem())
+    judged = Fleet(producers, specs, areas).spec_problems(producers).withColumn("option_problem", option_problem)
+    return judged.join(ticks.groupBy("producer_id").count(), "producer_id", "left").select(
+        "producer_id",
+        "spec_id",
+        F.coalesce("spec_problem", "option_problem").isNull().alias("ready"),
+        "spec_problem",
+        "option_problem",
+        F.zeroifnull("count").alias("ticks"),
+    )
 
 
 def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +42,11 @@ def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.lateness_losses(read_table(spark, data_dir, "topic_messages"))
 
 
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many redeliveries slip through for each length of time that message ids are remembered."""
+    return traffic.redelivery_misses(read_table(spark, data_dir, "topic_messages"))
+
+
 def throttled_replay_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send times that replay an hour of landed events per second, at no more than 1,000 messages per second."""
     return traffic.replay_schedule(read_table(spark, data_dir, "raw_events"))
@@ -47,14 +69,12 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each producer, how many landed events its spec could not have made."""
-    tables = (read_table(spark, data_dir, name) for name in ("raw_events", "producers", "record_specs"))
-    return profiles.conformance(*tables)
+    return profiles.conformance(*read_tables(spark, data_dir, "raw_events", "producers", "record_specs"))
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the measures now on the topic are from landed history, for each actor."""
-    tables = (read_table(spark, data_dir, name) for name in ("raw_events", "topic_messages"))
-    return profiles.measure_drift(*tables)
+    return profiles.measure_drift(*read_tables(spark, data_dir, "raw_events", "topic_messages"))
 
 
 def walk_step_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +89,7 @@ def walk_jump_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_postal_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's nearest postal area within five miles, to fill in or verify its postal code."""
-    tables = (read_table(spark, data_dir, name) for name in ("raw_events", "postal_areas"))
-    return nearest.verify_postal_codes(*tables)
+    return nearest.verify_postal_codes(*read_tables(spark, data_dir, "raw_events", "postal_areas"))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

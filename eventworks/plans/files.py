@@ -10,14 +10,14 @@ from eventworks.maintenance import archive
 from eventworks.operators import file_layout
 from eventworks.plans.reporting import report_problems
 from eventworks.sinks.tables import SnapshotTable
-from eventworks.sources.tables import read_table
+from eventworks.sources.tables import read_table, read_tables
 from eventworks.sources.text_files import RestoredTree
 from eventworks.storage import scratch_folder
 
 
 def assign_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick's fixed time window, by its producer's own window length."""
-    return file_layout.tick_windows(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "producers"))
+    return file_layout.tick_windows(*read_tables(spark, data_dir, "ticks", "producers"))
 
 
 def shard_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def audit_shard_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived file, how many lines reached the topic once, never or several times."""
-    return file_layout.reconcile(read_table(spark, data_dir, "file_lines"), read_table(spark, data_dir, "topic_messages"))
+    return file_layout.reconcile(*read_tables(spark, data_dir, "file_lines", "topic_messages"))
 
 
 def read_archive_time_range(

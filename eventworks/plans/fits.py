@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.models import clustering, likelihood, mixture, regression
+from eventworks.models import clustering, likelihood, mixture, regression, spec_inference
 from eventworks.models.actor_classifier import ActorClassifier, examples
 from eventworks.operators import walk_steps
 from eventworks.plans.reporting import log
@@ -48,6 +48,11 @@ def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.volume_forecast(read_table(spark, data_dir, "raw_events"))
 
 
+def infer_producer_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each producer, a spec that imitates its landed events and that the generators can run as it is."""
+    return spec_inference.inferred_specs(read_table(spark, data_dir, "raw_events"))
+
+
 def cluster_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producers in eight groups that behave alike, each of which one spec could imitate."""
     return clustering.cluster(clustering.walk_features(read_table(spark, data_dir, "raw_events")))

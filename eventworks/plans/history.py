@@ -12,10 +12,10 @@ from eventworks.functions import times
 from eventworks.maintenance import stored_tables
 from eventworks.operators import log_views, totals
 from eventworks.operators.messages import flatten_location
+from eventworks.operators.shaping import use_all_cores
 from eventworks.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from eventworks.sinks.totals_log import TotalsLog
-from eventworks.operators.shaping import use_all_cores
-from eventworks.sources.tables import read_table
+from eventworks.sources.tables import read_table, read_tables
 from eventworks.storage import scratch_folder
 
 
@@ -56,11 +56,14 @@ def totals_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed message with the total that the log showed for its user at that moment."""
-    return log_views.totals_as_of(read_table(spark, data_dir, "raw_events"), read_table(spark, data_dir, "totals_log"))
+    return log_views.totals_as_of(*read_tables(spark, data_dir, "raw_events", "totals_log"))
 
 
 def append_totals_table(
-    spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 1, 5, 12, 0, 0, 750_000, UTC), attempts: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = datetime(2025, 1, 5, 12, 0, 0, 750_000, UTC),
+    attempts: int = 2,
 ) -> DataFrame:
     """A copy of the log with the raw table's totals appended as a new launch. Attempts after the first add nothing."""
     log = TotalsLog(spark, scratch_folder(spark, "totals"))

@@ -32,9 +32,8 @@ def stream_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log that the totals job appends when the topic arrives one day at a time."""
     work = scratch_folder(spark, "total-updates")
     log = TotalsLog(spark, work / "totals", running_totals.COUNTED_TOTALS_LOG)
-    quarantine = AppendTable(spark, work / "quarantine", QUARANTINE)
     replay = Replay.by_day(read_table(spark, data_dir, "topic_messages"), "delivery_time")
-    replay.run(running_totals.totals_keeper(replay.stream, log, quarantine, work / "job"))
+    replay.run(running_totals.totals_keeper(replay.stream, log, "skip", work / "job"))
     new_events = F.col("events") - F.lag("events", default=0).over(Window.partitionBy("user_id").orderBy("batch_id"))
     return log.read().select("user_id", "batch_day", new_events.alias("new_events"), "v1_total")
 
@@ -100,7 +99,8 @@ def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's volume and total over the last hour, every ten minutes."""
-    return _caught_up(window_totals.sliding_totals(stream_table(spark, data_dir, "raw_events")), ["window_start", "actor"])
+    events = stream_table(spark, data_dir, "raw_events")
+    return _caught_up(window_totals.sliding_totals(events), ["window_start", "actor"])
 
 
 def stream_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:

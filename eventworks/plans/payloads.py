@@ -12,7 +12,7 @@ from eventworks.schemas import MEASURES, QUARANTINE
 from eventworks.sinks.tables import AppendTable
 from eventworks.sources.tables import read_table
 from eventworks.sources.topics import FolderTopic
-from eventworks.storage import scratch_folder
+from eventworks.storage import materialize, scratch_folder
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, strict: bool = F
     deliveries = _deliveries(spark, data_dir)
     if strict:
         messages.accepted_strictly(messages.read_events(deliveries, [])).count()
-    return _quarantined(deliveries)
+    return _quarantined(messages.unusable_events(deliveries))
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +45,20 @@ def table_to_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rows of the ``events`` table as messages, and total them per user from the topic."""
     events = use_all_cores(read_table(spark, data_dir, "events"))
     # A value that is not finite is sent as it is, so that the consumer sets the row aside rather than counting it 0.
-    message = F.struct(
-        "user_id", F.col("event_type").alias("actor"), F.col("ts").cast("string").alias("ts"), F.col("value").alias("v1")
-    )
+    message = F.expr("struct(user_id, event_type AS actor, string(ts) AS ts, value AS v1)")
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     topic.publish(events.select(F.to_json(message).alias("payload")), "events")
-    _quarantined(topic.read())
-    return user_totals(messages.user_amounts(topic.read())).withColumnRenamed("events", "messages")
+    read = messages.drop_usable_payloads(messages.read_events(topic.read(), ["user_id", "v1"]))
+    read = materialize(read.select("delivery_id", "message_id", "reason", "payload", "user_id", "v1"), "decoded")
+    _quarantined(messages.rejected(read))
+    return user_totals(messages.accepted(read)).withColumnRenamed("events", "messages")
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "topic_messages"))
 
 
-def _quarantined(deliveries: DataFrame) -> DataFrame:
-    spark = deliveries.sparkSession
+def _quarantined(rejected: DataFrame) -> DataFrame:
+    spark = rejected.sparkSession
     quarantine = AppendTable(spark, scratch_folder(spark, "quarantine"), QUARANTINE)
-    return quarantine.append(messages.unusable_events(deliveries).select(*quarantine.schema.names), "topic")
+    return quarantine.append(rejected.select(*quarantine.schema.names), "topic")

@@ -10,7 +10,7 @@ from eventworks.maintenance.stored_tables import backfill
 from eventworks.operators.messages import flatten_location
 from eventworks.operators.shaping import use_all_cores
 from eventworks.plans.reporting import report_problems
-from eventworks.sources.tables import read_table
+from eventworks.sources.tables import read_table, read_tables
 from eventworks.sources.ticks import planned_ticks
 from eventworks.storage import scratch_folder
 from eventworks.synth import specs
@@ -39,7 +39,7 @@ def synth_keys_huge_space(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 def synth_keys_from_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One user of the raw table per tick, low ids far more often, so that generated rows join to real ones."""
-    ticks, events = (read_table(spark, data_dir, name) for name in ("ticks", "raw_events"))
+    ticks, events = read_tables(spark, data_dir, "ticks", "raw_events")
     drawn = with_existing_key(ticks, events, "user_id", skew=1.0, seed=seed)
     return drawn.select("tick_id", "user_id", F.col("rank").alias("user_rank"))
 
@@ -82,34 +82,33 @@ def synth_drift_walk(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     """A steadily rising walk for each producer, like a meter reading."""
     steps = _steps("reading", specs.RandomWalk(mean=100, scale=5), seed)
     walked = Walks({"position": steps}).positions(read_table(spark, data_dir, "ticks"))
-    return walked.select("tick_id", "producer_id", F.col("step_no").alias("seq"), steps.size().alias("step"), "position")
+    seq = F.col("step_no").alias("seq")
+    return walked.select("tick_id", "producer_id", seq, steps.size().alias("step"), "position")
 
 
 def synth_heavy_tail_walk(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Three walks with rare huge jumps for each producer, with 1, 2 and 3 degrees of freedom."""
-    dofs = {f"walk{dof}": dof for dof in (1, 2, 3)}
-    steps = {
-        name: _steps(name, specs.RandomWalk.with_precision(specs.Gamma.from_dof(dof)), seed) for name, dof in dofs.items()
-    }
-    rows = (
-        F.struct(F.lit(dof).alias("dof"), "producer_id", steps[name].size().alias("step"), F.col(name).alias("position"))
-        for name, dof in dofs.items()
-    )
+    steps, rows = {}, []
+    for dof in (1, 2, 3):
+        name = f"walk{dof}"
+        steps[name] = _steps(name, specs.RandomWalk.with_precision(specs.Gamma.from_dof(dof)), seed)
+        step, position = steps[name].size().alias("step"), F.col(name).alias("position")
+        rows.append(F.struct(F.lit(dof).alias("dof"), "producer_id", step, position))
     return Walks(steps).positions(read_table(spark, data_dir, "ticks")).select("tick_id", F.inline(F.array(*rows)))
 
 
 def generate_from_stored_specs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One JSON record per tick, by the stored spec of its producer. Invalid specs are reported and give no records."""
-    tables = (read_table(spark, data_dir, name) for name in ("producers", "record_specs", "postal_areas"))
-    fleet = Fleet(*tables, seed)
+    fleet = Fleet(*read_tables(spark, data_dir, "producers", "record_specs", "postal_areas"), seed)
     report_problems(fleet.invalid_specs, "invalid spec")
     return fleet.messages(read_table(spark, data_dir, "ticks")).select("tick_id", "producer_id", "spec_id", "payload")
 
 
 def generate_backfill_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every producer's whole planned run as events, written to a table partitioned by day and read back."""
-    generator = Generator(specs.example_spec("hot_user"), read_table(spark, data_dir, "postal_areas"), seed, PLANNED_TICKS)
-    table = backfill(read_table(spark, data_dir, "producers"), generator, scratch_folder(spark, "backfill"))
+    producers, areas = read_tables(spark, data_dir, "producers", "postal_areas")
+    generator = Generator(specs.example_spec("hot_user"), areas, seed, PLANNED_TICKS)
+    table = backfill(producers, generator, scratch_folder(spark, "backfill"))
     return flatten_location(table.read())
 
 

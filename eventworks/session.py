@@ -6,6 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Each batch of a job builds and compiles the same plans again; these two make that cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -17,13 +24,12 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` and anything given to ``spark-submit`` win over the defaults.
+    """Get or create a session; ``settings`` win over all defaults, and the cluster's own over `SQL_DEFAULTS`.
 
-    The defaults keep streaming state off the heap, since totals are kept for ever, and write timestamps in the form
+    Those keep streaming state off the heap, since totals are kept for ever, and write timestamps in the form
     whose Parquet statistics let readers skip data.
     """
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -53,7 +53,8 @@ class Table:
 
     def _load(self, *folders: SharedPath) -> DataFrame:
         if not folders or (self.partition_by and not folders[0].names()):
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.load([folder.uri for folder in folders]).select(*self.schema.names)
 
@@ -111,7 +112,10 @@ class DailyTable(Table):
     partition_by = ("day",)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Write the days that ``rows`` has and leave the others. What they replace is kept under ``_replaced``."""
+        """Write the days that ``rows`` has and leave the others.
+
+        What they replace is kept under ``_replaced``. Such a day is absent for the moment between two renames.
+        """
         draft = self._write_draft(rows)
         days = draft.path.names()
         replaced = self.path / f"_replaced/{unique_name()}"

@@ -33,10 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's own files as a stream, in no particular order and in batches sized to the cluster."""
     table = read_table(spark, data_dir, name)
     # The file source wants a folder or a pattern, and a pattern also matches a table that is a single file.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(table))
-    return use_all_cores(reader.parquet(pattern), estimated_bytes(table))
+    batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(table)
+    stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return use_all_cores(stream, estimated_bytes(table))

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventworks.functions.columns import floor_div
+from eventworks.functions.columns import floor_div, using
 from eventworks.operators.shaping import task_slots
 from eventworks.storage import PathLike, SharedPath, move_all, scratch_folder
 
@@ -91,7 +91,10 @@ class RestoredTree(FileTree):
         )
 
     def _relative_path(self, uri: Column) -> Column:
-        return _percent_decoded(F.regexp_replace(super()._relative_path(uri), r"\A[^/]*/|%_", ""))
+        def original(path: Column) -> Column:
+            return using(F.replace(F.substr(path, F.instr(path, "/") + 1), F.lit("%_")), _percent_decoded)
+
+        return using(super()._relative_path(uri), original)
 
 
 def _safe_path(path: Column) -> Column:
@@ -101,4 +104,4 @@ def _safe_path(path: Column) -> Column:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,14 +77,19 @@ class Job:
         return self
 
     def run(self, seconds: float | None = None, interval: str = "1 second") -> Job:
-        """Process input as it arrives, for ever or for the given time, and then complete the batch under way."""
+        """Process input as it arrives, for ever or for about the given time."""
         with self.running(interval) as queries:
             _wait(queries, seconds)
-        return self.catch_up()
+        return self
 
-    def running(self, interval: str = "1 second") -> AbstractContextManager[list[StreamingQuery]]:
-        """A context in which the job runs in the background."""
-        return self._started(processingTime=interval)
+    @contextmanager
+    def running(self, interval: str = "1 second") -> Iterator[list[StreamingQuery]]:
+        """Run in the background of a ``with`` block. At its end the job catches up, so no batch is left half done."""
+        with self._started(processingTime=interval) as queries:
+            yield queries
+            for query in queries:
+                _wait_for_batch_end(query)
+        self.catch_up()
 
     def finish(self) -> None:
         """Declare that the input has ended, so that output held back for more of it is released."""
@@ -121,6 +126,15 @@ def _wait(queries: list[StreamingQuery], seconds: float | None) -> None:
             _raise_failure(queries)
 
 
+def _wait_for_batch_end(query: StreamingQuery) -> None:
+    def last_start() -> str | None:
+        return query.lastProgress and query.lastProgress["timestamp"]
+
+    before = last_start()
+    while query.status["isTriggerActive"] and last_start() == before:
+        time.sleep(POLL_SECONDS / 20)
+
+
 def _raise_failure(queries: list[StreamingQuery]) -> None:
     for query in queries:
         if failure := query.exception():

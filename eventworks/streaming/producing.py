@@ -35,7 +35,9 @@ def topic_producer(ticks: DataFrame, generator: Generator, topic: Topic, checkpo
     return _walking(Job(ticks.sparkSession, checkpoint), ticks, generator, publish)
 
 
-def file_producer(ticks: DataFrame, generator: Generator, root: PathLike, layout: FileLayout, checkpoint: PathLike) -> Job:
+def file_producer(
+    ticks: DataFrame, generator: Generator, root: PathLike, layout: FileLayout, checkpoint: PathLike
+) -> Job:
     """Write one JSON line per tick to files by window of ``tick_time``. `Job.finish` closes the last windows."""
     job = Job(ticks.sparkSession, checkpoint)
     files = WindowedFiles(job.spark, root, layout, job.checkpoint / "windows")

@@ -17,7 +17,9 @@ from eventworks.sinks.tables import AppendTable, KeyedTable
 from eventworks.storage import PathLike
 from eventworks.streaming.jobs import Batch, Job
 
-LATE_WINDOW_TOTALS = "window_start timestamp, user_id string, on_time bigint, late bigint, dropped bigint, v1_total double"
+LATE_WINDOW_TOTALS = (
+    "window_start timestamp, user_id string, on_time bigint, late bigint, dropped bigint, v1_total double"
+)
 DROPPED_DELIVERIES = (
     "delivery_id bigint, message_id bigint, publish_time timestamp, delivery_time timestamp, user_id string, v1 double"
 )
@@ -47,7 +49,9 @@ def hourly_users(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def live_table(aggregate: DataFrame, key: Sequence[str], path: PathLike, checkpoint: PathLike) -> tuple[Job, KeyedTable]:
+def live_table(
+    aggregate: DataFrame, key: Sequence[str], path: PathLike, checkpoint: PathLike
+) -> tuple[Job, KeyedTable]:
     """A table that mirrors a streaming aggregation, and the job that writes each batch's changed groups to it."""
     job = Job(aggregate.sparkSession, checkpoint)
     table = KeyedTable(job.spark, path, aggregate.schema, key)

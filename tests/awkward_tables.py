@@ -154,7 +154,7 @@ def write(folder: Path, without_rows: bool = False) -> str:
         random.shuffle(rows)
         table = pa.Table.from_pylist(rows)
         if name == "producers":
-            table = table.cast(table.schema.set(table.column_names.index("num_shards"), pa.field("num_shards", pa.int32())))
+            table = table.drop_columns("num_shards").append_column("num_shards", table["num_shards"].cast(pa.int32()))
         pq.write_table(table[:0] if without_rows and name in growing else table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -180,11 +180,8 @@ def _producers() -> list[dict]:
     ]
     names = ("spec_id", "qps", "run_seconds", "window_duration", "num_shards")
     names += ("filename_prefix", "filename_suffix", "shard_template")
-    return [
-        {"producer_id": number, "start_time": at(minutes=-4, microseconds=999_700), "output_directory": "SUMMARY/YYYYY/DD/HH"}
-        | dict(zip(names, values))
-        for number, values in enumerate(options)
-    ]
+    common = {"start_time": at(minutes=-4, microseconds=999_700), "output_directory": "SUMMARY/YYYYY/DD/HH"}
+    return [{"producer_id": number, **common, **dict(zip(names, values))} for number, values in enumerate(options)]
 
 
 def _ticks(random: Random) -> list[dict]:
@@ -201,7 +198,9 @@ def _ticks(random: Random) -> list[dict]:
 
 def _deliveries(random: Random) -> list[dict]:
     def ordinary() -> str:
-        event = {"user_id": _hot(random, 40), "actor": random.choice(["kiosk", "buoy"]), "ts": "2025-01-01 00:00:00.000"}
+        event = {
+            "user_id": _hot(random, 40), "actor": random.choice(["kiosk", "buoy"]), "ts": "2025-01-01 00:00:00.000"
+        }
         event |= {"v1": random.choice([-3, -1.5, 0.1, 0.2, 1.5, 2.7]), "v2": 0.5, "v3": 1, "v4": -2.5}
         event |= {"v5": random.expovariate(1), "v6": 3e-7, "location": {"latitude": "1", "longitude": "2", "zip": "3"}}
         return json.dumps(event, separators=random.choice([(",", ":"), (", ", ": ")]))
@@ -239,14 +238,17 @@ def _raw_events(random: Random) -> list[dict]:
     for message_id, minute in enumerate(minutes, start=-ROWS):
         producer = _hot(random, 11)
         counts[producer] = counts.get(producer, -1) + 1
-        steps = (random.gauss(), random.gauss(0, producer + 1), math.tan(math.pi * random.random()), random.gauss(50 * producer))
+        steps = (random.gauss(), random.gauss(0, producer + 1))
+        steps += (math.tan(math.pi * random.random()), random.gauss(50 * producer))
         steps = (1.0,) * 4 if producer == 3 else steps
         walks[producer] = v2, v3, v4, v6 = [sum(pair) for pair in zip(walks.get(producer, (0,) * 4), steps)]
         v1 = 0.0 if producer == 3 else round(2 * math.sin(math.tau * counts[producer] / (4 + 4 * (producer % 3))), 3)
         v5 = 2.0 if producer == 3 else _sometimes(random, random.gammavariate(0.2 + producer, 2), 0.0, -1.0)
         measures = dict(zip(("v1", "v2", "v3", "v4", "v5", "v6"), (v1, v2, v3, v4, v5, v6)))
         if producer != 3:
-            measures = {name: _sometimes(random, v, None, math.nan, math.inf, -math.inf) for name, v in measures.items()}
+            measures = {
+                name: _sometimes(random, v, None, math.nan, math.inf, -math.inf) for name, v in measures.items()
+            }
         zip_code, latitude, longitude = random.choice(PLACES)
         event = {
             "message_id": message_id,

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventworks.operators.ordered import BLOCK_ROWS_SETTING
+from eventworks.session import START_DEFAULTS
 from tests import awkward_tables
 from tests.support import settings
 
@@ -18,10 +19,9 @@ from tests.support import settings
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=START_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

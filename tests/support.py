@@ -55,7 +55,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     """The same rows equally often, in any order, with doubles equal up to rounding."""
 
     def sort_key(row: tuple) -> list[str]:
-        exact = [str(v.astimezone(UTC)) if isinstance(v, datetime) else repr(v) for v in row if not isinstance(v, float)]
+        exact = [
+            str(v.astimezone(UTC)) if isinstance(v, datetime) else repr(v) for v in row if not isinstance(v, float)
+        ]
         return exact + [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
 
     def same(one: object, other: object) -> bool:

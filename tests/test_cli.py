@@ -5,20 +5,24 @@ from importlib import resources
 
 import pytest
 
-from eventworks.cli import main
+from eventworks import cli
+from eventworks.maintenance import archive
 from eventworks.plans import flows
+from eventworks.sinks.tables import SnapshotTable
 from eventworks.sinks.totals_log import TotalsLog
+from eventworks.storage import SharedPath
 from tests.support import assert_same_rows, published_files, rows_of
 
 SPEC = resources.files("eventworks.synth") / "example_specs" / "skewed_users.json"
 
 
 @pytest.fixture
-def command(spark, tmp_path):
+def command(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "checkpoint_root", lambda _: SharedPath(spark, tmp_path / "jobs"))
+
     def run(name, *flags, **options):
         words = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
-        checkpoint = [] if name == "query" or "checkpoint" in options else [f"--checkpoint={tmp_path / 'jobs' / name}"]
-        main([name, *flags, *words, *checkpoint], spark)
+        cli.main([name, *flags, *words], spark)
 
     return run
 
@@ -26,7 +30,7 @@ def command(spark, tmp_path):
 def test_generate_files_then_replay_land_and_total(spark, command, awkward, tmp_path):
     out, topic, raw, totals = (tmp_path / name for name in ("out", "topic", "raw", "totals"))
     source = {"rate": 1_000, "spec": SPEC, "postal_areas": f"{awkward}/postal_areas.parquet"}
-    command("generate-files", **source, output_directory=out / "YYYY/MM", window="2s", shards=2, seconds=5)
+    command("generate-files", **source, output_directory=out / "YYYY/MM", suffix=".json", window="2s", seconds=5)
     events = [json.loads(line) for lines in published_files(out).values() for line in lines]
     assert len(events) >= 1_000 and len(events) % 1_000 == 0
     assert sorted(event["tick_id"] for event in events) == list(range(len(events)))
@@ -39,8 +43,14 @@ def test_generate_files_then_replay_land_and_total(spark, command, awkward, tmp_
     expected = rows_of(landed.groupBy(landed.user_id.cast("string")).sum("v1"))
     assert_same_rows(TotalsLog(spark, totals).newest().select("user_id", "v1_total"), expected)
 
+    command("compact-files", archive=out, table=tmp_path / "daily")
+    assert archive.DailyFiles(spark, tmp_path / "daily").read().count() == len(events)
+    command("rebuild-totals", archive=out, table=tmp_path / "rebuilt")
+    rebuilt = SnapshotTable(spark, tmp_path / "rebuilt", archive.REBUILT_TOTALS).read()
+    assert_same_rows(rebuilt.select("user_id", "v1_total"), expected)
+
     warm = tmp_path / "warm"
-    command("keep-totals", "--catch-up", topic=topic, table=warm, warm_start_from=totals, checkpoint=tmp_path / "anew")
+    command("keep-totals", "--catch-up", topic=topic, table=warm, warm_start_from=totals)
     doubled = [(user, 2 * total) for user, total in expected]
     assert_same_rows(TotalsLog(spark, warm).newest().select("user_id", "v1_total"), doubled)
 
@@ -51,11 +61,15 @@ def test_generate_a_topic_twice_then_archive_it(command, tmp_path):
     for _ in range(2):
         command("generate-topic", rate=10, spec=spec, topic=topic, seconds=2)
     command("archive-topic", "--catch-up", topic=topic, output_directory=tmp_path / "archive")
-    counts = sorted(json.loads(line)["count"] for lines in published_files(tmp_path / "archive").values() for line in lines)
+    counts = sorted(
+        json.loads(line)["count"] for lines in published_files(tmp_path / "archive").values() for line in lines
+    )
     assert len(counts) >= 30 and counts == list(range(1, len(counts) + 1))
 
 
-@pytest.mark.parametrize("bad", [{"rate": 0}, {"window": "5x"}, {"shards": 0}, {"spec": "missing.json"}, {"spec": __file__}])
+@pytest.mark.parametrize(
+    "bad", [{"rate": 0}, {"window": "5x"}, {"shards": 0}, {"spec": "missing.json"}, {"spec": __file__}]
+)
 def test_bad_options_are_refused_before_anything_is_written(command, awkward, tmp_path, bad):
     options = {"rate": 1, "spec": SPEC, "postal_areas": f"{awkward}/postal_areas.parquet"} | bad
     with pytest.raises(SystemExit):
@@ -69,6 +83,12 @@ def test_totals_need_both_topic_and_table(command, tmp_path):
             command("keep-totals", **{given: tmp_path})
 
 
+def test_backfilling_a_single_day(spark, command, awkward, tmp_path):
+    tables = {name: f"{awkward}/{name}.parquet" for name in ("producers", "postal_areas")}
+    command("backfill", **tables, spec=SPEC, table=tmp_path / "events", day="2025-01-01")
+    assert [path.name for path in (tmp_path / "events").glob("day=*")] == ["day=2025-01-01"]
+
+
 def test_a_query_can_be_written_to_a_table(spark, command, awkward, tmp_path):
     command("query", "out_of_order_profile", data_dir=awkward, output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
@@ -77,4 +97,5 @@ def test_a_query_can_be_written_to_a_table(spark, command, awkward, tmp_path):
 def test_load_test_holds_every_rate_and_the_consumer_catches_up(spark, awkward):
     report = rows_of(flows.live_rate_load_test(spark, awkward))
     assert {producer: qps for producer, qps, *_ in report} == {0: 7, 1: 3, 2: 1, 7: 2}
-    assert all(published == qps * seconds > 0 and backlog == 0 for _, qps, seconds, published, backlog in report)
+    for _, qps, seconds, published, *_, unconsumed in report:
+        assert published == qps * seconds > 0 and unconsumed == 0

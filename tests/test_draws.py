@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from eventworks.functions.draws import Draws, sine_wave
 from tests import distributions
@@ -36,7 +35,9 @@ def test_gamma(spark, shape, rate):
     assert_follows(values, distributions.gamma(shape, rate))
 
 
-@pytest.mark.parametrize(("size", "skew"), [(1, 2), (2, 1), (7, -0.5), (30, -2), (10_000, 0), (10_000, 1), (10_000, 3), (50, 12)])
+@pytest.mark.parametrize(
+    ("size", "skew"), [(1, 2), (2, 1), (7, -0.5), (30, -2), (10_000, 0), (10_000, 1), (10_000, 3), (50, 12)]
+)
 def test_power_law(spark, size, skew):
     keys = sample(spark, DRAWS.power_law(size, skew))
     assert 0 <= keys.min() <= keys.max() < size

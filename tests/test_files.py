@@ -46,7 +46,9 @@ def test_a_job_and_the_manifest_name_a_file_alike(spark, template):
     layout = FileLayout("SUMMARY/dt=YYYY-MM-DD/HH", "NEWS-", ".S", template, shards=120, window="7m")
     window = micros(at()) // layout.window_micros
     start, end = (F.timestamp_micros(F.lit(number * layout.window_micros)) for number in (window, window + 1))
-    middle = file_names.filled_template(F.lit(template), file_names.window_label(start, end), F.lit(0), F.lit(17), F.lit(120))
+    middle = file_names.filled_template(
+        F.lit(template), file_names.window_label(start, end), F.lit(0), F.lit(17), F.lit(120)
+    )
     folder, middle = spark.range(1).select(file_names.dated_folder(F.lit(layout.folders), end), middle).first()
     assert layout.relative_path(window, 0, 17) == f"{folder}/NEWS-{middle}.S"
     assert folder == "SU01ARY/dt=2025-01-01/00"
@@ -86,7 +88,9 @@ def test_a_window_is_published_when_the_clock_passes_it_and_late_lines_get_a_new
     assert published_files(tmp_path / "out") == {}
 
     for _ in range(2):
-        sink(spark, tmp_path).write(frame(spark, LINES, [("", at(), 2), ("c", at(minutes=5), 3)]), 1, micros(at(minutes=5)))
+        sink(spark, tmp_path).write(
+            frame(spark, LINES, [("", at(), 2), ("c", at(minutes=5), 3)]), 1, micros(at(minutes=5))
+        )
     assert published_files(tmp_path / "out") == {f"{FIRST}-pane-0-00-of-01": ["", "a"]}
 
     sink(spark, tmp_path).write(frame(spark, LINES, [("late", at(minutes=2), 4)]), 2, None)
@@ -133,7 +137,9 @@ def test_an_archived_topic_holds_every_payload_in_its_hour(spark, request, data)
 
 def test_a_restored_tree_reads_back_exactly(spark, awkward):
     lines = read_table(spark, awkward, "file_lines")
-    assert_same_rows(RestoredTree(lines).lines().select("file_path", "line_text"), lines.select("file_path", "line_text"))
+    assert_same_rows(
+        RestoredTree(lines).lines().select("file_path", "line_text"), lines.select("file_path", "line_text")
+    )
 
 
 def test_files_outside_a_time_range_are_never_opened(spark, tmp_path):
@@ -160,7 +166,7 @@ def test_compaction_splits_large_days_and_a_rerun_doubles_nothing(spark, awkward
     lines, target = RestoredTree(read_table(spark, awkward, "file_lines")).lines(), archive.DailyFiles(spark, tmp_path)
     for _ in range(2):
         archive.compact(lines, target, lines_per_file=50)
-    assert target.read().count() == archive.published_lines(lines).count()
+    assert target.read().count() == archive.published(lines).count()
     sizes = Counter(path for (path,) in rows_of(target.lines().where("prefix = 'events-x-'").select("file_path")))
     assert 1 < len(sizes) <= -(-sizes.total() // 50)
 

@@ -156,6 +156,7 @@ def test_encoded_rows_parse_back_exactly(spark, request, data):
     assert parsed == sorted((row["message_id"], members(row, EVENT_FIELDS)) for row in rows)
 
 
-def test_a_payload_is_parsed_only_once(spark, recorded):
+def test_parsing_is_not_copied_into_filters_or_columns(spark, recorded):
     plan = payloads.decode_messages(spark, recorded)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count('{"_frame":[') == 1
+    # One step holds the typed parse and its fallback, and no other step parses the payload.
+    assert [step.count('{"_frame":[') for step in plan.splitlines() if '{"_frame":[' in step] == [2]

@@ -86,7 +86,9 @@ def test_salted_join_equals_a_plain_join_and_is_balanced(spark, as_if_huge, how)
 
 
 def test_expand_numbers_every_copy_and_shares_out_a_long_run(spark):
-    counts = frame(spark, "name string, count bigint", [("long", 500_000), ("one", 1), ("none", 0), ("null", None), ("minus", -2)])
+    counts = frame(
+        spark, "name string, count bigint", [("long", 500_000), ("one", 1), ("none", 0), ("null", None), ("minus", -2)]
+    )
     copies = expand(counts, F.col("count"), "number")
     summary = copies.groupBy("name").agg(F.count("*"), F.count_distinct("number"), F.min("number"), F.max("number"))
     assert_same_rows(summary, [("long", 500_000, 500_000, 0, 499_999), ("one", 1, 1, 0, 0)])

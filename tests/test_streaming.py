@@ -10,6 +10,7 @@ from eventworks.functions.file_names import FileLayout
 from eventworks.plans import sql
 from eventworks.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from eventworks.sinks.totals_log import TotalsLog
+from eventworks.sinks.windowed_files import WindowedFiles
 from eventworks.sources.tables import DECLARED_SCHEMAS, read_table
 from eventworks.sources.text_files import watch_lines
 from eventworks.sources.topics import FolderTopic, KafkaTopic, kafka_deliveries, open_topic
@@ -38,13 +39,17 @@ class Trial:
     def keyed(self, schema, *key):
         return KeyedTable(self.spark, self.folder / "keyed", schema, key)
 
-    def run(self, build_job, owner, method):
-        """The job dies once just before and once just after ``method``, and is built anew for every start."""
+    def run(self, job_function, *arguments, crash_at):
+        """The job dies once just before and once just after a method, and is built anew for every start."""
+
+        def build_job():
+            return job_function(self.stream, *arguments, self.checkpoint)
+
         size = -(-len(self._rows) // BATCHES)
         for number in range(BATCHES):
             self._inbox.add(self._rows[number * size : (number + 1) * size])
             if number in (1, 2):
-                crash(build_job(), owner, method, after_call=number == 2)
+                crash(build_job(), *crash_at, after_call=number == 2)
             job = build_job().catch_up()
         job.finish()
 
@@ -91,28 +96,28 @@ def test_updates_are_cumulative_and_only_for_users_with_input(spark, tmp_path):
     ]
     for batch in batches:
         inbox.add(batch)
-        running_totals.totals_keeper(inbox.stream, log, None, tmp_path / "job").catch_up()
+        running_totals.totals_keeper(inbox.stream, log, "fail", tmp_path / "job").catch_up()
     expected = [(1, 0, "a", 3.0), (1, 0, "b", 5.0), (1, 1, "a", 7.0), (1, 2, "c", 0.0), (1, 3, "b", 4.0)]
     assert_same_rows(log.read().select("launch_id", "batch_id", "user_id", "v1_total"), expected)
     assert all(ts.microsecond == 0 for (ts,) in rows_of(log.read().select("ts")))
 
-    running_totals.totals_keeper(inbox.stream, log, None, tmp_path / "job-without-state").catch_up()
+    running_totals.totals_keeper(inbox.stream, log, "fail", tmp_path / "job-without-state").catch_up()
     expected += [(2, 0, "a", 7.0), (2, 0, "b", 4.0), (2, 0, "c", 0.0)]
     assert_same_rows(log.read().select("launch_id", "batch_id", "user_id", "v1_total"), expected)
 
 
-def test_totals_without_a_quarantine_fail_on_a_bad_message(spark, tmp_path):
+def test_totals_can_be_made_to_fail_on_a_bad_message(spark, tmp_path):
     inbox, log = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES), TotalsLog(spark, tmp_path / "totals")
     inbox.add([delivery(1, "a", 1), delivery(2, None, 1)])
     with pytest.raises(StreamingQueryException, match="bad_user"):
-        running_totals.totals_keeper(inbox.stream, log, None, tmp_path / "job").catch_up()
+        running_totals.totals_keeper(inbox.stream, log, "fail", tmp_path / "job").catch_up()
     assert log.read().count() == 0
 
 
 def test_running_totals(spark, unordered_deliveries):
     trial = unordered_deliveries
     log, quarantine = TotalsLog(spark, trial.folder / "totals"), trial.appended("bad", schemas.QUARANTINE)
-    trial.run(lambda: running_totals.totals_keeper(trial.stream, log, quarantine, trial.checkpoint), TotalsLog, "append")
+    trial.run(running_totals.totals_keeper, log, quarantine, crash_at=(TotalsLog, "append"))
     expected = f"SELECT user_id, sum(v1) FROM ({sql.statement('shared/usable_deliveries')}) GROUP BY user_id"
     assert_same_rows(log.newest().select("user_id", "v1_total"), trial.expected(expected))
     assert_same_rows(quarantine.read(), trial.expected("quarantine_bad_messages"))
@@ -121,8 +126,9 @@ def test_running_totals(spark, unordered_deliveries):
 
 def test_warm_start_adds_the_opening_totals_once(spark, awkward, unordered_deliveries):
     trial, earlier = unordered_deliveries, read_table(spark, awkward, "totals_log")
-    log, bad = TotalsLog(spark, trial.folder / "totals", running_totals.WARM_TOTALS_LOG), trial.appended("bad", schemas.QUARANTINE)
-    trial.run(lambda: running_totals.warm_totals_keeper(trial.stream, earlier, log, bad, trial.checkpoint), TotalsLog, "append")
+    log = TotalsLog(spark, trial.folder / "totals", running_totals.WARM_TOTALS_LOG)
+    bad = trial.appended("bad", schemas.QUARANTINE)
+    trial.run(running_totals.warm_totals_keeper, earlier, log, bad, crash_at=(TotalsLog, "append"))
     totals = log.newest().select("user_id", "opening_total", "new_events", "v1_total")
     assert_same_rows(totals, trial.expected("running_totals_warm_start"))
 
@@ -131,24 +137,25 @@ def test_raw_table_and_totals_agree_after_stops_between_their_writes(spark, unor
     trial = unordered_deliveries
     raw, bad = trial.appended("raw", schemas.LANDED_EVENTS), trial.appended("bad", schemas.QUARANTINE)
     log = TotalsLog(spark, trial.folder / "totals")
-    trial.run(lambda: running_totals.lander_with_totals(trial.stream, raw, log, bad, trial.checkpoint), AppendTable, "append")
+    trial.run(running_totals.lander_with_totals, raw, log, bad, crash_at=(AppendTable, "append"))
     landed = raw.read().select("delivery_id", "ts", "user_id", "actor", "location.*", *schemas.MEASURES)
     assert_same_rows(landed, trial.expected("land_topic_in_raw_table"))
-    assert_same_rows(bad.read().select("delivery_id", "payload"), trial.table.join(landed, "delivery_id", "left_anti").select("delivery_id", "payload"))
+    not_landed = trial.table.join(landed, "delivery_id", "left_anti")
+    assert_same_rows(bad.read().select("delivery_id", "payload"), not_landed.select("delivery_id", "payload"))
     expected = [(str(user), total) for user, _, _, total in trial.expected("topic_to_raw_and_totals")]
     assert_same_rows(log.newest().select("user_id", "v1_total"), expected)
 
 
 def test_redeliveries_are_recognised_across_batches_and_restarts(deliveries):
     trial, totals = deliveries, deliveries.keyed(running_totals.UNIQUE_TOTALS, "user_id")
-    trial.run(lambda: running_totals.unique_totals_keeper(trial.stream, totals, trial.checkpoint), KeyedTable, "upsert")
+    trial.run(running_totals.unique_totals_keeper, totals, crash_at=(KeyedTable, "upsert"))
     assert_same_rows(totals.read(), trial.expected("stream_dedup_totals"))
 
 
 def test_current_totals_from_a_log_in_any_order(spark, awkward, tmp_path):
     trial = Trial(spark, awkward, tmp_path, "totals_log")
     current = trial.keyed(schemas.TOTALS_LOG, "launch_id", "user_id")
-    trial.run(lambda: running_totals.current_totals_keeper(trial.stream, current, trial.checkpoint), KeyedTable, "upsert")
+    trial.run(running_totals.current_totals_keeper, current, crash_at=(KeyedTable, "upsert"))
     stored = current.read().select("launch_id", "user_id", "v1_total", "ts", "batch_id")
     assert_same_rows(stored, trial.expected("upsert_current_totals"))
 
@@ -157,7 +164,7 @@ def test_late_deliveries_correct_their_windows_or_are_set_aside(deliveries):
     trial = deliveries
     windows = trial.keyed(window_totals.LATE_WINDOW_TOTALS, "window_start", "user_id")
     dropped = trial.appended("dropped", window_totals.DROPPED_DELIVERIES)
-    trial.run(lambda: window_totals.late_window_keeper(trial.stream, windows, dropped, trial.checkpoint), KeyedTable, "upsert")
+    trial.run(window_totals.late_window_keeper, windows, dropped, crash_at=(KeyedTable, "upsert"))
     expected = trial.expected("stream_window_totals_late")
     assert_same_rows(windows.read(), expected)
     assert dropped.read().count() == sum(row[4] for row in expected) > 0
@@ -165,15 +172,17 @@ def test_late_deliveries_correct_their_windows_or_are_set_aside(deliveries):
 
 def test_totals_that_expire(deliveries):
     trial, updates = deliveries, deliveries.appended("updates", activity.ACTIVE_TOTALS)
-    trial.run(lambda: activity.expiring_totals_keeper(trial.stream, updates, trial.checkpoint), SnapshotTable, "replace")
+    trial.run(activity.expiring_totals_keeper, updates, crash_at=(SnapshotTable, "replace"))
     assert_same_rows(activity.newest_updates(updates.read()), trial.expected("stream_totals_idle_expiry"))
 
 
 def test_a_user_is_forgotten_only_after_more_than_a_day(spark, tmp_path):
-    inbox, updates = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES), AppendTable(spark, tmp_path / "out", activity.ACTIVE_TOTALS)
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES)
+    updates = AppendTable(spark, tmp_path / "out", activity.ACTIVE_TOTALS)
     job = activity.expiring_totals_keeper(inbox.stream, updates, tmp_path / "job")
     state = SnapshotTable(spark, tmp_path / "job/active", activity.ACTIVE_TOTALS)
-    inbox.add([delivery(1, "idle", 1, delivered=at(microseconds=-1)), delivery(2, "edge", 1), delivery(3, "new", 1, delivered=at(days=1))])
+    inbox.add([delivery(1, "idle", 1, delivered=at(microseconds=-1)), delivery(2, "edge", 1)])
+    inbox.add([delivery(3, "new", 1, delivered=at(days=1))])
     job.catch_up()
     assert_same_rows(state.read().select("user_id"), [("edge",), ("new",)])
     inbox.add([delivery(4, "idle", 5, delivered=at(days=1)), delivery(5, "edge", 5, delivered=at(days=1))])
@@ -184,25 +193,25 @@ def test_a_user_is_forgotten_only_after_more_than_a_day(spark, tmp_path):
 
 def test_threshold_alerts(deliveries, as_if_huge):
     trial, alerts = deliveries, deliveries.appended("alerts", monitors.ALERTS)
-    trial.run(lambda: monitors.threshold_monitor(trial.stream, alerts, trial.checkpoint), KeyedTable, "upsert")
+    trial.run(monitors.threshold_monitor, alerts, crash_at=(KeyedTable, "upsert"))
     assert_same_rows(alerts.read(), trial.expected("stream_threshold_alerts"))
 
 
 def test_leaderboards(deliveries):
     trial, boards = deliveries, deliveries.keyed(monitors.LEADERBOARDS, "day")
-    trial.run(lambda: monitors.leaderboard_keeper(trial.stream, boards, trial.checkpoint), KeyedTable, "accumulate")
+    trial.run(monitors.leaderboard_keeper, boards, crash_at=(KeyedTable, "accumulate"))
     assert_same_rows(boards.read(), trial.expected("stream_top_users"))
 
 
 def test_stalls(ticks):
     stalls = ticks.appended("stalls", monitors.STALLS)
-    ticks.run(lambda: monitors.stall_monitor(ticks.stream, stalls, ticks.checkpoint), SnapshotTable, "replace")
+    ticks.run(monitors.stall_monitor, stalls, crash_at=(SnapshotTable, "replace"))
     assert_same_rows(monitors.final_stalls(stalls.read()), ticks.expected("stream_producer_stalls"))
 
 
 def test_sessions_from_events_in_any_order(spark, events):
     sessions = activity.SessionTable(spark, events.folder / "sessions")
-    events.run(lambda: activity.session_keeper(events.stream, sessions, events.checkpoint), KeyedTable, "upsert")
+    events.run(activity.session_keeper, sessions, crash_at=(KeyedTable, "upsert"))
     assert_same_rows(sessions.read(), events.expected("stream_user_sessions"))
 
 
@@ -210,7 +219,7 @@ def mirrored(trial, aggregate, *key):
     def build():
         return window_totals.live_table(aggregate, key, trial.folder / "table", trial.checkpoint)
 
-    trial.run(lambda: build()[0], KeyedTable, "upsert")
+    trial.run(lambda *_: build()[0], crash_at=(KeyedTable, "upsert"))
     return build()[1].read()
 
 
@@ -235,22 +244,23 @@ def test_hourly_users_are_exact_while_they_are_few(unordered_deliveries):
 
 def test_a_produced_topic_equals_the_generated_table(spark, ticks, generator):
     topic = FolderTopic(spark, ticks.folder / "topic")
-    ticks.run(lambda: producing.topic_producer(ticks.stream, generator, topic, ticks.checkpoint), SnapshotTable, "replace")
+    ticks.run(producing.topic_producer, generator, topic, crash_at=(SnapshotTable, "replace"))
     assert_same_rows(topic.read().select("payload"), generator.messages(ticks.table).select("payload"))
     assert topic.read().select("message_id").distinct().count() == ticks.table.count()
 
 
 def test_produced_files_equal_the_generated_table(ticks, generator):
     root, layout = ticks.folder / "out", FileLayout("YYYY", shards=2, window="2m")
-    ticks.run(lambda: producing.file_producer(ticks.stream, generator, root, layout, ticks.checkpoint), SnapshotTable, "replace")
+    ticks.run(producing.file_producer, generator, root, layout, crash_at=(SnapshotTable, "replace"))
     published = published_files(root)
     assert all("-pane-0-" in path for path in published)
-    assert_same_rows([(line,) for lines in published.values() for line in lines], generator.messages(ticks.table).select("payload"))
+    expected = generator.messages(ticks.table).select("payload")
+    assert_same_rows([(line,) for lines in published.values() for line in lines], expected)
 
 
 def test_archiving_keeps_late_deliveries_in_further_panes(deliveries):
     trial, root = deliveries, deliveries.folder / "out"
-    trial.run(lambda: transport.archiver(trial.stream, root, FileLayout(window="12h"), trial.checkpoint), transport.WindowedFiles, "write")
+    trial.run(transport.archiver, root, FileLayout(window="12h"), crash_at=(WindowedFiles, "write"))
     published = published_files(root)
     assert any("-pane-2-" in path for path in published)
     expected = r"SELECT regexp_replace(payload, '[\r\n]', ' ', 'g') FROM topic_messages WHERE payload IS NOT NULL"

@@ -43,7 +43,8 @@ def test_rows_and_tables_of_another_schema_are_refused(spark, tmp_path, other):
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
-    log, keyed = tables.AppendTable(spark, tmp_path / "log", SCHEMA), tables.KeyedTable(spark, tmp_path / "keyed", SCHEMA, ["key"])
+    log = tables.AppendTable(spark, tmp_path / "log", SCHEMA)
+    keyed = tables.KeyedTable(spark, tmp_path / "keyed", SCHEMA, ["key"])
     for table, write in ((log, log.append), (keyed, keyed.upsert)):
         write(frame(spark, SCHEMA, [("x", 1)]), "first")
         with pytest.raises(Exception, match="made-up failure"):
@@ -71,7 +72,9 @@ def test_launches_get_distinct_numbers_and_order_the_log(spark, tmp_path):
     log = TotalsLog(spark, tmp_path)
     assert (log.new_launch(), TotalsLog(spark, tmp_path).new_launch()) == (1, 2)
     for launch_id, batch_id, total in ((2, 1, -1.0), (2, 0, 8.0), (1, 5, 9.0)):
-        log.append_batch(frame(spark, "user_id string, v1_total double", [("a", total)]), launch_id, batch_id, at(seconds=0.9))
+        log.append_batch(
+            frame(spark, "user_id string, v1_total double", [("a", total)]), launch_id, batch_id, at(seconds=0.9)
+        )
     assert_same_rows(log.newest().select("user_id", "v1_total", "ts"), [("a", -1.0, at())])
 
 
