@@ -16,6 +16,7 @@ from eventworks.storage import materialize
 
 # The search ends when at most this share of producers would still change cluster.
 SETTLED_SHARE = 0.001
+MAX_PASSES = 300
 
 Centres = list[tuple[float, float]]
 
@@ -71,14 +72,15 @@ def _spark_k_means(points: DataFrame, clusters: int, seed: int) -> tuple[float,
 def _settle(points: DataFrame, centres: Centres, size: int) -> Centres:
     """Lloyd's iteration. Each pass finds the next means and counts who left the cluster of the pass before."""
     before = None
-    while True:
+    for _ in range(MAX_PASSES):
         moved = F.lit(True) if before is None else _nearest(before) != F.col("cluster")
         assigned = points.withColumn("cluster", _nearest(centres))
         groups = assigned.groupBy("cluster").agg(*_means(), F.count_if(moved).alias("moved")).collect()
         if sum(group.moved for group in groups) <= SETTLED_SHARE * size:
-            return before
+            break
         means = {group.cluster: (group.x, group.y) for group in groups}
         before, centres = centres, [means.get(number, centre) for number, centre in enumerate(centres)]
+    return before
 
 
 def _means() -> list[Column]:

@@ -30,8 +30,8 @@ def sine_fit(events: DataFrame, measure: str = "v1", cycle: int = 360, min_value
     periods then costs a fixed amount per producer.
     """
     produced = events.where(F.col("producer_id").isNotNull())
-    messages = distinct_messages(produced, "producer_id", "publish_time", finite(measure).alias("value"))
-    numbered = OrderedBlocks(produced, ["producer_id"], MESSAGE_ORDER).scan(messages, number=row_index())
+    messages = produced.select("producer_id", *MESSAGE_ORDER, finite(measure).alias("value"))
+    numbered = OrderedBlocks(produced, ["producer_id"], MESSAGE_ORDER).scan_distinct(messages, number=row_index())
     periods = [period for period in range(MIN_PERIOD, cycle + 1) if cycle % period == 0]
     phases = (
         numbered.where(F.col("value").isNotNull())

@@ -13,8 +13,8 @@ from eventworks.operators.joins import lookup_join
 from eventworks.schemas import EVENT_FIELDS
 from eventworks.storage import materialize
 
-# The radius that holds this share of a producer's locations; the rest are taken to be recording errors.
-COVERED_LOCATIONS = 0.95
+# The outermost share of a producer's locations, which are taken to be recording errors.
+STRAY_SHARE = 0.02
 
 
 def inferred_specs(events: DataFrame) -> DataFrame:
@@ -50,19 +50,26 @@ def inferred_specs(events: DataFrame) -> DataFrame:
 
 
 def _entries(fits: DataFrame, name: Column | str, kind: str, *parameters: Column | str) -> DataFrame:
+    """One spec entry per fit. Six digits keep it readable, and hide the order in which sums were taken."""
+    numbers = (column for column, ddl in fits.dtypes if ddl == "double")
+    fits = fits.withColumns({column: F.format_string("%.6g", column).try_cast("double") for column in numbers})
     entry = F.to_json(F.struct(F.lit(name).alias("name"), F.lit(kind).alias("class"), *parameters))
     position = F.array_position(F.lit(list(EVENT_FIELDS)), F.lit(name))
     return fits.select("producer_id", position.alias("position"), entry.alias("entry"))
 
 
 def _circles(events: DataFrame) -> DataFrame:
-    """Each producer's centre and radius. The centre is a median in space, which stray points cannot drag away."""
+    """Each producer's centre and radius.
+
+    The centre is the middle of the points' trimmed extent. A mean or median would drift to where areas are densest.
+    """
     point = geo.parse_point("location.latitude", "location.longitude").alias("point")
     placed = materialize(distinct_messages(events, "producer_id", point).dropna(), "points")
-    x, y, z = (F.percentile_approx(axis, 0.5) for axis in geo.position_in_space("point"))
+    extents = (F.percentile_approx(axis, [STRAY_SHARE, 1 - STRAY_SHARE]) for axis in geo.position_in_space("point"))
+    x, y, z = ((extent[0] + extent[1]) / 2 for extent in extents)
     centre = geo.point(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
     centres = materialize(placed.groupBy("producer_id").agg(centre.alias("centre")), "centres")
-    radius = F.percentile_approx(geo.miles_between("point", "centre"), COVERED_LOCATIONS)
+    radius = F.percentile_approx(geo.miles_between("point", "centre"), 1 - STRAY_SHARE)
     return (
         lookup_join(placed, centres, ["producer_id"], ["message_id"])
         .groupBy("producer_id", F.format_string("%.6f,%.6f", "centre.latitude", "centre.longitude").alias("near"))

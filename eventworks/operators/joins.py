@@ -11,23 +11,28 @@ from eventworks.functions.columns import all_of
 from eventworks.operators.shaping import estimated_bytes, task_slots
 
 SAMPLE_ROWS_PER_SLOT = 200
-STREAM_SALTS = 16
+SALTS_PER_SLOT = 4
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join ``rows`` to a table that has few rows per key.
 
     The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are
-    shuffled; the rows of each hot key are salted by a hash of ``spread_by`` and meet copies of its table rows.
+    shuffled; the rows of each hot key are salted by a hash of ``spread_by`` and meet copies of its table rows. Hot
+    keys are found by sampling ``rows``, or ``like`` if that has the same keys and is cheaper to read.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    # A stream cannot be sampled ahead of time, so all its keys are taken to be hot.
-    is_hot = F.lit(True) if rows.isStreaming else key_hash_in(on, _hot_key_hashes(rows, on))
-    salts = F.when(is_hot, STREAM_SALTS if rows.isStreaming else 4 * task_slots(rows)).otherwise(1)
+    is_hot = key_hash_in(on, _hot_key_hashes(like or rows, on))
+    salts = F.when(is_hot, SALTS_PER_SLOT * task_slots(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     # Keys must hash alike on both sides, which takes equal types.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})

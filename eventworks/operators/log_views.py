@@ -38,7 +38,8 @@ def current_totals(log: DataFrame) -> DataFrame:
 
 def deltas(log: DataFrame) -> DataFrame:
     """Each distinct row with ``delta``, the change it made; unlike totals, these can be summed."""
-    rows = OrderedBlocks(log, ["user_id", "launch_id"], ["batch_id"]).scan(log.distinct(), before=previous("v1_total"))
+    blocks = OrderedBlocks(log, ["user_id", "launch_id"], ["batch_id"])
+    rows = blocks.scan_distinct(log, before=previous("v1_total"))
     delta = F.col("v1_total") - F.coalesce("before", F.lit(0.0))
     return rows.select("user_id", "launch_id", "batch_id", "ts", "v1_total", delta.alias("delta"))
 
@@ -96,8 +97,8 @@ def totals_as_of(events: DataFrame, log: DataFrame) -> DataFrame:
     log_rows = log.select("user_id", "ts", F.lit(False).alias("is_event"), "launch_id", "batch_id", "v1_total")
     timeline = event_rows.unionByName(log_rows, allowMissingColumns=True)
     blocks = OrderedBlocks(timeline, ["user_id"], ["ts", "is_event", "launch_id", "batch_id", "message_id"])
-    shown = blocks.scan(
-        timeline.distinct(), shown=previous("v1_total"), total_ts=previous(F.when(~F.col("is_event"), F.col("ts")))
+    shown = blocks.scan_distinct(
+        timeline, shown=previous("v1_total"), total_ts=previous(F.when(~F.col("is_event"), F.col("ts")))
     )
     return shown.where("is_event").select(
         "message_id", F.col("user_id").cast("bigint").alias("user_id"), F.col("shown").alias("v1_total"), "total_ts"

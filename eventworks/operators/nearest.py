@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.functions import geo
-from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import evaluate_once
 from eventworks.storage import materialize
@@ -57,9 +56,5 @@ def verify_postal_codes(events: DataFrame, postal_areas: DataFrame, max_miles: f
     placed = evaluate_once(events, point=geo.parse_point("location.latitude", "location.longitude"))
     placed = placed.where("point IS NOT NULL").select("message_id", F.col("location.zip").alias("given_zip"), "point")
     nearest = materialize(nearest_areas(placed, postal_areas, max_miles), "nearest")
-    return distinct_messages(
-        lookup_join(placed, nearest, ["point"], ["message_id"]),
-        "given_zip",
-        F.col("zip").alias("nearest_zip"),
-        F.round("miles", 3).alias("miles"),
-    )
+    matched = lookup_join(placed.distinct(), nearest, ["point"], ["message_id"], like=placed)
+    return matched.selectExpr("message_id", "given_zip", "zip AS nearest_zip", "round(miles, 3) AS miles")

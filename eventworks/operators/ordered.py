@@ -101,6 +101,7 @@ class OrderedBlocks:
         block_rows = _block_rows(places, total)
         self._partitions = max(task_slots(places), math.ceil(total / max(block_rows, MIN_TASK_ROWS)))
         self._is_cut: Column | None = None
+        self._has_hot_copies = False
         self._block = F.lit(None).cast("int")
         if total > block_rows:
             self._place_cuts(places, block_rows)
@@ -121,11 +122,13 @@ class OrderedBlocks:
             .select(F.filter(sample, is_cut).alias("cuts"))
             .select(
                 F.size("cuts").alias("size"),
+                F.size(F.filter("cuts", lambda cut, index: cut == F.get("cuts", index + 1))).alias("repeats"),
                 F.to_json("cuts", _EXACT_TIMES).alias("text"),
                 F.array_distinct(F.transform("cuts", self._key_hash)).alias("key_hashes"),
             )
             .first()
         )
+        self._has_hot_copies = found.repeats > 0
         if found.size:
             cuts = F.from_json(F.lit(found.text), ArrayType(places.schema), _EXACT_TIMES)
             self._is_cut = key_hash_in(self._keys, found.key_hashes) if self._keys else F.lit(True)
@@ -136,11 +139,26 @@ class OrderedBlocks:
 
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per output, with one shuffle. Scanning the result again needs no further shuffle."""
+        if BLOCK in rows.columns:
+            return self._scan(rows, rows, outputs)
+        placed = rows.withColumn(BLOCK, self._block)
+        return self._scan(placed, self._arranged(placed), outputs)
+
+    def scan_distinct(self, rows: DataFrame, **outputs: Running) -> DataFrame:
+        """`scan` of the distinct rows.
+
+        Copies meet in one block anyway, so merging them takes a shuffle of its own only if the sample has shown a row
+        with more copies than a block should hold.
+        """
+        if self._has_hot_copies:
+            return self.scan(rows.distinct(), **outputs)
+        return self.scan(self._arranged(rows.withColumn(BLOCK, self._block)).distinct(), **outputs)
+
+    def _arranged(self, placed: DataFrame) -> DataFrame:
+        return placed.repartition(self._partitions, *self._keys, BLOCK)
+
+    def _scan(self, rows: DataFrame, arranged: DataFrame, outputs: dict[str, Running]) -> DataFrame:
         block_key = [*self._keys, BLOCK]
-        arranged = rows
-        if BLOCK not in rows.columns:
-            rows = rows.withColumn(BLOCK, self._block)
-            arranged = rows.repartition(self._partitions, *block_key)
         in_block = Window.partitionBy(*block_key).orderBy(*self._order)
         scanned = arranged.withColumns(
             {

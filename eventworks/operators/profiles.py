@@ -99,16 +99,17 @@ def measure_drift(events: DataFrame, deliveries: DataFrame, measures: Sequence[s
 
 def conformance(events: DataFrame, producers: DataFrame, record_specs: DataFrame) -> DataFrame:
     """Per producer, the messages whose actor or location its spec could not have made."""
-    # Joining before copies are merged keeps the hot-key sample, if one is needed, a plain scan.
-    assigned = lookup_join(events, producers.select("producer_id", "spec_id"), ["producer_id"], ["message_id"])
+    point = geo.parse_point("location.latitude", "location.longitude").alias("point")
+    messages = distinct_messages(events, "producer_id", "actor", point)
+    assignments = producers.select("producer_id", "spec_id")
+    assigned = lookup_join(messages, assignments, ["producer_id"], ["message_id"], like=events)
     ruled = lookup_join(assigned, _spec_rules(record_specs), ["spec_id"], ["message_id"])
-    placed = evaluate_once(ruled, point=geo.parse_point("location.latitude", "location.longitude"))
     faults = {
         "wrong_actor": ~F.coalesce(F.array_contains("actors", F.col("actor")), F.lit(False)),
         "unplaced": F.col("point").isNull(),
         "too_far": F.coalesce(geo.miles_between("point", "centre") > F.col("miles"), F.lit(False)),
     }
-    judged = distinct_messages(placed, "producer_id", "spec_id", *(fault.alias(name) for name, fault in faults.items()))
+    judged = ruled.withColumns(faults)
     return judged.groupBy("producer_id", "spec_id").agg(
         F.count("*").alias("events"),
         *(F.count_if(name).alias(name) for name in faults),

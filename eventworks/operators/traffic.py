@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventworks.functions import times
 from eventworks.functions.columns import floor_div
-from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.ordered import OrderedBlocks, previous, row_index, running_max, sum_before
 from eventworks.operators.shaping import expand
@@ -126,7 +125,7 @@ def replay_schedule(events: DataFrame, speed_up: int = 3_600, max_per_second: in
     spacing = -(-times.SECOND // max_per_second)
     first_time = events.agg(F.min("publish_time")).scalar()
     blocks = OrderedBlocks(events, [], MESSAGE_ORDER)
-    numbered = blocks.scan(distinct_messages(events, "publish_time"), seq=row_index())
+    numbered = blocks.scan_distinct(events.select(*MESSAGE_ORDER), seq=row_index())
     due = numbered.withColumn("due_micros", floor_div(times.micros_between(first_time, "publish_time"), speed_up))
     earliest = F.col("seq") * spacing
     paced = blocks.scan(due, delay=running_max(F.col("due_micros") - earliest))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions.columns import finite, floor_div
-from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.ordered import OrderedBlocks, exact_medians, previous, row_index
 from eventworks.schemas import MESSAGE_ORDER
@@ -25,9 +24,9 @@ def steps(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ())
     """``producer_id``, ``message_id``, the ``keep`` columns, ``measure`` and ``step``; one sort serves all."""
     produced = events.where(F.col("producer_id").isNotNull())
     values = (finite(name).alias(name) for name in measures)
-    messages = distinct_messages(produced, "producer_id", "publish_time", *keep, *values)
+    messages = produced.select("producer_id", *MESSAGE_ORDER, *keep, *values)
     blocks = OrderedBlocks(produced, ["producer_id"], MESSAGE_ORDER)
-    changes = blocks.scan(messages, **{f"{name}_before": previous(name) for name in measures}).withColumns(
+    changes = blocks.scan_distinct(messages, **{f"{name}_before": previous(name) for name in measures}).withColumns(
         {name: F.col(name) - F.col(f"{name}_before") for name in measures}
     )
     long = changes.unpivot(["producer_id", "message_id", *keep], list(measures), "measure", "step")
@@ -54,8 +53,8 @@ def autocorrelation(
     overlap = max_lag + 1
     stretch = max(stretch, overlap)
     usable = events.where(F.col("producer_id").isNotNull() & finite(measure).isNotNull())
-    messages = distinct_messages(usable, "producer_id", "publish_time", measure)
-    numbered = OrderedBlocks(usable, ["producer_id"], MESSAGE_ORDER).scan(messages, place=row_index())
+    messages = usable.select("producer_id", *MESSAGE_ORDER, measure)
+    numbered = OrderedBlocks(usable, ["producer_id"], MESSAGE_ORDER).scan_distinct(messages, place=row_index())
     home = floor_div(F.col("place"), stretch)
     in_stretch = Window.partitionBy("producer_id", "stretch").orderBy("place")
 

@@ -106,7 +106,10 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per postal area, with the area's coordinates for a map."""
     events, areas = stream_table(spark, data_dir, "raw_events"), read_table(spark, data_dir, "postal_areas")
-    return _caught_up(window_totals.area_totals(events, areas), ["hour_start", "zip"])
+    work = scratch_folder(spark, "area-totals")
+    totals = KeyedTable(spark, work / "totals", window_totals.AREA_TOTALS, window_totals.AREA_KEY)
+    window_totals.area_totals_keeper(events, areas, totals, work / "job").catch_up()
+    return totals.read()
 
 
 def stream_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

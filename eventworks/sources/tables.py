@@ -11,6 +11,9 @@ from eventworks.operators.shaping import estimated_bytes, task_slots, use_all_co
 
 BATCH_BYTES_PER_SLOT = 512 << 20
 
+# Jobs parse or generate a record for every row of these tables.
+COSTLY_PER_ROW = ("topic_messages", "ticks")
+
 # Declaring a schema saves the job that would read it from a file. Other tables have theirs inferred.
 DECLARED_SCHEMAS = {
     "ticks": schemas.TICKS,
@@ -44,4 +47,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
     batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(table)
     stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-    return use_all_cores(stream, estimated_bytes(table))
+    return use_all_cores(stream, estimated_bytes(table)) if name in COSTLY_PER_ROW else stream

@@ -15,7 +15,7 @@ from eventworks.operators.shaping import task_slots
 from eventworks.storage import PathLike, SharedPath, move_all, scratch_folder
 
 ANY_DEPTH = "/**/"
-LINES_PER_VOLUME = 1_000_000
+MIN_VOLUME_LINES = 5_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -71,10 +71,11 @@ class RestoredTree(FileTree):
         folder = scratch_folder(file_lines.sparkSession, "tree")
         super().__init__(file_lines.sparkSession, (folder / "volumes").make_folder())
         path, text = _safe_path(F.col("file_path")), F.col("line_text")
+        volume_lines = max(MIN_VOLUME_LINES, file_lines.count() // (4 * task_slots(file_lines)))
         # Readers drop a byte order mark at the start of a file, so such a line gets a volume and a mark of its own.
         marked = text.startswith(BYTE_ORDER_MARK)
         volume = F.when(marked, F.concat(F.lit("line"), F.col("line_no").cast("string"))).otherwise(
-            floor_div(F.col("line_no"), LINES_PER_VOLUME).cast("string")
+            floor_div(F.col("line_no"), volume_lines).cast("string")
         )
         placed = file_lines.select(
             F.concat(volume, F.lit("/"), path).alias("target"),

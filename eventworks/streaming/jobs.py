@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventworks.operators.shaping import task_slots
 from eventworks.sinks.tables import AppendTable, SnapshotTable
 from eventworks.storage import PathLike, SharedPath, unique_name
 
 POLL_SECONDS = 1
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Batch(NamedTuple):
@@ -116,7 +118,22 @@ class Job:
                 rows.write.format("noop").mode("append").save()
 
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write)
-        return writer.option("checkpointLocation", (self.checkpoint / output.name).uri).start()
+        with _shuffles_sized_to_cluster(output.rows):
+            return writer.option("checkpointLocation", (self.checkpoint / output.name).uri).start()
+
+
+@contextmanager
+def _shuffles_sized_to_cluster(rows: DataFrame) -> Iterator[None]:
+    """Give a starting query one shuffle partition per core, unless the session has chosen a number.
+
+    Adaptive execution cannot resize a stream's state, and Spark's 200 fits neither one machine nor a large cluster.
+    """
+    conf = rows.sparkSession.conf
+    with ExitStack() as restore:
+        if conf.get(SHUFFLE_PARTITIONS, None) is None:
+            conf.set(SHUFFLE_PARTITIONS, task_slots(rows))
+            restore.callback(conf.unset, SHUFFLE_PARTITIONS)
+        yield
 
 
 def _wait(queries: list[StreamingQuery], seconds: float | None) -> None:

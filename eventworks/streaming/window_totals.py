@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventworks.functions import times
 from eventworks.operators import messages
-from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import cached
 from eventworks.operators.sketches import user_sketch
 from eventworks.operators.totals import count_and_total
@@ -17,6 +16,8 @@ from eventworks.sinks.tables import AppendTable, KeyedTable
 from eventworks.storage import PathLike
 from eventworks.streaming.jobs import Batch, Job
 
+AREA_TOTALS = "hour_start timestamp, zip string, latitude string, longitude string, events bigint, v1_total double"
+AREA_KEY = ("hour_start", "zip", "latitude", "longitude")
 LATE_WINDOW_TOTALS = (
     "window_start timestamp, user_id string, on_time bigint, late bigint, dropped bigint, v1_total double"
 )
@@ -31,15 +32,6 @@ def sliding_totals(events: DataFrame, length: str = "1 hour", slide: str = "10 m
     return totals.select(F.col("window.start").alias("window_start"), "actor", "events", "v1_total")
 
 
-def area_totals(events: DataFrame, postal_areas: DataFrame) -> DataFrame:
-    """Hourly events and total per postal area, with its coordinates. Events in no known area share a null zip."""
-    zips = events.select("message_id", "publish_time", F.col("location.zip").alias("given_zip"), "v1")
-    areas = postal_areas.withColumn("given_zip", F.col("zip"))
-    placed = lookup_join(zips, areas, ["given_zip"], ["message_id"], "left")
-    hour_start = times.window_start("publish_time", times.HOUR).alias("hour_start")
-    return placed.groupBy(hour_start, "zip", "latitude", "longitude").agg(*count_and_total())
-
-
 def hourly_users(deliveries: DataFrame) -> DataFrame:
     """Usable deliveries and estimated distinct users per hour. An hour's state is one sketch of bounded size."""
     return (
@@ -59,6 +51,22 @@ def live_table(
     return job, table
 
 
+def area_totals_keeper(events: DataFrame, postal_areas: DataFrame, totals: KeyedTable, checkpoint: PathLike) -> Job:
+    """Keep hourly events and totals per postal area, with its coordinates. Events in no known area share a null zip.
+
+    A batch is summed up before it is joined, so the join sees one row per hour and zip however busy an area is.
+    """
+    areas = postal_areas.withColumn("given_zip", F.col("zip"))
+    hour_start = times.window_start("publish_time", times.HOUR).alias("hour_start")
+
+    def update(batch: Batch) -> None:
+        sums = batch.rows.groupBy("hour_start", "given_zip").agg(*count_and_total())
+        totals.accumulate(sums.join(areas, "given_zip", "left").select(*totals.schema.names), batch.commit)
+
+    needed = events.select(hour_start, F.col("location.zip").alias("given_zip"), "v1")
+    return Job(events.sparkSession, checkpoint).output("areas", needed, update)
+
+
 def late_window_keeper(
     deliveries: DataFrame,
     windows: KeyedTable,

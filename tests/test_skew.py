@@ -68,6 +68,16 @@ def test_scan_spreads_hot_keys_over_tasks(spark):
     assert largest_task_share(scanned.where("index >= 0")) < 0.2
 
 
+@pytest.mark.parametrize("copies_of_one_row", [0, 300_000])
+def test_distinct_scan_is_right_and_balanced_however_many_copies_a_row_has(spark, copies_of_one_row):
+    ids = spark.range(600_000).union(spark.range(1_000)).union(spark.range(copies_of_one_row).select(F.lit(77)))
+    blocks = ordered.OrderedBlocks(ids, [], ["id"])
+    numbered = blocks.scan_distinct(ids, index=ordered.row_index())
+    assert tuple(numbered.agg(F.count("*"), F.count_if(F.col("index") == F.col("id"))).first()) == (600_000, 600_000)
+    merged_before_any_shuffle = "hashpartitioning(id#" in numbered._jdf.queryExecution().executedPlan().toString()
+    assert merged_before_any_shuffle == (copies_of_one_row > 0)
+
+
 def test_exact_medians(spark, as_if_huge):
     rows = skewed_rows(spark, 2_000).dropna(subset=["value"])
     groups = rows.groupBy("key").agg(F.collect_list("value")).collect()

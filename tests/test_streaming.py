@@ -15,6 +15,7 @@ from eventworks.sources.tables import DECLARED_SCHEMAS, read_table
 from eventworks.sources.text_files import watch_lines
 from eventworks.sources.topics import FolderTopic, KafkaTopic, kafka_deliveries, open_topic
 from eventworks.streaming import activity, monitors, producing, running_totals, transport, window_totals
+from eventworks.streaming.jobs import Job
 from eventworks.synth import specs
 from eventworks.synth.generator import Generator
 from tests.support import Inbox, assert_same_rows, at, crash, frame, published_files, rows_of, run_sql
@@ -106,6 +107,26 @@ def test_updates_are_cumulative_and_only_for_users_with_input(spark, tmp_path):
     assert_same_rows(log.read().select("launch_id", "batch_id", "user_id", "v1_total"), expected)
 
 
+def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    inbox, partitions = Inbox(session, tmp_path / "inbox", "key int"), []
+    inbox.add([(1,)])
+
+    def count_partitions(batch):
+        partitions.append(len(batch.rows.rdd.glom().collect()))
+
+    def run(checkpoint):
+        counts = inbox.stream.groupBy("key").count()
+        Job(session, checkpoint).output("counts", counts, count_partitions, "update").catch_up()
+
+    session.conf.unset(setting)
+    run(tmp_path / "unset")
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, 3)
+    run(tmp_path / "set")
+    assert partitions == [spark.sparkContext.defaultParallelism, 3]
+
+
 def test_totals_can_be_made_to_fail_on_a_bad_message(spark, tmp_path):
     inbox, log = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES), TotalsLog(spark, tmp_path / "totals")
     inbox.add([delivery(1, "a", 1), delivery(2, None, 1)])
@@ -229,8 +250,10 @@ def test_sliding_totals(events):
 
 
 def test_area_totals(spark, awkward, events):
-    aggregate = window_totals.area_totals(events.stream, read_table(spark, awkward, "postal_areas"))
-    assert_same_rows(mirrored(events, aggregate, "hour_start", "zip"), events.expected("stream_area_totals"))
+    totals = events.keyed(window_totals.AREA_TOTALS, *window_totals.AREA_KEY)
+    areas = read_table(spark, awkward, "postal_areas")
+    events.run(window_totals.area_totals_keeper, areas, totals, crash_at=(KeyedTable, "upsert"))
+    assert_same_rows(totals.read(), events.expected("stream_area_totals"))
 
 
 def test_hourly_users_are_exact_while_they_are_few(unordered_deliveries):
