@@ -26,7 +26,8 @@ def backfill(producers: DataFrame, generator: Generator, path: PathLike, days: C
 
     The generator must be built for `eventworks.synth.generator.PLANNED_TICKS`.
     """
-    ticks = planned_ticks(producers).select("producer_id", "seq", "tick_time", times.utc_day("tick_time").alias("day"))
+    ticks = planned_ticks(producers, resolution_micros=times.MILLISECOND)
+    ticks = ticks.select("producer_id", "seq", "tick_time", times.utc_day("tick_time").alias("day"))
     if days:
         # Earlier days matter only by where their walks ended, which is a sum and needs no records.
         progress = generator.progress(ticks.where(F.col("day") < min(days)))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventworks.functions.columns import floor_div
 
-SPLIT_BYTES = 128 << 20
 TINY_BYTES = 64 << 10
+SMALL_BYTES_PER_SLOT = 32 << 20
+BATCH_BYTES_PER_SLOT = 512 << 20
 EXPANSION_STRIDES = (1 << 30, 1 << 14)
 
 
@@ -30,11 +31,16 @@ def task_slots(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream should take at once: enough to fill the cluster, and no more than it can cache."""
+    return BATCH_BYTES_PER_SLOT * spark.sparkContext.defaultParallelism
+
+
 def use_all_cores(rows: DataFrame, input_bytes: int | None = None) -> DataFrame:
     """Spread an input with fewer splits than cores ahead of heavy per-row work. Large inputs are left alone."""
     size = estimated_bytes(rows) if input_bytes is None else input_bytes
     slots = task_slots(rows)
-    return rows.repartition(slots) if TINY_BYTES < size < slots * SPLIT_BYTES // 4 else rows
+    return rows.repartition(slots) if TINY_BYTES < size < slots * SMALL_BYTES_PER_SLOT else rows
 
 
 def expand(rows: DataFrame, count: Column, index: str) -> DataFrame:

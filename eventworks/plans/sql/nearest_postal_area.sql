@@ -8,7 +8,8 @@ WITH areas AS (
         sin(radians(north - area_north) / 2) ^ 2
         + cos(radians(north)) * cos(radians(area_north)) * sin(radians(east - area_east) / 2) ^ 2
     ))) AS miles
-    FROM (SELECT DISTINCT north, east FROM ${placed_messages}) JOIN areas ON area_north BETWEEN north - 0.1 AND north + 0.1
+    FROM (SELECT DISTINCT north, east FROM ${placed_messages})
+    JOIN areas ON area_north BETWEEN north - 0.1 AND north + 0.1
     WHERE miles <= 5
     QUALIFY row_number() OVER (PARTITION BY north, east ORDER BY round(miles, 9), zip) = 1
 )

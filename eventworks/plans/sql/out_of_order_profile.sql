@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT message_id, max(epoch_us(publish_time)) OVER (ORDER BY delivery_time, delivery_id) - epoch_us(publish_time) AS micros
+    SELECT message_id,
+        max(epoch_us(publish_time)) OVER (ORDER BY delivery_time, delivery_id) - epoch_us(publish_time) AS micros
     FROM topic_messages
 ), least_lags AS (
     SELECT min(micros) AS micros FROM lags GROUP BY message_id

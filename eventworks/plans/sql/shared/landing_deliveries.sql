@@ -1,5 +1,6 @@
 SELECT
-    delivery_id, delivery_time, message_id, producer_id, publish_time, ts, TRY_CAST(user_id AS BIGINT) AS user_id, actor,
+    delivery_id, delivery_time, message_id, producer_id, publish_time,
+    ts, TRY_CAST(user_id AS BIGINT) AS user_id, actor,
     longitude, latitude, zip, v1, v2, v3, v4, v5, v6
 FROM topic_messages JOIN ${payload_objects} AS objects USING (payload)
 WHERE measures_fit AND (

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT spec_id, unnest(CASE WHEN json_valid(spec_json) THEN json_extract(spec_json, '$[*]') END) AS entry FROM record_specs
+    SELECT spec_id, unnest(CASE WHEN json_valid(spec_json) THEN json_extract(spec_json, '$[*]') END) AS entry
+    FROM record_specs
 ), stated_once AS (
     SELECT spec_id, entry ->> 'name' AS name, any_value(entry) AS entry FROM entries GROUP BY 1, 2 HAVING count(*) = 1
 ), rules AS (

@@ -5,6 +5,7 @@ WITH added AS (
     FROM added JOIN (SELECT DISTINCT added_on AS day FROM added) ON added_on <= day
     GROUP BY day, user_id
 )
-SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY v1_total DESC, user_id) AS INTEGER) AS place, user_id, v1_total
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY v1_total DESC, user_id) AS INTEGER) AS place,
+    user_id, v1_total
 FROM standings
 QUALIFY place <= 10

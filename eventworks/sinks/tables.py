@@ -102,8 +102,9 @@ class AppendTable(Table):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path.uri)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path.uri)
+    def stream(self, **options: object) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, **options).parquet(self.path.uri)
 
 
 class DailyTable(Table):

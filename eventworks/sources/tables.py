@@ -7,9 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from eventworks import schemas
-from eventworks.operators.shaping import estimated_bytes, task_slots, use_all_cores
-
-BATCH_BYTES_PER_SLOT = 512 << 20
+from eventworks.operators.shaping import batch_bytes, estimated_bytes, use_all_cores
 
 # Jobs parse or generate a record for every row of these tables.
 COSTLY_PER_ROW = ("topic_messages", "ticks")
@@ -45,6 +43,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
     # The file source wants a folder or a pattern, and a pattern also matches a table that is a single file.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
-    batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(table)
-    stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
     return use_all_cores(stream, estimated_bytes(table)) if name in COSTLY_PER_ROW else stream

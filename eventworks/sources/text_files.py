@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventworks.functions.columns import floor_div, using
-from eventworks.operators.shaping import task_slots
+from eventworks.operators.shaping import batch_bytes, task_slots
 from eventworks.storage import PathLike, SharedPath, move_all, scratch_folder
 
 ANY_DEPTH = "/**/"
@@ -19,7 +19,7 @@ MIN_VOLUME_LINES = 5_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def watch_lines(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``line_text`` of the files that match a glob, now or later. In ``root/**/name`` the stars match any folders."""
     root, any_depth, name = pattern.partition(ANY_DEPTH)
     if "/" in name:
@@ -28,9 +28,7 @@ def watch_lines(spark: SparkSession, pattern: str, files_per_batch: int | None =
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if any_depth:
         reader = reader.option("pathGlobFilter", name)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(root).select(F.col("value").alias("line_text"))
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).text(root).select(F.col("value").alias("line_text"))
 
 
 class FileTree:

@@ -295,7 +295,7 @@ def test_files_that_appear_later_are_published_once(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path / "topic")
 
     def replayer():
-        return transport.line_publisher(watch_lines(spark, f"{tmp_path}/in/**/events-*", 1), topic, tmp_path / "job")
+        return transport.line_publisher(watch_lines(spark, f"{tmp_path}/in/**/events-*"), topic, tmp_path / "job")
 
     (tmp_path / "in/events-1").write_text("a\n\n a \n")
     (tmp_path / "in/trial-1").write_text("ignored\n")
