@@ -43,7 +43,7 @@ def keep_totals(spark: SparkSession, args: Namespace) -> Job:
     unusable = "fail" if args.strict else AppendTable(spark, _quarantine_path(args), schemas.QUARANTINE)
     if args.warm_start_from is None:
         return running_totals.totals_keeper(deliveries, TotalsLog(spark, args.table), unusable, args.checkpoint)
-    earlier = spark.read.parquet(args.warm_start_from)
+    earlier = spark.read.parquet(args.warm_start_from, recursiveFileLookup=True)
     log = TotalsLog(spark, args.table, running_totals.WARM_TOTALS_LOG)
     return running_totals.warm_totals_keeper(deliveries, earlier, log, unusable, args.checkpoint)
 

@@ -22,6 +22,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Rows that several branches of one query can use while they are computed only once, even in a stream.
+
+    They pass through a shuffle as a single struct. No branch can then push a filter or a column choice below that
+    shuffle, so it is the same in all of them and Spark reuses it.
+    """
+    packed = rows.select(F.struct(*rows.columns).alias("row")).repartition(task_slots(rows))
+    return packed.select(F.inline(F.array("row")))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a scan, and on the high side for anything else."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

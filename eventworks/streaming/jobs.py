@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventworks.operators.shaping import task_slots
+from eventworks.operators.shaping import cached, task_slots
 from eventworks.sinks.tables import AppendTable, SnapshotTable
 from eventworks.storage import PathLike, SharedPath, unique_name
 
@@ -31,6 +32,17 @@ class Batch(NamedTuple):
         return self.rows.agg(F.max(F.unix_micros(time_column))).first()[0]
 
 
+class Branch(NamedTuple):
+    """A stream, and what to do with each batch of it."""
+
+    rows: DataFrame
+    write: Callable[[Batch], object]
+
+    @classmethod
+    def appending(cls, rows: DataFrame, table: AppendTable) -> Branch:
+        return cls(rows.select(*table.schema.names), lambda batch: table.append(batch.rows, batch.commit))
+
+
 class _Output(NamedTuple):
     name: str
     rows: DataFrame
@@ -68,6 +80,21 @@ class Job:
         self._outputs.append(_Output(name, rows, write, mode, last_table))
         return self
 
+    def outputs(self, name: str, branches: Sequence[Branch], mode: str, last_table: AppendTable) -> Job:
+        """Like `output`, for several branches of one stream that advance together and are written in turn."""
+        if len(branches) == 1:
+            return self.output(name, *branches[0], mode, last_table)
+        by_tag = {f"branch{index}": branch for index, branch in enumerate(branches)}
+        tagged = (branch.rows.select(F.struct("*").alias(tag)) for tag, branch in by_tag.items())
+
+        def write(batch: Batch) -> None:
+            with cached(batch.rows) as rows:
+                for tag, branch in by_tag.items():
+                    branch.write(batch._replace(rows=rows.where(F.col(tag).isNotNull()).select(f"{tag}.*")))
+
+        union = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+        return self.output(name, union, write, mode, last_table)
+
     def on_finish(self, action: Callable[[], None]) -> Job:
         self._finishers.append(action)
         return self

@@ -107,6 +107,16 @@ def test_updates_are_cumulative_and_only_for_users_with_input(spark, tmp_path):
     assert_same_rows(log.read().select("launch_id", "batch_id", "user_id", "v1_total"), expected)
 
 
+def test_totals_and_quarantine_share_one_reading_of_the_topic(spark, tmp_path):
+    inbox, log = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES), TotalsLog(spark, tmp_path / "totals")
+    quarantine = AppendTable(spark, tmp_path / "quarantine", schemas.QUARANTINE)
+    inbox.add([delivery(1, "a", 1), delivery(2, None, 1), delivery(3, "b", 1)])
+    with running_totals.totals_keeper(inbox.stream, log, quarantine, tmp_path / "job").running() as [query]:
+        query.processAllAvailable()
+        assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
+    assert (log.read().count(), quarantine.read().count()) == (2, 1)
+
+
 def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(spark, tmp_path):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     inbox, partitions = Inbox(session, tmp_path / "inbox", "key int"), []
