@@ -52,7 +52,7 @@ def session_keeper(
         sessions.upsert(changed.where("changed").drop("changed"), batch.commit)
 
     needed = events.select("user_id", "publish_time", "v1")
-    return Job(events.sparkSession, checkpoint).output("sessions", needed, update)
+    return Job(events.sparkSession, checkpoint).output(needed, update)
 
 
 def expiring_totals_keeper(
@@ -81,7 +81,7 @@ def expiring_totals_keeper(
             active.replace(newest.where(idle_for <= idle_micros).drop("is_new"), batch.commit)
 
     amounts = messages.user_amounts(deliveries).select("user_id", "delivery_time", "v1")
-    return job.output("totals", amounts, update, last_table=active)
+    return job.output(amounts, update, last_table=active)
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:

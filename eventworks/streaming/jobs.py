@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventworks.operators.shaping import cached, task_slots
+from eventworks.operators.shaping import cached
 from eventworks.sinks.tables import AppendTable, SnapshotTable
 from eventworks.storage import PathLike, SharedPath, unique_name
 
-POLL_SECONDS = 1
+POLL_SECONDS = 0.05
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -43,16 +43,8 @@ class Branch(NamedTuple):
         return cls(rows.select(*table.schema.names), lambda batch: table.append(batch.rows, batch.commit))
 
 
-class _Output(NamedTuple):
-    name: str
-    rows: DataFrame
-    write: Callable[[Batch], object]
-    mode: str
-    last_table: AppendTable | SnapshotTable | None
-
-
 class Job:
-    """Streaming queries that share a checkpoint folder and start, stop and fail together.
+    """A streaming query together with the checkpoint folder from which it resumes.
 
     Building a job checks its options and starts nothing. Then either `run` it live or let it `catch_up`.
     """
@@ -61,29 +53,38 @@ class Job:
         self.spark = spark
         self.checkpoint = SharedPath(spark, checkpoint)
         self._identity = (self.checkpoint / "identity").remember(unique_name)
-        self._outputs: list[_Output] = []
-        self._finishers: list[Callable[[], None]] = []
+        self._writer: DataStreamWriter | None = None
+        self._on_finish: Callable[[], None] = lambda: None
 
     def output(
         self,
-        name: str,
         rows: DataFrame,
         write: Callable[[Batch], object],
         mode: str = "append",
         last_table: AppendTable | SnapshotTable | None = None,
     ) -> Job:
-        """Add a query that hands each batch of ``rows`` to ``write``, which must be safe to repeat.
+        """Make the job hand each batch of ``rows`` to ``write``, which must be safe to repeat.
 
         ``last_table`` is the table that ``write`` commits to last; a retried batch that is in it is not written
         again. A writer that keeps state in that table so always finds the state as it was before the batch.
         """
-        self._outputs.append(_Output(name, rows, write, mode, last_table))
+
+        def write_once(batch_rows: DataFrame, number: int) -> None:
+            commit = f"{self._identity}-{number:010d}"
+            if not (last_table and last_table.has(commit)):
+                write(Batch(batch_rows, number, commit))
+            elif mode == "update":
+                # Spark saves a batch's own state only as its rows are computed.
+                batch_rows.write.format("noop").mode("append").save()
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write_once)
+        self._writer = writer.option("checkpointLocation", (self.checkpoint / "query").uri)
         return self
 
-    def outputs(self, name: str, branches: Sequence[Branch], mode: str, last_table: AppendTable) -> Job:
+    def outputs(self, branches: Sequence[Branch], mode: str, last_table: AppendTable) -> Job:
         """Like `output`, for several branches of one stream that advance together and are written in turn."""
         if len(branches) == 1:
-            return self.output(name, *branches[0], mode, last_table)
+            return self.output(*branches[0], mode, last_table)
         by_tag = {f"branch{index}": branch for index, branch in enumerate(branches)}
         tagged = (branch.rows.select(F.struct("*").alias(tag)) for tag, branch in by_tag.items())
 
@@ -93,93 +94,66 @@ class Job:
                     branch.write(batch._replace(rows=rows.where(F.col(tag).isNotNull()).select(f"{tag}.*")))
 
         union = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        return self.output(name, union, write, mode, last_table)
+        return self.output(union, write, mode, last_table)
 
     def on_finish(self, action: Callable[[], None]) -> Job:
-        self._finishers.append(action)
+        self._on_finish = action
         return self
 
     def catch_up(self) -> Job:
         """Process all input that is there now, then stop. A later call goes on from there."""
-        with self._started(availableNow=True) as queries:
-            _wait(queries, None)
+        with self._started(availableNow=True) as query:
+            query.awaitTermination()
         return self
 
     def run(self, seconds: float | None = None, interval: str = "1 second") -> Job:
         """Process input as it arrives, for ever or for about the given time."""
-        with self.running(interval) as queries:
-            _wait(queries, seconds)
+        with self.running(interval) as query:
+            query.awaitTermination(seconds)
         return self
 
     @contextmanager
-    def running(self, interval: str = "1 second") -> Iterator[list[StreamingQuery]]:
+    def running(self, interval: str = "1 second") -> Iterator[StreamingQuery]:
         """Run in the background of a ``with`` block. At its end the job catches up, so no batch is left half done."""
-        with self._started(processingTime=interval) as queries:
-            yield queries
-            for query in queries:
-                _wait_for_batch_end(query)
+        with self._started(processingTime=interval) as query:
+            yield query
+            _wait_for_batch_end(query)
         self.catch_up()
 
     def finish(self) -> None:
         """Declare that the input has ended, so that output held back for more of it is released."""
-        for action in self._finishers:
-            action()
+        self._on_finish()
 
     @contextmanager
-    def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
-        with ExitStack() as stack:
-            queries = []
-            for output in self._outputs:
-                queries.append(self._start(output, trigger))
-                stack.callback(queries[-1].stop)
-            yield queries
-            _raise_failure(queries)
-
-    def _start(self, output: _Output, trigger: dict) -> StreamingQuery:
-        def write(rows: DataFrame, number: int) -> None:
-            commit = f"{self._identity}-{number:010d}"
-            if not (output.last_table and output.last_table.has(commit)):
-                output.write(Batch(rows, number, commit))
-            elif output.mode == "update":
-                # Spark saves a batch's own state only as its rows are computed.
-                rows.write.format("noop").mode("append").save()
-
-        writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger).foreachBatch(write)
-        with _shuffles_sized_to_cluster(output.rows):
-            return writer.option("checkpointLocation", (self.checkpoint / output.name).uri).start()
+    def _started(self, **trigger: object) -> Iterator[StreamingQuery]:
+        with _shuffles_sized_to_cluster(self.spark):
+            query = self._writer.trigger(**trigger).start()
+        try:
+            yield query
+            if failure := query.exception():
+                raise failure
+        finally:
+            query.stop()
 
 
 @contextmanager
-def _shuffles_sized_to_cluster(rows: DataFrame) -> Iterator[None]:
+def _shuffles_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
     """Give a starting query one shuffle partition per core, unless the session has chosen a number.
 
     Adaptive execution cannot resize a stream's state, and Spark's 200 fits neither one machine nor a large cluster.
     """
-    conf = rows.sparkSession.conf
+    conf = spark.conf
     with ExitStack() as restore:
         if conf.get(SHUFFLE_PARTITIONS, None) is None:
-            conf.set(SHUFFLE_PARTITIONS, task_slots(rows))
+            conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
             restore.callback(conf.unset, SHUFFLE_PARTITIONS)
         yield
 
 
-def _wait(queries: list[StreamingQuery], seconds: float | None) -> None:
-    deadline = float("inf") if seconds is None else time.monotonic() + seconds
-    for query in queries:
-        while time.monotonic() < deadline and not query.awaitTermination(POLL_SECONDS):
-            _raise_failure(queries)
-
-
 def _wait_for_batch_end(query: StreamingQuery) -> None:
     def last_start() -> str | None:
         return query.lastProgress and query.lastProgress["timestamp"]
 
     before = last_start()
     while query.status["isTriggerActive"] and last_start() == before:
-        time.sleep(POLL_SECONDS / 20)
-
-
-def _raise_failure(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        if failure := query.exception():
-            raise failure
+        time.sleep(POLL_SECONDS)

@@ -84,4 +84,4 @@ def _walking(job: Job, ticks: DataFrame, walker: Generator | Walks, emit: Callab
         emit(batch, before)
         progress.replace(walker.progress(batch.rows, before), batch.commit)
 
-    return job.output("generate", ticks, write, last_table=progress)
+    return job.output(ticks, write, last_table=progress)

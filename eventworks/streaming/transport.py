@@ -20,7 +20,7 @@ def line_publisher(lines: DataFrame, topic: Topic, checkpoint: PathLike) -> Job:
     """Publish every ``line_text`` of a stream as one message, unparsed and unchanged."""
     payloads = lines.select(F.col("line_text").alias("payload"))
     job = Job(lines.sparkSession, checkpoint)
-    return job.output("publish", payloads, lambda batch: topic.publish(batch.rows, batch.commit))
+    return job.output(payloads, lambda batch: topic.publish(batch.rows, batch.commit))
 
 
 def lander(deliveries: DataFrame, table: AppendTable, quarantine: AppendTable, checkpoint: PathLike) -> Job:
@@ -36,7 +36,7 @@ def lander(deliveries: DataFrame, table: AppendTable, quarantine: AppendTable, c
             table.append(messages.accepted(rows).select(*table.schema.names), batch.commit)
             quarantine.append(messages.rejected(rows).select(*quarantine.schema.names), batch.commit)
 
-    return Job(deliveries.sparkSession, checkpoint).output("land", read, land)
+    return Job(deliveries.sparkSession, checkpoint).output(read, land)
 
 
 def archiver(deliveries: DataFrame, root: PathLike, layout: FileLayout, checkpoint: PathLike) -> Job:
@@ -54,4 +54,4 @@ def archiver(deliveries: DataFrame, root: PathLike, layout: FileLayout, checkpoi
         )
         files.write(lines, batch.number, batch.latest("delivery_time"))
 
-    return job.output("archive", deliveries, archive).on_finish(files.close)
+    return job.output(deliveries, archive).on_finish(files.close)

@@ -47,7 +47,7 @@ def live_table(
     """A table that mirrors a streaming aggregation, and the job that writes each batch's changed groups to it."""
     job = Job(aggregate.sparkSession, checkpoint)
     table = KeyedTable(job.spark, path, aggregate.schema, key)
-    job.output("aggregate", aggregate, lambda batch: table.upsert(batch.rows, batch.commit), "update", last_table=table)
+    job.output(aggregate, lambda batch: table.upsert(batch.rows, batch.commit), "update", last_table=table)
     return job, table
 
 
@@ -64,7 +64,7 @@ def area_totals_keeper(events: DataFrame, postal_areas: DataFrame, totals: Keyed
         totals.accumulate(sums.join(areas, "given_zip", "left").select(*totals.schema.names), batch.commit)
 
     needed = events.select(hour_start, F.col("location.zip").alias("given_zip"), "v1")
-    return Job(events.sparkSession, checkpoint).output("areas", needed, update)
+    return Job(events.sparkSession, checkpoint).output(needed, update)
 
 
 def late_window_keeper(
@@ -95,4 +95,4 @@ def late_window_keeper(
             )
             windows.accumulate(increments, batch.commit)
 
-    return Job(deliveries.sparkSession, checkpoint).output("windows", judged, update)
+    return Job(deliveries.sparkSession, checkpoint).output(judged, update)

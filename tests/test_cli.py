@@ -94,6 +94,16 @@ def test_a_query_can_be_written_to_a_table(spark, command, awkward, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
 
 
+def test_a_fleet_resumes_its_walks_after_a_stop(spark, command, awkward, tmp_path):
+    for _ in range(2):
+        command("drive-fleet", data_dir=awkward, topic=tmp_path / "topic", table=tmp_path / "report", seconds=1)
+    records = [json.loads(text) for (text,) in rows_of(spark.read.parquet(str(tmp_path / "topic")).select("payload"))]
+    assert len(records) == spark.read.parquet(str(tmp_path / "report")).groupBy().sum("published").first()[0]
+    # Only one producer is a buoy, and its v6 rises by about 10 per record.
+    walk = [v6 for _, v6 in sorted((record["ts"], record["v6"]) for record in records if record.get("actor") == "buoy")]
+    assert len(walk) >= 6 and all(0 < later - earlier < 20 for earlier, later in zip([0, *walk], walk))
+
+
 def test_load_test_holds_every_rate_and_the_consumer_catches_up(spark, awkward):
     report = rows_of(flows.live_rate_load_test(spark, awkward))
     assert {producer: qps for producer, qps, *_ in report} == {0: 7, 1: 3, 2: 1, 7: 2}

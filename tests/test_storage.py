@@ -36,7 +36,7 @@ def test_nothing_is_moved_or_written_over_an_existing_file(spark, tmp_path):
 def test_a_replay_delivers_every_row_in_consecutive_batches(spark, tmp_path):
     rows = spark.range(3_000).selectExpr("id", "timestamp_seconds(hash(id) % 500) AS time")
     replay, batches = Replay.in_order(rows, "time", batches=12), []
-    replay.run(Job(spark, tmp_path).output("rows", replay.stream, lambda batch: batches.append(rows_of(batch.rows))))
+    replay.run(Job(spark, tmp_path).output(replay.stream, lambda batch: batches.append(rows_of(batch.rows))))
     times = [[time for _, time in batch] for batch in batches]
     assert len(batches) == 12 and sorted(sum(batches, [])) == rows_of(rows)
     assert all(max(earlier) < min(later) for earlier, later in zip(times, times[1:]))

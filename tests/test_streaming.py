@@ -111,7 +111,7 @@ def test_totals_and_quarantine_share_one_reading_of_the_topic(spark, tmp_path):
     inbox, log = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES), TotalsLog(spark, tmp_path / "totals")
     quarantine = AppendTable(spark, tmp_path / "quarantine", schemas.QUARANTINE)
     inbox.add([delivery(1, "a", 1), delivery(2, None, 1), delivery(3, "b", 1)])
-    with running_totals.totals_keeper(inbox.stream, log, quarantine, tmp_path / "job").running() as [query]:
+    with running_totals.totals_keeper(inbox.stream, log, quarantine, tmp_path / "job").running() as query:
         query.processAllAvailable()
         assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
     assert (log.read().count(), quarantine.read().count()) == (2, 1)
@@ -127,7 +127,7 @@ def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(spark, t
 
     def run(checkpoint):
         counts = inbox.stream.groupBy("key").count()
-        Job(session, checkpoint).output("counts", counts, count_partitions, "update").catch_up()
+        Job(session, checkpoint).output(counts, count_partitions, "update").catch_up()
 
     session.conf.unset(setting)
     run(tmp_path / "unset")
