@@ -94,8 +94,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_size: int =
     A cell with over ``slice_size`` entries is dealt into slices, and every two slices are searched together as a tile.
     Each tile reports a spanning forest, never its pairs.
     """
-    if not 0 <= max_distance < 8:
-        raise ValueError("max_distance must be from 0 to 7, or close fingerprints need not share a byte")
+    if not 0 <= max_distance <= 6:
+        raise ValueError("max_distance must be from 0 to 6, or close fingerprints need not share two bytes")
     masks = _cell_masks(8 - max_distance)
     entries = fingerprints.select("fingerprint", F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))))
     entries = entries.toDF("fingerprint", "mask").withColumn("cell", F.expr("xxhash64(mask, fingerprint & mask)"))
