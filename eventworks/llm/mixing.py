@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventworks.functions.columns import ColumnOrName, as_column, constant
+from eventworks.functions.columns import ColumnOrName, as_column, constant, using
 from eventworks.llm.arrays import run_starts
 from eventworks.llm.frames import boxed, or_empty, stored, unboxed
 from eventworks.operators.joins import lookup_join
-from eventworks.operators.shaping import expand
+from eventworks.operators.shaping import task_slots
 
 # Above this rate the rows are dealt over the cluster before they are repeated, or one task might make all copies.
 MAX_RATE_IN_PLACE = 16
+COPIES_PER_RUN = 64
 # Counts further than this many standard deviations from the rate are too rare for a 53-bit draw to reach.
 TAIL_DEVIATIONS = 10
 
@@ -56,21 +57,15 @@ def mix_sources(
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
     rates = _repeat_rates(rows, weights, temperature, epochs)
-    rated = lookup_join(rows, rates, ["source"], spread_by=["draw"])
-    counted = rated.withColumn("copies", poisson_quantile(F.col("draw"), F.col("rate")))
-    if rates.where(F.col("rate") > MAX_RATE_IN_PLACE).isEmpty():
-        numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
-        copies = counted.withColumn("copy", F.explode(numbers))
-    else:
-        copies = expand(counted, F.col("copies"), "copy")
-    mixed = unboxed(
-        copies,
+    counted = unboxed(
+        lookup_join(rows, rates, ["source"], spread_by=["draw"]),
         target_weight=F.col("target"),
         repeat_rate=F.col("rate"),
-        copy=F.col("copy"),
-        shuffle_key=F.xxhash64("draw", "copy"),
+        copy=poisson_quantile(F.col("draw"), F.col("rate")),
+        shuffle_key=F.col("draw"),
     )
-    return mixed.orderBy("shuffle_key")
+    copies = _repeated(counted, deal_out=not rates.where(F.col("rate") > MAX_RATE_IN_PLACE).isEmpty())
+    return copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy")).orderBy("shuffle_key")
 
 
 def poisson_quantile(draw: Column, rate: Column) -> Column:
@@ -98,6 +93,20 @@ def _poisson_table(mean: float) -> tuple[int, np.ndarray]:
     return lowest, cumulative / cumulative[-1]
 
 
+def _repeated(counted: DataFrame, deal_out: bool) -> DataFrame:
+    """Turn the count in ``copy`` into that many rows numbered from 0, by way of short runs so that no array is long."""
+
+    def runs(count: Column) -> Column:
+        firsts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_RUN)))
+        return F.transform(firsts, lambda first: F.array(first, F.least(first + COPIES_PER_RUN, count) - 1))
+
+    copy = F.col("copy")
+    in_runs = counted.withColumn("copy", F.explode(using(copy, runs)))
+    if deal_out:
+        in_runs = in_runs.repartition(4 * task_slots(counted), "shuffle_key", "copy")
+    return in_runs.withColumn("copy", F.explode(F.sequence(copy[0], copy[1])))
+
+
 def _repeat_rates(rows: DataFrame, weights: Mapping[str, float] | None, temperature: float, epochs: float) -> DataFrame:
     sources = stored(rows.groupBy("source").agg(F.sum("size").alias("held")).where("held > 0"), "source-sizes")
     held, largest = sources.agg(F.sum("held"), F.max("held")).first()
