@@ -1,4 +1,4 @@
-"""From raw documents to a layout of training sequences: filter, clean, deduplicate, mix and pack.
+"""From raw documents to packed training sequences: filter, clean, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns of ``documents``. Null, empty, long and repeated rows,
@@ -15,8 +15,10 @@ from eventworks.llm.classifier import fit_quality_model
 from eventworks.llm.frames import stored, use_small_batches
 from eventworks.llm.line_dedup import drop_repeated_lines
 from eventworks.llm.mixing import mix_sources
+from eventworks.llm.packing import pack_pieces
 from eventworks.llm.quality import filter_by_quality
 from eventworks.llm.simhash import drop_near_duplicates
+from eventworks.llm.tokens import tokenize_into_pieces, tokenizer_file
 from eventworks.sources.tables import read_table
 
 
@@ -46,9 +48,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a training sequence."""
+    """Tokenize every row, copies included, and give each piece of ids its place in a training sequence."""
     use_small_batches(spark)
-    return queries.packing_layout(docs)
+    pieces = tokenize_into_pieces(docs, tokenizer_file(queries.TOKENIZER), queries.SEQUENCE_TOKENS, queries.END_ID)
+    return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
