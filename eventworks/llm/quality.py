@@ -46,7 +46,8 @@ def score_quality(
     """Add the chances of being good: ``text_score``, ``host_score``, ``path_score``, and all combined as ``quality``.
 
     ``kept`` says whether ``quality`` reaches ``threshold``. ``host`` and ``path`` are any two nested groupings, such
-    as `host_of` and `section_of` a URL. Scored rows are stored once; without ``keep_text`` they leave the text behind.
+    as `host_of` and `section_of` a URL. The sites' totals are needed before any verdict, so texts are scored twice
+    rather than copied; without ``keep_text`` they are scored once and left behind.
 
     Every input row comes back, with its other columns unless they are named like a result. A null text, host or path
     counts as the empty one, and texts are read whole. Ids play no part, so repeated rows each count as evidence and get
@@ -54,7 +55,7 @@ def score_quality(
     """
     rows = _evidence(documents, model, host, path)
     if not keep_text:
-        rows = rows.withColumn("row", F.col("row").dropFields("text"))
+        rows = stored(rows.withColumn("row", F.col("row").dropFields("text")), "quality-evidence")
     scores = {name: F.col(name) for name in ("text_score", "host_score", "path_score", "quality")}
     return unboxed(_pooled(rows, model), **scores, kept=F.col("quality") >= threshold)
 
@@ -63,7 +64,8 @@ def filter_by_quality(
     documents: DataFrame, model: QualityModel, host: ColumnOrName, path: ColumnOrName, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that `score_quality` keeps, with the input's columns."""
-    return unboxed(_pooled(_evidence(documents, model, host, path), model).where(F.col("quality") >= threshold))
+    scored = _pooled(_evidence(documents, model, host, path), model)
+    return unboxed(scored.where(F.col("quality") >= threshold))
 
 
 @dataclass(frozen=True)
@@ -118,8 +120,7 @@ def _evidence(documents: DataFrame, model: QualityModel, host: ColumnOrName, pat
 
 
 def _pooled(evidence: DataFrame, model: QualityModel) -> DataFrame:
-    rows = stored(evidence.withColumn("serial", F.monotonically_increasing_id()), "quality-evidence")
-    rows = rows.withColumn("text_score", _chance(F.col("log_odds")))
+    rows = evidence.withColumn("text_score", _chance(F.col("log_odds")))
     score = F.col("text_score")
     paths = rows.groupBy("host", "path").agg(
         F.count("*").cast("double").alias("size"), F.sum(score).alias("total"), F.sum(score * score).alias("squares")
@@ -131,7 +132,7 @@ def _pooled(evidence: DataFrame, model: QualityModel) -> DataFrame:
     likelihood_ratio = F.col("log_odds") - math.log(model.base_rate / (1 - model.base_rate))
     # Rounding hides the order in which the sums were taken, so a score at the threshold is not decided by chance.
     quality = F.round(_chance(F.log(prior / (1 - prior)) + likelihood_ratio), 9)
-    return lookup_join(rows, sites, ["host", "path"], spread_by=["serial"]).withColumn("quality", quality)
+    return lookup_join(rows, sites, ["host", "path"], spread_by=["row.doc_id"]).withColumn("quality", quality)
 
 
 def _site_posteriors(paths: DataFrame) -> DataFrame:

@@ -69,11 +69,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a tokenized document, a checksum of its ids and its place in a sequence of 2,048 tokens."""
-    return packing_layout(_read(spark, data_dir, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """`best_fit_packing` of any documents. Only checksums of the ids travel through the packing."""
+    documents = _read(spark, data_dir, "documents")
     pieces = tokenize_into_pieces(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
