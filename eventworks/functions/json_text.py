@@ -27,18 +27,21 @@ _NOT_ONLY_A_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[-+.\deE]*+)\z)'
 def typed_members(text: Column, types: Mapping[str, str]) -> Column:
     """The named members, or null unless the text is exactly one well-formed object in which they have these types.
 
-    Any value fits ``string``. The text is parsed inside a frame of known shape, which whatever trails it would break.
+    Any value fits ``string``. The text is parsed as the middle one of three objects in an array, which whatever trails
+    it would break. The other two hold the text's own hash, so it cannot close or reopen the array by imitating them.
     """
-    members = ", ".join(f"`{name}`: {ddl}" for name, ddl in types.items())
-    schema = f"_frame array<struct<{members}>>, _end boolean, _corrupt string"
-    framed = F.concat(F.lit('{"_frame":['), text, F.lit(',null],"_end":true}'))
-
-    def first_if_intact(parsed: Column) -> Column:
-        frame = parsed["_frame"]
-        intact = parsed["_corrupt"].isNull() & parsed["_end"] & (F.size(frame) == 2) & F.get(frame, 1).isNull()
-        return F.when(intact, F.get(frame, 0))
-
-    return using(F.from_json(framed, schema, STRICT), first_if_intact)
+    members = ", ".join(f"`{name}`: {ddl}" for name, ddl in {**types, "_seal": "string"}.items())
+    seal = F.xxhash64(text).cast("string")
+    sealing = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    framed = F.concat(F.lit('{"_frame":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
+
+    def middle_if_intact(parsed: Column) -> Column:
+        opening, middle, closing = (F.get(parsed["_frame"], index) for index in range(3))
+        sealed = (F.size(parsed["_frame"]) == 3) & (opening["_seal"] == seal) & (closing["_seal"] == opening["_seal"])
+        intact = parsed["_corrupt"].isNull() & sealed & middle.isNotNull()
+        return F.when(intact, F.struct(*(middle[name].alias(name) for name in types)))
+
+    return using(F.from_json(framed, f"_frame array<struct<{members}>>, _corrupt string", STRICT), middle_if_intact)
 
 
 def text_members(text: Column, names: Iterable[str]) -> Column:

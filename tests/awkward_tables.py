@@ -29,6 +29,7 @@ ODD_PAYLOADS = [
     '{"user_id":1,"v1":1',
     '{"user_id":1,"v1":1} and more',
     '{"user_id":1,"v1":1}{"user_id":2}',
+    '{"user_id":1,"v1":5},null],"x":[1',
     "{'user_id':1}",
     '{"USER_ID":1,"v1":1}',
     '{"user_id":null,"v1":1}',

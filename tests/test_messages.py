@@ -160,3 +160,13 @@ def test_parsing_is_not_copied_into_filters_or_columns(spark, recorded):
     plan = payloads.decode_messages(spark, recorded)._jdf.queryExecution().optimizedPlan().toString()
     # One step holds the typed parse and its fallback, and no other step parses the payload.
     assert [step.count('{"_frame":[') for step in plan.splitlines() if '{"_frame":[' in step] == [2]
+
+
+def test_a_payload_cannot_imitate_the_frame_that_it_is_parsed_in(spark):
+    # Malformed on purpose: each tries to end, extend or restart the surrounding array.
+    good = '{"user_id":1,"v1":5}'
+    attacks = [f'{good},null],"x":[1', f'{good},{{"_seal":"0"}}],"x":[1', f"{good},{{}}]}}", f"{good},{good}"]
+    attacks += [f'{{}}],"_frame":[{{}},{good}', f'{{}}],"_frame":[{good}']
+    harmless = ['{"user_id":1,"_seal":[1],"_frame":2,"_corrupt":"x"}']
+    read = messages.read_events(frame(spark, "payload string", zip(attacks + harmless)), [])
+    assert dict(rows_of(read)) == dict.fromkeys(attacks, "not_object") | dict.fromkeys(harmless)
