@@ -16,10 +16,11 @@ from eventworks.functions.columns import ColumnOrName, Number
 
 DEFAULT_SEED = 42
 
-# Each sampler accepts over 95% of its proposals, so this many all fail less than once in 10**20 rows.
+# Each sampler accepts over 95% of its proposals, so this many all fail less than once in 10**20 rows. The job
+# fails then, rather than bend the distribution.
 MAX_ATTEMPTS = 16
-# The largest power of e that leaves room for further arithmetic in a double.
-MAX_EXPONENT = 690.0
+# With fewer degrees of freedom, the largest values of Student's t would not fit a double.
+MIN_DOF = 0.11
 # Beyond this rank a power law is too flat for a double to tell its density from its mean over one key.
 FLAT_RANK = 1e7
 
@@ -55,7 +56,9 @@ class Draws:
 
     def student_t(self, dof: Number) -> Column:
         """A normal value whose precision is a fresh gamma(dof/2, dof/2) draw, in closed form (Bailey, 1994)."""
-        exponent = F.least(-2 * F.log(self.fork(0).uniform()) / dof, F.lit(MAX_EXPONENT))
+        if not isinstance(dof, Column) and dof < MIN_DOF:
+            raise ValueError(f"dof must be at least {MIN_DOF}, not {dof}")
+        exponent = -2 * F.log(self.fork(0).uniform()) / dof
         return F.sqrt(F.expm1(exponent) * dof) * self._random_cosine()
 
     def _random_cosine(self) -> Column:
@@ -72,8 +75,7 @@ class Draws:
             bound = F.pow(normal, 2) / 2 + centre * (1 - cube + F.log(cube))
             return F.when(F.log(draws.uniform()) < bound, cube)
 
-        cube = F.coalesce(self._first_accepted(attempt), F.lit(1.0))
-        return centre * cube * F.pow(self.uniform(), 1 / F.lit(shape)) / rate
+        return centre * self._first_accepted(attempt, centre) * F.pow(self.uniform(), 1 / F.lit(shape)) / rate
 
     def power_law(self, size: Column | int, skew: Number) -> Column:
         """A key k in 0..size-1 with weight (k+1)^-skew, by rejection-inversion (Hörmann and Derflinger, 1996).
@@ -100,17 +102,18 @@ class Draws:
             rank = F.greatest(F.rint(rank_at(area)), F.lit(1.0))
             return F.when((rank > FLAT_RANK) | (area >= area_up_to(rank + 0.5) - shrink * F.pow(rank, -skew)), rank)
 
-        rank = F.coalesce(self._first_accepted(attempt), F.lit(1.0)).try_cast("bigint")
+        rank = self._first_accepted(attempt, highest).try_cast("bigint")
         return F.when(skew == 0, self.index(size)).otherwise(F.least(rank, size) - 1)
 
-    def _first_accepted(self, attempt: Callable[[Draws], Column]) -> Column:
-        """The first proposal that is not null. The first try is compiled; the rare retries run in a loop."""
+    def _first_accepted(self, attempt: Callable[[Draws], Column], parameter: Column) -> Column:
+        """The first proposal that is not null, or null if the parameter is. Only the rare retries run in a loop."""
         retries = F.aggregate(
             F.sequence(F.lit(1), F.lit(MAX_ATTEMPTS - 1)),
             F.lit(None).cast("double"),
             lambda accepted, number: F.coalesce(accepted, attempt(self.fork(number))),
         )
-        return F.coalesce(attempt(self.fork(0)), retries)
+        failure = F.when(parameter.isNotNull(), F.raise_error(f"a sampler rejected {MAX_ATTEMPTS} proposals in a row"))
+        return F.coalesce(attempt(self.fork(0)), retries, failure)
 
 
 def sine_wave(counter: ColumnOrName, period: Number, amplitude: Number) -> Column:

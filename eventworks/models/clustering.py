@@ -77,10 +77,10 @@ def _settle(points: DataFrame, centres: Centres, size: int) -> Centres:
         assigned = points.withColumn("cluster", _nearest(centres))
         groups = assigned.groupBy("cluster").agg(*_means(), F.count_if(moved).alias("moved")).collect()
         if sum(group.moved for group in groups) <= SETTLED_SHARE * size:
-            break
+            return before
         means = {group.cluster: (group.x, group.y) for group in groups}
         before, centres = centres, [means.get(number, centre) for number, centre in enumerate(centres)]
-    return before
+    raise ArithmeticError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _means() -> list[Column]:

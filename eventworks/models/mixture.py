@@ -6,6 +6,7 @@ that the steps themselves are read three times in all: for bin edges, for the bi
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,7 +25,8 @@ from eventworks.storage import materialize
 MIN_DEVIATION = 0.1
 QUANTILE_CELLS = 256
 SEEDED_STARTS = 4
-MIN_ITERATIONS, MAX_ITERATIONS = 10, 200
+MIN_ITERATIONS = 10
+# The likelihood has an upper bound, so it cannot rise by this much for ever.
 CONVERGED_GAIN = 1e-6
 
 
@@ -115,7 +117,7 @@ def _starts(counts: np.ndarray, means: np.ndarray, components: int) -> Iterator[
 def _improve(membership: np.ndarray, shares: np.ndarray, means: np.ndarray, variances: np.ndarray) -> Mixture:
     """Expectation-maximisation from a start in which ``membership[c, b]`` of bin b belongs to component c."""
     reached = -math.inf
-    for iteration in range(MAX_ITERATIONS):
+    for iteration in itertools.count():
         mass = np.maximum(membership, 1e-200) * shares
         weights = mass.sum(axis=1)
         centres = mass @ means / weights
@@ -125,6 +127,5 @@ def _improve(membership: np.ndarray, shares: np.ndarray, means: np.ndarray, vari
         log_density = np.logaddexp.reduce(terms, axis=0)
         membership = np.exp(terms - log_density)
         before, reached = reached, float(shares @ log_density) - math.log(math.tau) / 2
-        if iteration >= MIN_ITERATIONS and reached - before < CONVERGED_GAIN:
-            break
-    return Mixture(weights, centres, deviations, reached)
+        if iteration >= MIN_ITERATIONS and not reached - before >= CONVERGED_GAIN:
+            return Mixture(weights, centres, deviations, reached)

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from importlib import resources
 
+from eventworks.functions.draws import MIN_DOF
 from eventworks.schemas import LOCATION_FIELDS
 
 MAX_KEY_SPACE = 2**62
@@ -111,7 +112,7 @@ class RandomWalk:
 
     def __post_init__(self) -> None:
         _require(self.scale >= 0, f"the deviation must not be negative, not {self.scale}")
-        _require(self.dof is None or self.dof > 0, f"dof must be positive, not {self.dof}")
+        _require(self.dof is None or self.dof >= MIN_DOF, f"dof must be at least {MIN_DOF}, not {self.dof}")
 
     @classmethod
     def with_precision(cls, precision: Gamma, mean: float = 0.0) -> RandomWalk:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from eventworks.functions.draws import Draws, sine_wave
+from eventworks.functions.draws import MIN_DOF, Draws, sine_wave
 from tests import distributions
 from tests.support import assert_follows, assert_unrelated, frame, pandas_of, rows_of
 
@@ -25,7 +25,9 @@ def test_student_t(spark, dof):
 
 
 def test_student_t_stays_finite_with_hardly_any_freedom(spark):
-    assert np.isfinite(sample(spark, DRAWS.student_t(0.01))).all()
+    assert np.isfinite(sample(spark, DRAWS.student_t(MIN_DOF))).all()
+    with pytest.raises(ValueError, match="at least"):
+        DRAWS.student_t(0.01)
 
 
 @pytest.mark.parametrize(("shape", "rate"), [(0.05, 3), (0.1, 0.1), (1, 1), (2.5, 0.5), (60, 2)])

@@ -12,17 +12,26 @@ def one_field(**entry):
     return json.dumps([{"name": "x", "class": entry.pop("kind"), **entry}])
 
 
-def test_example_spec():
-    assert specs.example_spec("skewed_users") == {
-        "user_id": specs.ForeignKey(10_000, 1),
-        "actor": specs.Label({"actor1": 1}),
+@pytest.mark.parametrize(
+    ("name", "skew", "actor", "v3_deviation", "dof", "shape", "v6_step"),
+    [
+        ("even_users", 0, "actor1", 1, 1, 0.1, (100, 5)),
+        ("skewed_users", 1, "actor1", 2, 2, 0.2, (200, 10)),
+        ("hot_user", 3, "actor1", 3, 3, 0.3, (300, 1)),
+        ("even_users_other_actor", 0, "actor4", 1, 1, 0.1, (100, 5)),
+    ],
+)
+def test_example_specs(name, skew, actor, v3_deviation, dof, shape, v6_step):
+    assert specs.example_spec(name) == {
+        "user_id": specs.ForeignKey(10_000, skew),
+        "actor": specs.Label({actor: 1}),
         "ts": specs.CurrentTime(),
         "v1": specs.Sine(360, 1),
         "v2": specs.RandomWalk(0, 1),
-        "v3": specs.RandomWalk(0, 2),
-        "v4": specs.RandomWalk(0, 1, dof=2),
-        "v5": specs.Gamma(0.2, 0.2),
-        "v6": specs.RandomWalk(200, 10),
+        "v3": specs.RandomWalk(0, v3_deviation),
+        "v4": specs.RandomWalk(0, 1, dof),
+        "v5": specs.Gamma(shape, shape),
+        "v6": specs.RandomWalk(*v6_step),
         "location": specs.PostalArea(37.77, -122.41, 1),
     }
 
@@ -61,6 +70,7 @@ def test_defaults_and_alternative_spellings(text, field):
         (one_field(kind="gamma", alpha=1, beta=0), "beta"),
         (one_field(kind="gamma", alpha=float("nan"), beta=1), "finite"),
         (one_field(kind="random-walk", precision={"class": "gamma", "dof": 0}), "dof"),
+        (one_field(kind="random-walk", precision={"class": "gamma", "dof": 0.1}), "at least"),
         (one_field(kind="random-walk", precision={"class": "sin"}), "precision"),
         (one_field(kind="zip", near="north", milesFrom=1), "near"),
         (one_field(kind="zip", near="1,2", milesFrom=1, fields="city"), "fields"),
