@@ -79,28 +79,44 @@ class ActorClassifier:
         guesses = self._guesses(rows, "all", [weight])
         return guesses.select("message_id", "actor", F.col("guesses")[0].alias("predicted_actor"))
 
-    def evaluate(self, labelled: DataFrame) -> float | None:
-        """The share of right predictions on examples that it was not trained on; also stored beside the model."""
+    def evaluate(self, predictions: DataFrame) -> float | None:
+        """The share of right `predict` results on examples that it was not trained on; also stored beside the model."""
         accuracy = F.avg((F.col("predicted_actor") == F.col("actor")).cast("int"))
-        report = self.predict(labelled).agg(F.count("*").alias("examples"), accuracy.alias("accuracy")).first()
+        report = predictions.agg(F.count("*").alias("examples"), accuracy.alias("accuracy")).first()
         reports = self._path / "accuracy"
         (reports / f"{len(reports.names())}.json").write_text(json.dumps(report.asDict()))
         return report.accuracy
 
     def _guesses(self, rows: DataFrame, count: str, weights: Sequence[float]) -> DataFrame:
-        """The best of the actors seen at each row's place, for each weight; any actor if the place is new."""
+        """The best of the actors seen at each row's place, for each weight; any actor if the place is new.
+
+        A row meets one array with its place's candidates, and the best is picked from that inside the row.
+        """
         places = self._spark.read.parquet((self._path / "places").uri).where(F.col(count) > 0)
         bins = self._spark.read.parquet((self._path / "bins").uri).select("candidate", F.col(count).alias("log_shares"))
-        seen = places.select("place", F.col("place").alias("seen_place")).distinct()
-        rows = lookup_join(rows, seen, ["place"], ["message_id"], "left")
+        rivals = F.size("candidates") > 1 if any(weights) else F.lit(False)
+        listed = (
+            lookup_join(places, bins, ["candidate"], ["place"])
+            .groupBy("place")
+            .agg(
+                F.min_by("candidate", F.struct(-F.col(count), "candidate")).alias("commonest"),
+                F.collect_list(F.struct("candidate", F.log(count).alias("prior"), "log_shares")).alias("candidates"),
+            )
+        )
+        # Where the measures cannot change the outcome, only the winner's name needs to travel.
+        listed = materialize(listed.withColumn("candidates", F.when(rivals, F.col("candidates"))), "candidates")
+        rows = lookup_join(rows, listed.selectExpr("place", "place AS seen_place"), ["place"], ["message_id"], "left")
         rows = rows.withColumn("place", F.coalesce("seen_place", F.lit(ANYWHERE)))
-        for table, key in ((places, "place"), (bins, "candidate")):
-            rows = lookup_join(rows, table, [key], ["message_id"], "left")
-        evidence = sum(F.col("log_shares")[F.col("bins")[index]] for index in range(len(MEASURES)))
-        scored = rows.select("message_id", "actor", "candidate", count, evidence.alias("evidence"))
-        costs = (-F.log(count) - weight * F.col("evidence") for weight in weights)
-        best = (F.min(F.struct(cost, "candidate"))["candidate"] for cost in costs)
-        return scored.groupBy("message_id", "actor").agg(F.array(*best).alias("guesses"))
+        rows = lookup_join(rows, listed, ["place"], ["message_id"], "left")
+
+        def best(weight: float) -> Column:
+            def judged(one: Column) -> Column:
+                evidence = sum(one["log_shares"][F.col("bins")[index]] for index in range(len(MEASURES)))
+                return F.struct((-one["prior"] - weight * evidence).alias("cost"), one["candidate"].alias("candidate"))
+
+            return F.coalesce(F.array_min(F.transform("candidates", judged))["candidate"], "commonest")
+
+        return rows.select("message_id", "actor", F.array(*map(best, weights)).alias("guesses"))
 
 
 def _log_shares(count: str) -> Column:

@@ -1,4 +1,7 @@
-"""Maximum-likelihood values for the ``foreign-key``, ``gamma`` and heavy-tailed ``random-walk`` parameters."""
+"""Maximum-likelihood values for the ``foreign-key``, ``gamma`` and heavy-tailed ``random-walk`` parameters.
+
+Fits count each message once. ``are_distinct`` says that no message is repeated, which saves them that shuffle.
+"""
 
 from __future__ import annotations
 
@@ -26,7 +29,7 @@ LOG_SQUARE_RANGE = (-50.0, 1420.0)
 NEARLY_CONSTANT = 1e-9
 
 
-def key_skew_fit(events: DataFrame, min_events: int = 50) -> DataFrame:
+def key_skew_fit(events: DataFrame, min_events: int = 50, are_distinct: bool = False) -> DataFrame:
     """Per actor, the ``size`` and ``skew`` of the power law under which its users' message counts are likeliest."""
 
     def fit(levels: pd.DataFrame) -> pd.DataFrame:
@@ -35,7 +38,7 @@ def key_skew_fit(events: DataFrame, min_events: int = 50) -> DataFrame:
         skew = power_law_skew(size, (levels["messages"] * log_ranks).sum() / count) if len(levels) > 1 else 0.0
         return pd.DataFrame({"actor": levels["actor"][:1], "events": count, "size": size, "skew": skew})
 
-    by_actor = activity_levels(events.where(F.col("actor").isNotNull())).groupBy("actor")
+    by_actor = activity_levels(events.where(F.col("actor").isNotNull()), are_distinct).groupBy("actor")
     fits = by_actor.applyInPandas(fit, "actor string, events bigint, size bigint, skew double")
     return fits.where((F.col("events") >= min_events) & (F.col("size") >= 2))
 
@@ -56,7 +59,7 @@ def power_law_skew(size: int, mean_log_rank: float) -> float:
     return float(falling_root(excess, 0.0, MAX_SKEW))
 
 
-def gamma_fit(events: DataFrame, measure: str = "v5", min_values: int = 30) -> DataFrame:
+def gamma_fit(events: DataFrame, measure: str = "v5", min_values: int = 30, are_distinct: bool = False) -> DataFrame:
     """Per producer, the gamma shape ``alpha`` and rate ``beta`` of its positive values, unless they are all equal."""
 
     @F.pandas_udf("double")
@@ -70,7 +73,7 @@ def gamma_fit(events: DataFrame, measure: str = "v5", min_values: int = 30) -> D
     nearly_constant = (variation > 0) & (variation < NEARLY_CONSTANT)
     log_gap = F.when(nearly_constant, variation / 2).otherwise(F.log(F.avg(measure)) - F.avg(F.log(measure)))
     return (
-        distinct_messages(usable, "producer_id", measure)
+        (usable if are_distinct else distinct_messages(usable, "producer_id", measure))
         .groupBy("producer_id")
         .agg(
             F.count("*").alias("value_count"),
@@ -84,7 +87,12 @@ def gamma_fit(events: DataFrame, measure: str = "v5", min_values: int = 30) -> D
 
 
 def heavy_tail_fit(events: DataFrame, measure: str = "v4", min_steps: int = 50) -> DataFrame:
-    """Per actor, the degrees of freedom of the standard Student's t under which its steps are likeliest.
+    """Per actor, the degrees of freedom of the standard Student's t under which its steps are likeliest."""
+    return heavy_tail_of_steps(steps(events, [measure], keep=["actor"]), min_steps)
+
+
+def heavy_tail_of_steps(walk: DataFrame, min_steps: int = 50) -> DataFrame:
+    """`heavy_tail_fit` of rows with an ``actor`` and a ``step``.
 
     The likelihood is a smooth function of each step's log square, so the count, mean and spread in narrow bins of
     that value give it to about nine digits. The search then needs no further pass over the steps.
@@ -97,8 +105,7 @@ def heavy_tail_fit(events: DataFrame, measure: str = "v4", min_steps: int = 50)
 
     lowest, highest = map(F.lit, LOG_SQUARE_RANGE)
     return (
-        steps(events, [measure], keep=["actor"])
-        .where(F.col("actor").isNotNull())
+        walk.where(F.col("actor").isNotNull())
         .select("actor", F.least(F.greatest(2 * F.log(F.abs("step")), lowest), highest).alias("log_square"))
         .groupBy("actor", F.floor(F.col("log_square") * BINS_PER_LOG_UNIT).alias("bin"))
         .agg(F.count("*").alias("steps"), F.avg("log_square").alias("mean"), F.stddev_pop("log_square").alias("spread"))

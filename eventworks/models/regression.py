@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from eventworks.functions import times
 from eventworks.functions.columns import constant, finite
 from eventworks.operators.events import distinct_messages
-from eventworks.operators.ordered import OrderedBlocks, row_index
-from eventworks.schemas import MESSAGE_ORDER
+from eventworks.operators.walk_steps import numbered_messages
 
 MIN_PERIOD = 4
 # Errors are compared as shares of the signal's energy at this many decimals, so that rounding cannot break a tie.
@@ -24,14 +23,17 @@ WEEKEND_HOURS = range(48, 96)
 
 
 def sine_fit(events: DataFrame, measure: str = "v1", cycle: int = 360, min_values: int = 40) -> DataFrame:
-    """Per producer, the sine over its message numbers that fits best, among the periods that divide ``cycle``.
+    """Per producer, the sine over its message numbers that fits best, among the periods that divide ``cycle``."""
+    return sine_of_numbered(numbered_messages(events, [], keep=[measure]), measure, cycle, min_values)
+
+
+def sine_of_numbered(messages: DataFrame, measure: str = "v1", cycle: int = 360, min_values: int = 40) -> DataFrame:
+    """`sine_fit` of `numbered_messages`.
 
     Every such period repeats within the cycle, so messages are first summed by their place in it. Trying all the
     periods then costs a fixed amount per producer.
     """
-    produced = events.where(F.col("producer_id").isNotNull())
-    messages = produced.select("producer_id", *MESSAGE_ORDER, finite(measure).alias("value"))
-    numbered = OrderedBlocks(produced, ["producer_id"], MESSAGE_ORDER).scan_distinct(messages, number=row_index())
+    numbered = messages.withColumn("value", finite(measure))
     periods = [period for period in range(MIN_PERIOD, cycle + 1) if cycle % period == 0]
     phases = (
         numbered.where(F.col("value").isNotNull())

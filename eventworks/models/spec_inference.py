@@ -6,25 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.functions import geo
+from eventworks.functions.columns import finite
 from eventworks.models import likelihood, regression
 from eventworks.operators import walk_steps
-from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
 from eventworks.schemas import EVENT_FIELDS
 from eventworks.storage import materialize
 
-# The outermost share of a producer's locations, which are taken to be recording errors.
-STRAY_SHARE = 0.02
+# A step this many interquartile ranges from the median is no normal step (that is 5.4 deviations), but a lost message.
+STRAY_STEP = 4.0
+# Likewise a location that is this many times further from the median one than three quarters of them are.
+STRAY_DISTANCE = 8.0
+MIN_STRAY_MILES = 1.0
+
+GAUSSIAN_WALKS, HEAVY_TAILED_WALK = ["v2", "v3", "v6"], "v4"
 
 
 def inferred_specs(events: DataFrame) -> DataFrame:
     """Per producer, a ``spec_json`` that imitates its events, and how many ``fields`` there were enough events for.
 
     The key distribution and the heavy tail need many events, so they are those of the producer's commonest actor.
+    Walks and circles are fitted without their strays, which medians find as long as they are under a quarter.
     """
-    produced = events.where(F.col("producer_id").isNotNull())
-    labels = distinct_messages(produced, "producer_id", "actor").groupBy("producer_id", "actor").count()
-    labels = materialize(labels, "labels")
+    located = events.withColumn("point", geo.parse_point("location.latitude", "location.longitude"))
+    walked, kept = [*GAUSSIAN_WALKS, HEAVY_TAILED_WALK], ["actor", "user_id", "v1", "v5", "point"]
+    messages = materialize(walk_steps.numbered_messages(located, walked, kept), "messages")
+    labels = materialize(messages.groupBy("producer_id", "actor").count(), "labels")
     named = labels.where(F.col("actor").isNotNull()).groupBy("producer_id")
     main_actors = named.agg(F.min_by("actor", F.struct(-F.col("count"), "actor")).alias("actor"))
 
@@ -33,16 +40,17 @@ def inferred_specs(events: DataFrame) -> DataFrame:
 
     weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("actor", "count")))).alias("dist")
     precision = F.struct(F.lit("gamma").alias("class"), "dof").alias("precision")
-    walks = walk_steps.drift_and_deviation(events).withColumnsRenamed({"drift": "mean", "deviation": "sd"})
+    tails = likelihood.heavy_tail_of_steps(walk_steps.listed_steps(messages, [HEAVY_TAILED_WALK], ["actor"]))
+    keys = likelihood.key_skew_fit(messages, are_distinct=True)
     entries = (
-        _entries(by_main_actor(likelihood.key_skew_fit(events)), "user_id", "foreign-key", "size", "skew")
+        _entries(by_main_actor(keys), "user_id", "foreign-key", "size", "skew")
         .union(_entries(named.agg(weights), "actor", "string", "dist"))
         .union(_entries(labels.select("producer_id").distinct(), "ts", "current-time"))
-        .union(_entries(regression.sine_fit(events), "v1", "sin", "period", "amplitude"))
-        .union(_entries(walks, F.col("measure"), "random-walk", "mean", "sd"))
-        .union(_entries(by_main_actor(likelihood.heavy_tail_fit(events)), "v4", "random-walk", precision))
-        .union(_entries(likelihood.gamma_fit(events), "v5", "gamma", "alpha", "beta"))
-        .union(_entries(_circles(produced), "location", "zip", "near", "milesFrom"))
+        .union(_entries(regression.sine_of_numbered(messages), "v1", "sin", "period", "amplitude"))
+        .union(_entries(_walks(messages), F.col("measure"), "random-walk", "mean", "sd"))
+        .union(_entries(by_main_actor(tails), "v4", "random-walk", precision))
+        .union(_entries(likelihood.gamma_fit(messages, are_distinct=True), "v5", "gamma", "alpha", "beta"))
+        .union(_entries(_circles(messages), "location", "zip", "near", "milesFrom"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"]
     spec_json = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
@@ -58,20 +66,42 @@ def _entries(fits: DataFrame, name: Column | str, kind: str, *parameters: Column
     return fits.select("producer_id", position.alias("position"), entry.alias("entry"))
 
 
-def _circles(events: DataFrame) -> DataFrame:
+def _with_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's producer."""
+    summary = rows.groupBy("producer_id").agg(*(column.alias(name) for name, column in aggregates.items()))
+    return lookup_join(rows, materialize(summary, "summary"), ["producer_id"], ["message_id"])
+
+
+def _walks(messages: DataFrame) -> DataFrame:
+    """``mean`` and ``sd`` of the ordinary steps of each producer and ``measure``."""
+    steps = {name: finite(f"{name}_step") for name in GAUSSIAN_WALKS}
+    quartiles = {name: F.percentile_approx(step, [0.25, 0.5, 0.75]) for name, step in steps.items()}
+
+    def fit(name: str) -> Column:
+        lower, median, upper = (F.col(name)[index] for index in range(3))
+        ordinary = F.when(F.abs(steps[name] - median) <= STRAY_STEP * (upper - lower), steps[name])
+        return F.struct(F.lit(name).alias("measure"), F.avg(ordinary).alias("mean"), F.stddev(ordinary).alias("sd"))
+
+    fits = _with_summary(messages, **quartiles).groupBy("producer_id").agg(F.array(*map(fit, steps)).alias("fits"))
+    return fits.select("producer_id", F.inline("fits")).where(finite("sd").isNotNull())
+
+
+def _circles(messages: DataFrame) -> DataFrame:
     """Each producer's centre and radius.
 
-    The centre is the middle of the points' trimmed extent. A mean or median would drift to where areas are densest.
+    The centre is the middle of the ordinary points' extent, because their median drifts to where areas are densest.
     """
-    point = geo.parse_point("location.latitude", "location.longitude").alias("point")
-    placed = materialize(distinct_messages(events, "producer_id", point).dropna(), "points")
-    extents = (F.percentile_approx(axis, [STRAY_SHARE, 1 - STRAY_SHARE]) for axis in geo.position_in_space("point"))
-    x, y, z = ((extent[0] + extent[1]) / 2 for extent in extents)
-    centre = geo.point(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
-    centres = materialize(placed.groupBy("producer_id").agg(centre.alias("centre")), "centres")
-    radius = F.percentile_approx(geo.miles_between("point", "centre"), 1 - STRAY_SHARE)
+
+    def on_surface(x: Column, y: Column, z: Column) -> Column:
+        return geo.point(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
+
+    axes, from_median = geo.position_in_space("point"), geo.miles_between("point", "median")
+    placed = messages.select("producer_id", "message_id", "point").where(F.col("point").isNotNull())
+    placed = _with_summary(placed, median=on_surface(*(F.percentile_approx(axis, 0.5) for axis in axes)))
+    placed = _with_summary(placed, usual_miles=F.percentile_approx(from_median, 0.75))
+    ordinary = placed.where(from_median <= STRAY_DISTANCE * F.col("usual_miles") + MIN_STRAY_MILES)
     return (
-        lookup_join(placed, centres, ["producer_id"], ["message_id"])
+        _with_summary(ordinary, centre=on_surface(*((F.min(axis) + F.max(axis)) / 2 for axis in axes)))
         .groupBy("producer_id", F.format_string("%.6f,%.6f", "centre.latitude", "centre.longitude").alias("near"))
-        .agg(F.round(radius + 0.01, 2).alias("milesFrom"))
+        .agg(F.round(F.max(geo.miles_between("point", "centre")) + 0.01, 2).alias("milesFrom"))
     )

@@ -17,12 +17,13 @@ from eventworks.schemas import MEASURES
 from eventworks.storage import materialize
 
 
-def activity_levels(events: DataFrame) -> DataFrame:
+def activity_levels(events: DataFrame, are_distinct: bool = False) -> DataFrame:
     """Per actor, how many ``users`` have each number of ``messages``, and how many users and events rank above them.
 
     An actor with n events has fewer than sqrt(2n) different levels, so ranking levels never means sorting users.
     """
-    messages = distinct_messages(events.where(F.col("user_id").isNotNull()), "actor", "user_id")
+    events = events.where(F.col("user_id").isNotNull())
+    messages = events if are_distinct else distinct_messages(events, "actor", "user_id")
     levels = (
         messages.groupBy("actor", "user_id")
         .agg(F.count("*").alias("messages"))

@@ -20,16 +20,27 @@ from eventworks.storage import materialize
 LAG_STRETCH = 4_096
 
 
-def steps(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``producer_id``, ``message_id``, the ``keep`` columns, ``measure`` and ``step``; one sort serves all."""
+def numbered_messages(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each producer's messages once, with their ``number`` from 0 and a ``<measure>_step`` each; one sort serves all."""
     produced = events.where(F.col("producer_id").isNotNull())
     values = (finite(name).alias(name) for name in measures)
     messages = produced.select("producer_id", *MESSAGE_ORDER, *keep, *values)
+    befores = {f"{name}_before": previous(name) for name in measures}
     blocks = OrderedBlocks(produced, ["producer_id"], MESSAGE_ORDER)
-    changes = blocks.scan_distinct(messages, **{f"{name}_before": previous(name) for name in measures}).withColumns(
-        {name: F.col(name) - F.col(f"{name}_before") for name in measures}
-    )
-    long = changes.unpivot(["producer_id", "message_id", *keep], list(measures), "measure", "step")
+    changes = ((F.col(name) - F.col(f"{name}_before")).alias(f"{name}_step") for name in measures)
+    numbered = blocks.scan_distinct(messages, number=row_index(), **befores)
+    return numbered.select("producer_id", "message_id", "number", *keep, *changes)
+
+
+def steps(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``producer_id``, ``message_id``, the ``keep`` columns, ``measure`` and ``step``."""
+    return listed_steps(numbered_messages(events, measures, keep), measures, keep)
+
+
+def listed_steps(numbered: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """`steps` from the result of `numbered_messages`."""
+    changes = [F.col(f"{name}_step").alias(name) for name in measures]
+    long = numbered.unpivot(["producer_id", "message_id", *keep], changes, "measure", "step")
     return long.where(F.col("step").isNotNull())
 
 

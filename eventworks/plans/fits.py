@@ -63,5 +63,6 @@ def classify_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     role = F.when(F.col("actor").isNull(), "unlabelled").when(F.col("message_id") % 5 == 0, "test").otherwise("train")
     messages = materialize(examples(read_table(spark, data_dir, "raw_events")), "examples")
     model = ActorClassifier.train(messages.where(role == "train"), scratch_folder(spark, "classifier"))
-    log.info("actor classifier accuracy on held-out messages: %s", model.evaluate(messages.where(role == "test")))
-    return model.predict(messages).select("message_id", role.alias("role"), "actor", "predicted_actor")
+    predictions = materialize(model.predict(messages), "predictions")
+    log.info("actor classifier accuracy on held-out messages: %s", model.evaluate(predictions.where(role == "test")))
+    return predictions.select("message_id", role.alias("role"), "actor", "predicted_actor")
