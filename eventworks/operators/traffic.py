@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventworks.functions import times
 from eventworks.functions.columns import floor_div
 from eventworks.operators.joins import lookup_join
-from eventworks.operators.ordered import OrderedBlocks, previous, row_index, running_max, sum_before
+from eventworks.operators.ordered import OrderedBlocks, previous, row_index, running_max, running_sum, sum_before
 from eventworks.operators.shaping import expand
 from eventworks.schemas import DELIVERY_ORDER, MESSAGE_ORDER
 from eventworks.sources.ticks import planned_count
@@ -98,20 +98,40 @@ def lateness_losses(deliveries: DataFrame, allowed_seconds: Sequence[int] = LATE
 
 
 def redelivery_misses(deliveries: DataFrame, memory_seconds: Sequence[int] = MEMORY_CHOICES) -> DataFrame:
-    """The redeliveries that a consumer would miss if it remembered each message only so long after its first."""
-    rows = deliveries.select("message_id", *DELIVERY_ORDER)
-    micros = F.unix_micros("delivery_time")
-    blocks = OrderedBlocks(rows, ["message_id"], DELIVERY_ORDER)
-    redeliveries = blocks.scan(rows, earlier=row_index(), minus_first=running_max(-micros)).where("earlier > 0")
-    misses = (
+    """For each length of memory: the ``redeliveries``, those ``missed``, and the ``peak_ids`` remembered at one time.
+
+    The consumer remembers a message's id for that long after each of its deliveries, whether it knew it or not.
+    """
+    rows = deliveries.select("message_id", *DELIVERY_ORDER, F.unix_micros("delivery_time").alias("micros"))
+    arrivals = OrderedBlocks(rows, ["message_id"], DELIVERY_ORDER).scan(rows, before=previous("micros"))
+    arrivals = materialize(arrivals.select("micros", "before"), "arrivals")
+    micros, before = F.col("micros"), F.col("before")
+
+    def change(time: Column, amounts: dict[int, Column]) -> Column:
+        by_memory = (amounts.get(length, F.lit(0)).alias(name) for length, name in held.items())
+        return F.struct(time.alias("time"), *by_memory)
+
+    # A delivery adds its id unless that is still held, in which case it calls off the forgetting that was due.
+    held = {length: f"held_{length}" for length in memory_seconds}
+    known = {length: F.when(micros - before <= length * times.SECOND, 1).otherwise(0) for length in held}
+    changes = [change(micros, {length: 1 - known[length] for length in held})]
+    for length in held:
+        span = length * times.SECOND + 1
+        changes += [change(micros + span, {length: F.lit(-1)}), change(before + span, {length: known[length]})]
+    moments = arrivals.select(F.inline(F.array(*changes))).dropna().groupBy("time")
+    moments = materialize(moments.agg(*(F.sum(name).alias(name) for name in held.values())), "remembered")
+    levels = OrderedBlocks(moments, [], ["time"]).scan(moments, **{f"{n}_now": running_sum(n) for n in held.values()})
+    peaks = levels.agg(F.array(*(F.zeroifnull(F.max(f"{name}_now")) for name in held.values()))).first()[0]
+    profile = (
         F.struct(
-            F.lit(seconds).alias("memory_seconds"),
-            F.count("*").alias("redeliveries"),
-            F.count_if(micros + F.col("minus_first") > seconds * times.SECOND).alias("missed"),
+            F.lit(length).alias("memory_seconds"),
+            F.count(before).alias("redeliveries"),
+            F.count_if(micros - before > length * times.SECOND).alias("missed"),
+            F.lit(peak).cast("bigint").alias("peak_ids"),
         )
-        for seconds in memory_seconds
+        for length, peak in zip(held, peaks)
     )
-    return redeliveries.agg(F.array(*misses).alias("misses")).select(F.inline("misses"))
+    return arrivals.agg(F.array(*profile).alias("profile")).select(F.inline("profile"))
 
 
 def replay_schedule(events: DataFrame, speed_up: int = 3_600, max_per_second: int = 1_000) -> DataFrame:
