@@ -6,16 +6,36 @@ import hashlib
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from eventworks import commands
-from eventworks.functions import file_names
+from eventworks.functions import file_names, times
 from eventworks.functions.draws import DEFAULT_SEED
 from eventworks.plans import catalogue
 from eventworks.session import build_session
-from eventworks.storage import checkpoint_root
+from eventworks.sinks.catalog import table_folder
+from eventworks.sources.topics import KAFKA_SCHEME, Start
+from eventworks.storage import CHECKPOINT_SETTING, CHECKPOINTS_FOLDER
+from eventworks.synth.faults import Faults
+
+
+def start_position(text: str) -> Start:
+    if text in ("earliest", "latest"):
+        return text
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
+def duration(text: str) -> timedelta:
+    return timedelta(microseconds=times.parse_duration(text))
+
+
+def key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
 
 OPTIONS = {
     "--rate": dict(type=int, required=True, help="records per second"),
@@ -29,7 +49,10 @@ OPTIONS = {
     "--shards": dict(type=int, default=file_names.DEFAULT_SHARDS, help="most files per window (%(default)s)"),
     "--window": dict(default=file_names.DEFAULT_WINDOW, help="a length such as 30s, 10m or 2h (%(default)s)"),
     "--topic": dict(required=True, help="kafka://host:port/name, or a folder"),
-    "--table": dict(required=True, help="folder of the table to write; created if missing"),
+    "--broker-option": dict(type=key_and_value, action="append", default=[], help="KEY=VALUE for the Kafka client"),
+    "--start": dict(type=start_position, help="earliest (the default), latest, or a time like 2025-01-01T00:00Z"),
+    "--retention": dict(type=duration, help="remove this run's messages from a folder topic at an age such as 24h"),
+    "--table": dict(required=True, help="folder of the table, or catalog:NAME for one that only grows"),
     "--quarantine": dict(help="table for unusable input (TABLE_quarantine)"),
     "--strict": dict(action="store_true", help="fail on an unusable message instead of setting it aside"),
     "--warm-start-from": dict(help="an earlier totals table whose lifetime totals to go on from"),
@@ -37,28 +60,41 @@ OPTIONS = {
     "--data-dir": dict(required=True, help="folder of recorded tables"),
     "--producers": dict(required=True, help="Parquet table of producer_id, qps, start_time and run_seconds"),
     "--day": dict(type=date.fromisoformat, action="append", default=[], help="write only this day; may be repeated"),
+    "--lost": dict(type=float, default=Faults.lost, help="share of messages never delivered (%(default)s)"),
+    "--repeated": dict(type=float, default=Faults.repeated, help="share delivered twice (%(default)s)"),
+    "--cut": dict(type=float, default=Faults.cut, help="share cut off (%(default)s)"),
+    "--late": dict(type=float, default=Faults.late, help="share delayed (%(default)s)"),
+    "--max-delay": dict(default=Faults.max_delay, help="the longest delay (%(default)s)"),
     "--archive": dict(required=True, help="root folder of windowed text files"),
     "--names": dict(default="*", help="a glob that file names must match"),
     "--output": dict(help="a new folder for the result"),
     "name": dict(choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s"),
-    "--checkpoint": dict(help="where the job resumes from (a folder in spark.checkpoint.dir named after its options)"),
-    "--interval": dict(default="1 second", help="least time between batches (%(default)s)"),
+    "--checkpoint": dict(help="where the job resumes from (in spark.checkpoint.dir, or else hidden in its output)"),
+    "--interval": dict(default="10 seconds", help="least time between batches, which each add files (%(default)s)"),
     "--seconds": dict(type=float, help="end after this long instead of running for ever"),
     "--catch-up": dict(action="store_true", help="end as soon as the input that is there now is done"),
 }
 
 _RECORDS = ("--spec", "--postal-areas", "--seed")
 _FILES = ("--output-directory", "--prefix", "--suffix", "--shard-template", "--shards", "--window")
+_TOPIC = ("--topic", "--broker-option")
+_PUBLISHING, _SUBSCRIBING = (*_TOPIC, "--retention"), (*_TOPIC, "--start")
+_FAULTS = ("--lost", "--repeated", "--cut", "--late", "--max-delay")
 _RUNNING = ("--checkpoint", "--interval", "--seconds", "--catch-up")
+# Options that can change from run to run of one job.
+_INCIDENTAL = (*_RUNNING, "--action", "--strict", "--quarantine", "--broker-option", "--retention")
 
 COMMANDS: dict[Callable, Sequence[str]] = {
     commands.generate_files: ("--rate", *_RECORDS, *_FILES, *_RUNNING),
-    commands.generate_topic: ("--rate", *_RECORDS, "--topic", *_RUNNING),
-    commands.keep_totals: ("--topic", "--table", "--quarantine", "--strict", "--warm-start-from", *_RUNNING),
-    commands.replay_files: ("--pattern", "--topic", *_RUNNING),
-    commands.land_topic: ("--topic", "--table", "--quarantine", *_RUNNING),
-    commands.archive_topic: ("--topic", *_FILES, *_RUNNING),
-    commands.drive_fleet: ("--data-dir", "--seed", "--topic", "--table", *_RUNNING),
+    commands.generate_topic: ("--rate", *_RECORDS, *_PUBLISHING, *_RUNNING),
+    commands.keep_totals: (*_SUBSCRIBING, "--table", "--quarantine", "--strict", "--warm-start-from", *_RUNNING),
+    commands.replay_files: ("--pattern", *_PUBLISHING, *_RUNNING),
+    commands.land_topic: (*_SUBSCRIBING, "--table", "--quarantine", *_RUNNING),
+    commands.continue_table: (*_TOPIC, "--table", "--quarantine", *_RUNNING),
+    commands.archive_topic: (*_SUBSCRIBING, *_FILES, *_RUNNING),
+    commands.drive_fleet: ("--data-dir", "--seed", *_PUBLISHING, "--table", *_RUNNING),
+    commands.publish_faults: ("--data-dir", "--seed", *_FAULTS, *_TOPIC),
+    commands.export_table: ("--table", *_FILES),
     commands.backfill: ("--producers", *_RECORDS, "--table", "--day"),
     commands.compact_files: ("--archive", "--table"),
     commands.rebuild_totals: ("--archive", "--names", "--table", "--quarantine"),
@@ -72,9 +108,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("eventworks").setLevel(logging.INFO)
     spark = spark or build_session(f"eventworks {args.command}")
-    if "checkpoint" in args and args.checkpoint is None:
-        args.checkpoint = _default_checkpoint(spark, args)
     try:
+        if "checkpoint" in args and args.checkpoint is None:
+            args.checkpoint = _default_checkpoint(spark, args)
         job = args.action(spark, args)
     except (ValueError, FileNotFoundError) as refusal:
         parser.error(f"{type(refusal).__name__}: {refusal}")
@@ -83,10 +119,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _default_checkpoint(spark: SparkSession, args: Namespace) -> str:
-    """The same folder for the same job, however long or how often it is run."""
-    incidental = ("action", "checkpoint", "interval", "seconds", "catch_up", "strict", "quarantine")
-    job = sorted((name, value) for name, value in vars(args).items() if name not in incidental)
-    return (checkpoint_root(spark) / f"{args.command}-{hashlib.sha256(repr(job).encode()).hexdigest()[:16]}").uri
+    """The same lasting folder for the same job, in whichever process and however long or often it is run."""
+    options = ((name, value) for name, value in vars(args).items() if f"--{name.replace('_', '-')}" not in _INCIDENTAL)
+    job = f"{args.command}-{hashlib.sha256(repr(sorted(options)).encode()).hexdigest()[:16]}"
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured}/{job}"
+    if "output_directory" in args:
+        output, _ = file_names.split_dated_folder(args.output_directory)
+    else:
+        output = args.table if "table" in args else args.topic
+    if output.startswith(KAFKA_SCHEME):
+        raise ValueError(f"give --checkpoint or set {CHECKPOINT_SETTING}, or the job could not resume")
+    return (table_folder(spark, output) / f"{CHECKPOINTS_FOLDER}/{job}").uri
 
 
 def _parser() -> ArgumentParser:

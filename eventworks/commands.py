@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from eventworks.functions.file_names import FileLayout, split_dated_folder
 from eventworks.maintenance import archive, stored_tables
 from eventworks.plans import catalogue
 from eventworks.plans.reporting import report_problems
+from eventworks.sinks.catalog import table_name
 from eventworks.sinks.tables import AppendTable, SnapshotTable
 from eventworks.sinks.totals_log import TotalsLog
 from eventworks.sources.tables import read_tables
 from eventworks.sources.text_files import FileTree, watch_lines
 from eventworks.sources.ticks import live_ticks
-from eventworks.sources.topics import open_topic
+from eventworks.sources.topics import Topic, open_topic
 from eventworks.streaming import load_test, producing, running_totals, transport
 from eventworks.streaming.jobs import Job
+from eventworks.synth.faults import Faults
 from eventworks.synth.fleet import Fleet
 from eventworks.synth.generator import PLANNED_TICKS, Generator, read_spec
 
@@ -34,45 +37,69 @@ def generate_topic(spark: SparkSession, args: Namespace) -> Job:
     """Generate JSON events at a set rate onto a topic."""
     ticks = live_ticks(spark, args.rate)
     generator = Generator(read_spec(spark, args.spec), _postal_areas(spark, args), args.seed)
-    return producing.topic_producer(ticks, generator, open_topic(spark, args.topic), args.checkpoint)
+    return producing.topic_producer(ticks, generator, _topic(spark, args), args.checkpoint)
 
 
 def keep_totals(spark: SparkSession, args: Namespace) -> Job:
     """Keep each user's sum of v1 from a topic, appending every update to a table."""
-    deliveries = open_topic(spark, args.topic).subscribe()
+    if args.warm_start_from and not args.start:
+        raise ValueError("a warm start needs --start, since messages that are in the earlier totals would count again")
+    deliveries = _subscription(spark, args)
     unusable = "fail" if args.strict else AppendTable(spark, _quarantine_path(args), schemas.QUARANTINE)
     if args.warm_start_from is None:
         return running_totals.totals_keeper(deliveries, TotalsLog(spark, args.table), unusable, args.checkpoint)
-    earlier = spark.read.parquet(args.warm_start_from, recursiveFileLookup=True)
+    earlier = _read(spark, args.warm_start_from)
     log = TotalsLog(spark, args.table, running_totals.WARM_TOTALS_LOG)
     return running_totals.warm_totals_keeper(deliveries, earlier, log, unusable, args.checkpoint)
 
 
 def replay_files(spark: SparkSession, args: Namespace) -> Job:
     """Publish every line of the matching files, now and later, to a topic."""
-    return transport.line_publisher(watch_lines(spark, args.pattern), open_topic(spark, args.topic), args.checkpoint)
+    return transport.line_publisher(watch_lines(spark, args.pattern), _topic(spark, args), args.checkpoint)
 
 
 def land_topic(spark: SparkSession, args: Namespace) -> Job:
     """Land a topic's events in the nested raw table."""
     table = AppendTable(spark, args.table, schemas.LANDED_EVENTS)
     quarantine = AppendTable(spark, _quarantine_path(args), schemas.QUARANTINE)
-    return transport.lander(open_topic(spark, args.topic).subscribe(), table, quarantine, args.checkpoint)
+    return transport.lander(_subscription(spark, args), table, quarantine, args.checkpoint)
+
+
+def continue_table(spark: SparkSession, args: Namespace) -> Job:
+    """Take over a raw table that another tool has filled, and land what the topic has after its newest row."""
+    table = AppendTable(spark, args.table, schemas.RAW_EVENTS)
+    quarantine = AppendTable(spark, _quarantine_path(args), schemas.QUARANTINE)
+    return transport.table_successor(_topic(spark, args), table, quarantine, args.checkpoint)
 
 
 def archive_topic(spark: SparkSession, args: Namespace) -> Job:
     """Archive a topic as time-windowed, sharded text files."""
     root, layout = _layout(args)
-    return transport.archiver(open_topic(spark, args.topic).subscribe(), root, layout, args.checkpoint)
+    return transport.archiver(_subscription(spark, args), root, layout, args.checkpoint)
 
 
 def drive_fleet(spark: SparkSession, args: Namespace) -> Job:
     """Publish to a topic at the rate and by the spec of every stored producer, reporting each batch in a table."""
     producers, specs, areas = read_tables(spark, args.data_dir, "producers", "record_specs", "postal_areas")
     fleet = Fleet(producers, specs, areas, args.seed)
-    report_problems(fleet.invalid_specs, "invalid spec")
+    report_problems(load_test.idle_producers(producers, fleet), "idle producers", f"{args.table.rstrip('/')}_problems")
     batches = AppendTable(spark, args.table, load_test.PUBLISHED_BATCHES)
-    return load_test.fleet_producer(producers, fleet, open_topic(spark, args.topic), batches, args.checkpoint)
+    return load_test.fleet_producer(producers, fleet, _topic(spark, args), batches, args.checkpoint)
+
+
+def publish_faults(spark: SparkSession, args: Namespace) -> None:
+    """Publish a record for every stored tick, with set shares of lost, repeated, cut-off and late messages."""
+    faults = Faults(args.lost, args.repeated, args.cut, args.late, args.max_delay, args.seed)
+    *setup, ticks = read_tables(spark, args.data_dir, "producers", "record_specs", "postal_areas", "ticks")
+    fleet = Fleet(*setup, args.seed)
+    report_problems(fleet.invalid_specs, "invalid specs")
+    commit = hashlib.sha256(repr((args.data_dir, faults)).encode()).hexdigest()[:16]
+    _topic(spark, args).deliver(faults.deliveries(fleet.messages(ticks)), commit)
+
+
+def export_table(spark: SparkSession, args: Namespace) -> None:
+    """Unload a raw table into time-windowed, sharded JSON files that can be replayed."""
+    archive.export(_read(spark, args.table), *_layout(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +129,19 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, dict(args.broker_option), getattr(args, "retention", None))
+
+
+def _subscription(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(spark, args).subscribe(args.start or "earliest", args.checkpoint)
+
+
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    name = table_name(table)
+    return spark.table(name) if name else spark.read.parquet(table, recursiveFileLookup=True)
+
+
 def _postal_areas(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.postal_areas) if args.postal_areas else None
 

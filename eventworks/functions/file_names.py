@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ DEFAULT_TEMPLATE = "W-P-SS-of-NN"
 # Folder tokens in the order they are replaced, with the offset of their digits in a time like 20240205T105000Z.
 DATE_TOKENS = {"YYYY": 0, "MM": 4, "DD": 6, "HH": 9}
 TEMPLATE_TOKEN = "S+|N+|W|P|[^SNWP]+"
+# The longest time for which a folder keeps its name if it has this token and all before it.
+LONGEST_PERIODS = {"YYYY": 366 * times.DAY, "MM": 31 * times.DAY, "DD": times.DAY, "HH": times.HOUR}
+# What keeps Spark from reading a relative path: a colon, or a name that is missing or starts with . or _.
+UNREADABLE_PATH = r":|(?:^|/)[._]|(?:^|/)$"
 
 _TIME = r"(\d{8}T\d{6}Z)"
 PUBLISHED_NAME = rf"(?s)\A(.*?){_TIME}-{_TIME}-pane-(\d+)-(\d+)-of-(\d+)\.json\z"
@@ -38,7 +43,11 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How one job cuts its lines into files. Options under which two files could share a name are refused."""
+    """How one job cuts its lines into files.
+
+    No two files can share a name. The window is added to a template without ``W`` unless the folders already keep the
+    windows apart, and a later pane is named even if the template has no ``P``.
+    """
 
     folders: str = ""
     prefix: str = DEFAULT_PREFIX
@@ -51,12 +60,10 @@ class FileLayout:
         times.parse_duration(self.window)
         if self.shards < 1:
             raise ValueError(f"the shard count must be at least 1, not {self.shards}")
-        if "W" not in self.template:
-            raise ValueError("the shard template needs a W to tell windows apart")
         if self.shards > 1 and "S" not in self.template:
             raise ValueError("the shard template needs an S to tell shards apart")
         example = self.relative_path(0, 0, 0)
-        if ":" in example or any(part.startswith((".", "_")) for part in example.split("/")):
+        if re.search(UNREADABLE_PATH, example):
             raise ValueError(f"Spark could not read {example!r}: names hold no colon and start with neither . nor _")
 
     @property
@@ -64,7 +71,6 @@ class FileLayout:
         return times.parse_duration(self.window)
 
     def relative_path(self, window_number: int, pane: int, shard: int) -> str:
-        """The path of one file. A later pane is named even if the template has no ``P``, so nothing is replaced."""
         start, end = (
             f"{_EPOCH + timedelta(microseconds=number * self.window_micros):%Y%m%dT%H%M%SZ}".zfill(16)
             for number in (window_number, window_number + 1)
@@ -73,11 +79,30 @@ class FileLayout:
         for token, offset in DATE_TOKENS.items():
             folder = folder.replace(token, end[offset : offset + len(token)])
         values = {"W": f"{start}-{end}", "P": f"pane-{pane}", "S": str(shard), "N": str(self.shards)}
-        template = self.template if pane == 0 or "P" in self.template else f"{self.template}-P"
-        tokens = re.findall(TEMPLATE_TOKEN, template)
+        template = self.template if "W" in self.template or self._has_folder_per_window() else f"{self.template}-W"
+        tokens = re.findall(TEMPLATE_TOKEN, template if pane == 0 or "P" in template else f"{template}-P")
         filled = "".join(values.get(token[0], token).zfill(len(token)) for token in tokens)
         return f"{folder}/{self.prefix}{filled}{self.suffix}".lstrip("/")
 
+    def _has_folder_per_window(self) -> bool:
+        named = takewhile(lambda token: token in self.folders, DATE_TOKENS)
+        return any(self.window_micros >= LONGEST_PERIODS[token] for token in named)
+
+
+def layout_problem(
+    directory: Column, prefix: Column, suffix: Column, template: Column, shards: Column, window_micros: Column
+) -> Column:
+    """Why `FileLayout` would refuse these names for a valid shard count and window, or null."""
+    folders = F.regexp_extract(directory, rf"(?s)[^/]*(?:{'|'.join(DATE_TOKENS)}).*", 0)
+    all_named, names_window = F.lit(True), template.contains("W")
+    for token, period in LONGEST_PERIODS.items():
+        all_named &= folders.contains(token)
+        names_window |= all_named & (window_micros >= period)
+    name = F.concat(prefix, template, F.when(names_window, "").otherwise("-W"), suffix)
+    return F.when((shards > 1) & ~template.contains("S"), "bad_shard_template").when(
+        F.concat_ws("/", folders, name).rlike(UNREADABLE_PATH), "unreadable_file_name"
+    )
+
 
 def split_dated_folder(directory: str) -> tuple[str, str]:
     """Split ``out/YYYY/MM`` into the fixed root ``out`` and the folder template ``YYYY/MM``."""

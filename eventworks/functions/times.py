@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ def duration_micros(text: Column) -> Column:
     return F.when(amount > 0, F.try_multiply(amount, unit))
 
 
+def now_micros() -> int:
+    return time_ns() // 1_000
+
+
 def shifted(time: ColumnOrName, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros)
 

@@ -1,33 +1,37 @@
-"""Jobs on an archive: a tree of windowed, sharded text files."""
+"""Jobs that make and keep an archive: a tree of windowed, sharded text files."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions import times
-from eventworks.functions.file_names import published_name_parts
+from eventworks.functions.file_names import FileLayout, published_name_parts
 from eventworks.operators import messages
+from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import cached, task_slots
 from eventworks.operators.totals import count_and_total
 from eventworks.sinks.tables import SnapshotTable, require_same_rows
-from eventworks.storage import PathLike, SharedPath, materialize
+from eventworks.sinks.text_lines import gathered_by_file
+from eventworks.sinks.windowed_files import WindowedFiles
+from eventworks.storage import CHECKPOINTS_FOLDER, PathLike, SharedPath, materialize
 
 REBUILT_TOTALS = "user_id string, events bigint, v1_total double, files bigint"
 BAD_LINES = "file_path string, reason string, payload string"
 
 
 class DailyFiles(SnapshotTable):
-    """Lines in text files under ``prefix=…/day=…``, all replaced in one step."""
+    """Lines in text files under ``prefix=…/day=…/part=…``, all replaced in one step."""
 
     file_format = "text"
-    partition_by = ("prefix", "day")
+    partition_by = ("prefix", "day", "part")
 
     def __init__(self, spark: SparkSession, path: PathLike):
-        super().__init__(spark, path, "prefix string, day date, line_text string")
+        super().__init__(spark, path, "prefix string, day date, part bigint, line_text string")
 
     def _load(self, *folders: SharedPath) -> DataFrame:
         # A folder name cannot tell an empty value from null, and a prefix is never null.
@@ -35,7 +39,18 @@ class DailyFiles(SnapshotTable):
 
     def lines(self) -> DataFrame:
         """The rows along with each one's ``file_path`` within the current version."""
-        return self.read().withColumn("file_path", F.substring_index(F.input_file_name(), "/", -3))
+        return self.read().drop("part").withColumn("file_path", F.substring_index(F.input_file_name(), "/", -4))
+
+
+def export(events: DataFrame, root: PathLike, layout: FileLayout) -> None:
+    """Write each message of a raw table once, as a JSON line, to files by window of ``publish_time``.
+
+    The folder remembers the export, so running it again with the same layout only completes one that broke off.
+    """
+    spark, name = events.sparkSession, hashlib.sha256(repr(layout).encode()).hexdigest()[:16]
+    lines = distinct_messages(events, "publish_time", messages.event_payload("message_id").alias("line"))
+    files = WindowedFiles(spark, root, layout, SharedPath(spark, root) / f"{CHECKPOINTS_FOLDER}/export-{name}")
+    files.write_all(lines.withColumnsRenamed({"message_id": "line_id", "publish_time": "event_time"}))
 
 
 def published(rows: DataFrame) -> DataFrame:
@@ -45,6 +60,14 @@ def published(rows: DataFrame) -> DataFrame:
     return named.dropna(subset=["window_start", "window_end"])
 
 
+def filed_by_window_end(paths: DataFrame) -> bool:
+    """Whether no published ``file_path`` lies in a folder that is dated before the hour in which its window ends."""
+    end_hour = F.translate(F.substring(times.utc_text("window_end"), 1, 13), "- ", "//")
+    dates = F.regexp_extract_all("file_path", F.lit(r"(?<![^/])\d{4}(?:/\d\d){0,3}(?=/)"), 0)
+    too_early = F.exists(dates, lambda date: date < F.left(end_hour, F.length(date)))
+    return published(paths.select("file_path").distinct()).where(too_early).isEmpty()
+
+
 def lines_between(lines: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The lines of every published file whose window overlaps the half-open range.
 
@@ -62,13 +85,14 @@ def compact(lines: DataFrame, target: DailyFiles, lines_per_file: int = 100_000)
     new_files = F.ceil(F.sum("count").over(Window.partitionBy(*group)) / lines_per_file)
     place = ["file_path", "split_start", "line_text"]
     routed = lookup_join(lines, files.select("file_path", *group, new_files.alias("new_files")), ["file_path"], place)
-    by_file = routed.repartition(4 * task_slots(lines), *group, F.pmod(F.xxhash64(*place), "new_files"))
+    routed = routed.withColumn("part", F.pmod(F.xxhash64(*place), "new_files")).select(*target.schema.names)
+    by_file = gathered_by_file(routed, "line_text", target.partition_by, 4 * task_slots(lines))
 
     def check(written: DataFrame) -> None:
         expected = files.groupBy(*group).agg(F.sum("count").alias("count"))
         require_same_rows(written.groupBy(*group).count(), expected, "compaction changed a line count")
 
-    target.replace(by_file.select(*target.schema.names), check=check)
+    target.replace(by_file, check=check)
 
 
 def rebuild_totals(lines: DataFrame, totals: SnapshotTable, bad_lines: SnapshotTable) -> None:

@@ -14,6 +14,15 @@ def _option(name: str, default: object) -> Column:
     return F.coalesce(name, F.lit(default))
 
 
+def _naming_options() -> dict[str, Column]:
+    return {
+        "shards": _option("num_shards", file_names.DEFAULT_SHARDS),
+        "prefix": _option("filename_prefix", file_names.DEFAULT_PREFIX),
+        "suffix": _option("filename_suffix", file_names.DEFAULT_SUFFIX),
+        "template": _option("shard_template", file_names.DEFAULT_TEMPLATE),
+    }
+
+
 def _window_micros() -> Column:
     return times.duration_micros(_option("window_duration", file_names.DEFAULT_WINDOW))
 
@@ -23,6 +32,12 @@ def option_problem() -> Column:
     return F.when(_window_micros().isNull(), "bad_window_duration").when(F.col("num_shards") < 1, "bad_num_shards")
 
 
+def launch_problem() -> Column:
+    """What would keep a producer's file job from starting, or null. That takes more than names for a manifest."""
+    names = file_names.layout_problem(F.col("output_directory"), **_naming_options(), window_micros=_window_micros())
+    return F.coalesce(F.when(F.col("qps") < 1, "bad_qps"), option_problem(), names)
+
+
 def invalid_producers(producers: DataFrame) -> DataFrame:
     return producers.select("producer_id", option_problem().alias("problem")).dropna()
 
@@ -38,14 +53,8 @@ def tick_windows(ticks: DataFrame, producers: DataFrame) -> DataFrame:
 
 def file_manifest(ticks: DataFrame, producers: DataFrame) -> DataFrame:
     """Folder and name of every shard of every window with ticks, for the producers whose options are valid."""
-    options = producers.where(option_problem().isNull()).select(
-        "producer_id",
-        "output_directory",
-        _option("num_shards", file_names.DEFAULT_SHARDS).alias("shards"),
-        _option("filename_prefix", file_names.DEFAULT_PREFIX).alias("prefix"),
-        _option("filename_suffix", file_names.DEFAULT_SUFFIX).alias("suffix"),
-        _option("shard_template", file_names.DEFAULT_TEMPLATE).alias("template"),
-    )
+    naming = (option.alias(name) for name, option in _naming_options().items())
+    options = producers.where(option_problem().isNull()).select("producer_id", "output_directory", *naming)
     windows = (
         tick_windows(ticks, producers)
         .groupBy("producer_id", "window_start", "window_end")
@@ -96,7 +105,7 @@ def reconcile(file_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per file, how many of its lines are on the topic never, as one message, or as several.
 
     Texts are matched by their SHA-256, so that 32 bytes per row are shuffled rather than every payload. Both sides
-    are counted up first, which keeps a very common line from making a hot key.
+    are counted up first, and a line that very many files have is spread over several tasks.
     """
 
     def digest(text: str) -> Column:
@@ -113,7 +122,7 @@ def reconcile(file_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     return (
-        lines.join(sent, "digest", "left")
+        lookup_join(lines, sent, ["digest"], ["file_path"], "left", like=file_lines.select(digest("line_text")))
         .groupBy("file_path")
         .agg(
             F.sum("lines").alias("lines"),

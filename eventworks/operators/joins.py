@@ -26,12 +26,14 @@ def lookup_join(
 
     The table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are
     shuffled; the rows of each hot key are salted by a hash of ``spread_by`` and meet copies of its table rows. Hot
-    keys are found by sampling ``rows``, or ``like`` if that has the same keys and is cheaper to read.
+    keys are found by sampling ``rows``, or ``like`` if that has the same keys and is cheaper to read. A stream
+    cannot be sampled, so all its keys count as hot.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    is_hot = key_hash_in(on, _hot_key_hashes(like or rows, on))
+    like = like or rows
+    is_hot = F.lit(True) if like.isStreaming else key_hash_in(on, _hot_key_hashes(like, on))
     salts = F.when(is_hot, SALTS_PER_SLOT * task_slots(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     # Keys must hash alike on both sides, which takes equal types.

@@ -23,15 +23,15 @@ from eventworks.operators.shaping import evaluate_once
 from eventworks.schemas import EVENT_FIELDS, LOCATION_FIELDS, MEASURES, RAW_FIELDS, RAW_LOCATION_FIELDS
 
 
-def event_payload() -> Column:
-    """One line of JSON from the event columns. Nulls and non-finite measures are left out."""
+def event_payload(*leading: str) -> Column:
+    """One line of JSON from the ``leading`` and the event columns. Nulls and non-finite measures are left out."""
     location = F.col("location")
     special = {name: finite(name) for name in MEASURES}
     special["location"] = F.when(
         location.isNotNull(), F.struct(*(location[part].alias(part) for part in LOCATION_FIELDS))
     )
     fields = (special.get(name, F.col(name)).alias(name) for name in EVENT_FIELDS)
-    return F.to_json(F.struct(*fields))
+    return F.to_json(F.struct(*leading, *fields))
 
 
 def read_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:

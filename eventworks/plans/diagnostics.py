@@ -20,8 +20,8 @@ def rate_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each producer could be launched, what stands in the way, and how many recorded ticks that affects."""
     producers, specs, areas, ticks = read_tables(spark, data_dir, "producers", "record_specs", "postal_areas", "ticks")
-    option_problem = F.when(F.col("qps") < 1, "bad_qps").otherwise(file_layout.option_problem())
-    judged = Fleet(producers, specs, areas).spec_problems(producers).withColumn("option_problem", option_problem)
+    judged = Fleet(producers, specs, areas).spec_problems(producers)
+    judged = judged.withColumn("option_problem", file_layout.launch_problem())
     return judged.join(ticks.groupBy("producer_id").count(), "producer_id", "left").select(
         "producer_id",
         "spec_id",
@@ -43,7 +43,7 @@ def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many redeliveries slip through for each length of time that message ids are remembered."""
+    """For each length of time that message ids are remembered: the redeliveries missed, and the most ids held."""
     return traffic.redelivery_misses(read_table(spark, data_dir, "topic_messages"))
 
 

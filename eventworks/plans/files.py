@@ -12,7 +12,7 @@ from eventworks.plans.reporting import report_problems
 from eventworks.sinks.tables import SnapshotTable
 from eventworks.sources.tables import read_table, read_tables
 from eventworks.sources.text_files import RestoredTree
-from eventworks.storage import scratch_folder
+from eventworks.storage import PathLike, scratch_folder
 
 
 def assign_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,10 @@ def assign_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_layout.tick_windows(*read_tables(spark, data_dir, "ticks", "producers"))
 
 
-def shard_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_file_manifest(spark: SparkSession, data_dir: str, problems: PathLike | None = None) -> DataFrame:
     """The folder and name of every file that the producers' options call for. Invalid options are reported."""
     producers = read_table(spark, data_dir, "producers")
-    report_problems(file_layout.invalid_producers(producers), "invalid producer options")
+    report_problems(file_layout.invalid_producers(producers), "producers with invalid options", problems)
     return file_layout.file_manifest(read_table(spark, data_dir, "ticks"), producers)
 
 
@@ -44,7 +44,9 @@ def read_archive_time_range(
     end: datetime = datetime(2025, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The archived lines of a time range, read without opening any file outside it."""
-    return archive.lines_between(_archive(spark, data_dir).lines(), start, end)
+    # Earlier folders are not even listed, unless a file has strayed into one.
+    in_order = archive.filed_by_window_end(read_table(spark, data_dir, "file_lines"))
+    return archive.lines_between(_archive(spark, data_dir).lines(dated_from=start if in_order else None), start, end)
 
 
 def compact_windowed_files(spark: SparkSession, data_dir: str) -> DataFrame:

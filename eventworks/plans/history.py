@@ -66,8 +66,9 @@ def append_totals_table(
     attempts: int = 2,
 ) -> DataFrame:
     """A copy of the log with the raw table's totals appended as a new launch. Attempts after the first add nothing."""
-    log = TotalsLog(spark, scratch_folder(spark, "totals"))
-    log.append(read_table(spark, data_dir, "totals_log"), "history")
+    folder = scratch_folder(spark, "totals") / "log"
+    read_table(spark, data_dir, "totals_log").write.parquet(folder.uri)
+    log = TotalsLog(spark, folder)
     launch_id = log.new_launch()
     batch = sum_per_user(spark, data_dir).select(F.col("user_id").cast("string"), "v1_total")
     for _ in range(attempts):

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions.draws import DEFAULT_SEED, Draws
 from eventworks.schemas import QUARANTINE, TOTALS_LOG
-from eventworks.sinks.tables import AppendTable, KeyedTable
-from eventworks.sinks.totals_log import TotalsLog
+from eventworks.sinks import catalog
+from eventworks.sinks.tables import AppendTable, KeyedTable, SummedTable
+from eventworks.sinks.totals_log import TotalsLog, newest_rows
 from eventworks.sources.replay import Replay
 from eventworks.sources.tables import read_table, stream_table
+from eventworks.sources.topics import FolderTopic, Start
 from eventworks.storage import scratch_folder
 from eventworks.streaming import activity, monitors, producing, running_totals, window_totals
+from eventworks.streaming.jobs import Job
 from eventworks.synth.specs import RandomWalk
 from eventworks.synth.walks import Steps
 
@@ -28,11 +33,36 @@ def topic_to_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.newest().select("user_id", "v1_total", "ts")
 
 
+def fan_out_subscriptions(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+    latest_launch: datetime = datetime(2025, 1, 2, tzinfo=UTC),
+) -> DataFrame:
+    """Three totals jobs on one topic, from its beginning, from a time and from now on, each with a named table."""
+    work, database = scratch_folder(spark, "fan-out"), catalog.scratch_database(spark, "subscriptions")
+    topic, deliveries = FolderTopic(spark, work / "topic"), read_table(spark, data_dir, "topic_messages")
+    starts: dict[str, Start] = {"totals_earliest": "earliest", "totals_since": since, "totals_latest": "latest"}
+
+    def subscription(name: str) -> Job:
+        table = f"{catalog.SCHEME}{database}.{name}"
+        log, quarantine = TotalsLog(spark, table), AppendTable(spark, f"{table}_quarantine", QUARANTINE)
+        return running_totals.totals_keeper(topic.subscribe(starts[name], work / name), log, quarantine, work / name)
+
+    arrived_before = F.col("delivery_time") < latest_launch
+    for commit, arriving in (("before", arrived_before), ("after", ~arrived_before)):
+        topic.deliver(deliveries.where(arriving), commit)
+        for name in starts:
+            subscription(name).catch_up()
+    totals = (newest_rows(spark.table(f"{database}.{name}")).withColumn("table_name", F.lit(name)) for name in starts)
+    return reduce(lambda one, other: one.union(other), totals).select("table_name", "user_id", "v1_total")
+
+
 def stream_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log that the totals job appends when the topic arrives one day at a time."""
     work = scratch_folder(spark, "total-updates")
     log = TotalsLog(spark, work / "totals", running_totals.COUNTED_TOTALS_LOG)
-    replay = Replay.by_day(read_table(spark, data_dir, "topic_messages"), "delivery_time")
+    replay = _deliveries_in_order(spark, data_dir)
     replay.run(running_totals.totals_keeper(replay.stream, log, "skip", work / "job"))
     new_events = F.col("events") - F.lag("events", default=0).over(Window.partitionBy("user_id").orderBy("batch_id"))
     return log.read().select("user_id", "batch_day", new_events.alias("new_events"), "v1_total")
@@ -59,7 +89,7 @@ def upsert_current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals that count each message once, however often and however late the topic delivers it again."""
     work, replay = scratch_folder(spark, "unique-totals"), _deliveries_in_order(spark, data_dir)
-    totals = KeyedTable(spark, work / "totals", running_totals.UNIQUE_TOTALS, ["user_id"])
+    totals = SummedTable(spark, work / "totals", running_totals.UNIQUE_TOTALS, ["user_id"])
     replay.run(running_totals.unique_totals_keeper(replay.stream, totals, work / "job"))
     return totals.read()
 
@@ -86,7 +116,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work, replay = scratch_folder(spark, "alerts"), _deliveries_in_order(spark, data_dir)
     alerts = AppendTable(spark, work / "alerts", monitors.ALERTS)
     replay.run(monitors.threshold_monitor(replay.stream, alerts, work / "job"))
-    return alerts.read()
+    return monitors.numbered_alerts(alerts.read())
 
 
 def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +157,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_producer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a producer fell silent for over five seconds, and the burst it came back with."""
-    work, replay = scratch_folder(spark, "stalls"), Replay.in_order(read_table(spark, data_dir, "ticks"), "tick_time")
+    work, replay = scratch_folder(spark, "stalls"), Replay(read_table(spark, data_dir, "ticks"), "tick_time")
     stalls = AppendTable(spark, work / "stalls", monitors.STALLS)
     replay.run(monitors.stall_monitor(replay.stream, stalls, work / "job"))
     return monitors.final_stalls(stalls.read())
@@ -135,7 +165,7 @@ def stream_producer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume_walks(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Continue each producer's drifting walk from the last position that landed, with no jump at the seam."""
-    work, replay = scratch_folder(spark, "walks"), Replay.in_order(read_table(spark, data_dir, "ticks"), "tick_time")
+    work, replay = scratch_folder(spark, "walks"), Replay(read_table(spark, data_dir, "ticks"), "tick_time")
     origins = producing.last_positions(read_table(spark, data_dir, "raw_events"), "v6")
     steps = Steps.drawn(RandomWalk(mean=100, scale=5), Draws(seed, "v6", ["tick_id"]))
     table = AppendTable(spark, work / "walks", producing.RESUMED_WALKS)
@@ -144,7 +174,7 @@ def stream_resume_walks(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 
 def _deliveries_in_order(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_order(read_table(spark, data_dir, "topic_messages"), "delivery_time")
+    return Replay(read_table(spark, data_dir, "topic_messages"), "delivery_time")
 
 
 def _caught_up(aggregate: DataFrame, key: Sequence[str]) -> DataFrame:

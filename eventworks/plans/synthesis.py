@@ -12,7 +12,7 @@ from eventworks.operators.shaping import use_all_cores
 from eventworks.plans.reporting import report_problems
 from eventworks.sources.tables import read_table, read_tables
 from eventworks.sources.ticks import planned_ticks
-from eventworks.storage import scratch_folder
+from eventworks.storage import PathLike, scratch_folder
 from eventworks.synth import specs
 from eventworks.synth.existing_keys import with_existing_key
 from eventworks.synth.fleet import Fleet
@@ -97,10 +97,12 @@ def synth_heavy_tail_walk(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     return Walks(steps).positions(read_table(spark, data_dir, "ticks")).select("tick_id", F.inline(F.array(*rows)))
 
 
-def generate_from_stored_specs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_from_stored_specs(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, problems: PathLike | None = None
+) -> DataFrame:
     """One JSON record per tick, by the stored spec of its producer. Invalid specs are reported and give no records."""
     fleet = Fleet(*read_tables(spark, data_dir, "producers", "record_specs", "postal_areas"), seed)
-    report_problems(fleet.invalid_specs, "invalid spec")
+    report_problems(fleet.invalid_specs, "invalid specs", problems)
     return fleet.messages(read_table(spark, data_dir, "ticks")).select("tick_id", "producer_id", "spec_id", "payload")
 
 

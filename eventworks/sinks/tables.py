@@ -7,18 +7,26 @@ that readers see, and data from earlier runs is never removed.
 
 from __future__ import annotations
 
+import re
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventworks.operators.joins import join_null_safe
-from eventworks.operators.shaping import cached
-from eventworks.storage import OwnPath, PathLike, SharedPath, move_all, unique_name
+from eventworks.sinks import catalog
+from eventworks.storage import DRAFTS_FOLDER, OwnPath, PathLike, SharedPath, move_all, unique_name
 
 MAX_CHANGE_SETS = 8
+# A version is rewritten only once the changes after it have reached this share of its size.
+FOLD_SHARE = 0.5
+# Readers of a folder with one of these logs see only the files that the log lists.
+FOREIGN_LOGS = ("_spark_metadata", "_delta_log", ".hoodie")
 
 Check = Callable[[DataFrame], None]
 
@@ -60,8 +68,10 @@ class Table:
 
     def _write_draft(self, rows: DataFrame, check: Check | None = None) -> OwnPath:
         self._require_schema(rows.schema, "the rows have")
-        self._check_existing_once()
-        draft = OwnPath(self.path / "_drafts")
+        if not self._checked_existing and not self.partition_by:
+            self._check_existing()
+        self._checked_existing = True
+        draft = OwnPath(self.path / DRAFTS_FOLDER)
         try:
             writer = rows.select(*self.schema.names).write.format(self.file_format)
             writer.partitionBy(*self.partition_by).save(draft.path.uri)
@@ -72,11 +82,9 @@ class Table:
             raise
         return draft
 
-    def _check_existing_once(self) -> None:
-        if not self._checked_existing and not self.partition_by:
-            for name in self.path.names()[-1:]:
-                self._require_schema(self.spark.read.parquet((self.path / name).uri).schema, "it already holds")
-        self._checked_existing = True
+    def _check_existing(self) -> None:
+        for name in self.path.names()[-1:]:
+            self._require_schema(self.spark.read.parquet((self.path / name).uri).schema, "it already holds")
 
     def _require_schema(self, schema: StructType, holder: str) -> None:
         def columns(struct: StructType) -> list[str]:
@@ -87,18 +95,72 @@ class Table:
 
 
 class AppendTable(Table):
-    """A table that only grows. ``spark.read.parquet`` reads it too, and then shows each row's ``commit``."""
+    """A table that only grows, in a folder or under a ``catalog:`` name. Any Parquet reader sees all of it.
+
+    In a folder of its own, each commit is a subfolder that appears in one step, and that other readers show as the
+    column ``commit``. A named table, or a folder in which another tool has left plain files, gets plain files too,
+    since subfolders would hide one or the other. They are moved in together, and a retry completes a move that broke off.
+
+    With a ``retention``, commit folders that this object wrote are removed again once they are that old.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: PathLike, schema: StructType | str, retention: timedelta | None = None
+    ):
+        super().__init__(spark, catalog.table_folder(spark, path), schema)
+        self._name, self._retention = catalog.table_name(path), retention
+        self._expiring: deque[tuple[float, OwnPath]] = deque()
+        others = [name for name in self.path.names() if not name.startswith("commit=")]
+        if any("=" in name for name in others) or any((self.path / log).exists() for log in FOREIGN_LOGS):
+            raise ValueError(f"{self.path} has partitions or a log of its own, so its readers would miss new rows")
+        if self._name and self.path.matches("commit=*"):
+            raise ValueError(f"readers of {self._name} would miss the rows in the commit folders of {self.path}")
+        self._plain_files = bool(others or self._name)
+        if self._name:
+            if not spark.catalog.tableExists(self._name):
+                self._check_existing()
+                spark.catalog.createTable(self._name, self.path.uri, "parquet", self.schema)
+            self._require_schema(spark.table(self._name).schema, f"{self._name} has")
 
     def has(self, commit: str) -> bool:
-        return (self.path / f"commit={commit}").exists()
+        return (self.path / (f"_commits/{commit}" if self._plain_files else f"commit={commit}")).exists()
 
     def append(self, rows: DataFrame, commit: str) -> DataFrame:
         """Add the rows unless this commit is already in the table, and return the commit's stored rows."""
+        if self._plain_files:
+            return self._append_files(rows, commit)
         target = self.path / f"commit={commit}"
         if not target.exists():
-            self._write_draft(rows).move_to(target)
+            draft = self._write_draft(rows)
+            draft.move_to(target)
+            if self._retention is not None:
+                self._expire_after(draft)
         return self._load(target)
 
+    def _append_files(self, rows: DataFrame, commit: str) -> DataFrame:
+        """The list of a draft's files is saved before they are moved, and becomes the commit's record afterwards."""
+        pending, done = self.path / f"_commits/_pending-{commit}", self.path / f"_commits/{commit}"
+        own_drafts: list[OwnPath] = []
+
+        def draft_files() -> str:
+            own_drafts.append(draft := self._write_draft(rows))
+            return "\n".join(f"{draft.path.name}/{name}" for name in draft.path.names())
+
+        if not done.exists():
+            drafted = (self.path / f"{DRAFTS_FOLDER}/{file}" for file in pending.remember(draft_files).split())
+            move_all((file, self.path / file.name) for file in drafted if file.exists())
+            pending.move_to(done)
+            for emptied in own_drafts:
+                emptied.remove()
+        if self._name:
+            self.spark.catalog.refreshTable(self._name)
+        return self._load(*(self.path / file.partition("/")[2] for file in done.read_text().split()))
+
+    def _expire_after(self, newest: OwnPath) -> None:
+        while self._expiring and self._expiring[0][0] <= time.monotonic():
+            self._expiring.popleft()[1].remove()
+        self._expiring.append((time.monotonic() + self._retention.total_seconds(), newest))
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path.uri)
 
@@ -129,21 +191,30 @@ class DailyTable(Table):
 
 
 class _Version(NamedTuple):
+    """A folder that stands for the versions from ``first`` to ``number``: the whole table if that is all of them."""
+
+    first: int
     number: int
-    kind: str
     commit: str
 
     @classmethod
     def parse(cls, name: str) -> _Version:
-        number, _, rest = name.partition("-")
-        kind, _, commit = rest.partition("-")
-        if not number.isdigit() or kind not in ("full", "changes"):
+        if not (match := re.fullmatch(r"(\d+)-(?:(full)|changes(\d*))-(.*)", name)):
             raise ValueError(f"{name!r} is not a version of a table")
-        return cls(int(number), kind, commit)
+        number, full, first, commit = match.groups()
+        return cls(0 if full else int(first or number), int(number), commit)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.commit}"
+        kind = "full" if self.first == 0 else "changes" if self.first == self.number else f"changes{self.first}"
+        return f"{self.number:010d}-{kind}-{self.commit}"
+
+
+def _in_force(versions: Sequence[_Version]) -> list[_Version]:
+    current: list[_Version] = []
+    for version in versions:
+        current = [*(older for older in current if older.number < version.first), version]
+    return current
 
 
 class SnapshotTable(Table):
@@ -164,68 +235,70 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, commit: str | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the table. ``check`` sees the written rows first and can stop the change by raising."""
-        self._commit(rows, "full", commit or unique_name(), check)
+        self._commit(rows, commit or unique_name(), first=0, check=check)
 
-    def _commit(self, rows: DataFrame, kind: str, commit: str, check: Check | None = None) -> None:
+    def _commit(self, rows: DataFrame, commit: str, first: int | None = None, check: Check | None = None) -> None:
+        """Add a version that stands for all from ``first`` on, or by default only for itself."""
         earlier = self._versions()
         if any(version.commit == commit for version in earlier):
             return
-        version = _Version(earlier[-1].number + 1 if earlier else 0, kind, commit)
+        number = earlier[-1].number + 1 if earlier else 0
+        version = _Version(number if first is None else first, number, commit)
         folder = self._write_draft(rows, check)
         folder.move_to(self.path / version.name)
-        self._written[version.number] = folder
-        if kind == "full":
-            self._remove_own_versions_before(max((v.number for v in earlier if v.kind == "full"), default=0))
-
-    def _remove_own_versions_before(self, number: int) -> None:
-        """Keep a long run from filling the disk. The snapshot before the newest stays for readers under way."""
-        for old in [written for written in self._written if written < number]:
-            self._written.pop(old).remove()
+        if first is not None:
+            # This keeps a long run from filling the disk. What was in force until now stays for readers under way.
+            for old in set(self._written) - {version.number for version in _in_force(earlier)}:
+                self._written.pop(old).remove()
+        self._written[number] = folder
 
 
 class KeyedTable(SnapshotTable):
     """A snapshot table that also takes changes by key, writing only the changed rows.
 
-    Changes are laid over the last snapshot when the table is read, and folded into a new one every so often.
+    Changes are laid over the last snapshot when the table is read. When there are many, the newest are folded together,
+    and into older versions only once they rival those in size. The work per change so hardly grows with the table.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike, schema: StructType | str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def _current(self) -> list[_Version]:
-        versions = self._versions()
-        return versions[max((i for i, version in enumerate(versions) if version.kind == "full"), default=0) :]
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` is applied in the scans, so a row must satisfy it if the row it replaced did."""
+        return self._combined(_in_force(self._versions()), F.lit(True) if where is None else where)
 
-    def read(self) -> DataFrame:
-        folders = [self.path / version.name for version in self._current()]
-        snapshot = self._load(*folders[:1])
+    def upsert(self, rows: DataFrame, commit: str) -> None:
+        """Replace the stored rows of every key in ``rows``."""
+        self._commit(rows, commit)
+        current = _in_force(self._versions())
+        if len(current) > MAX_CHANGE_SETS:
+            sizes = [(self.path / version.name).total_bytes() for version in current]
+            rivalled = (index for index, size in enumerate(sizes[:-2]) if sum(sizes[index + 1 :]) >= FOLD_SHARE * size)
+            folded = current[next(rivalled, -2) :]
+            self._commit(self._arranged(self._combined(folded, F.lit(True))), unique_name(), folded[0].first)
+
+    def _arranged(self, folded: DataFrame) -> DataFrame:
+        return folded
+
+    def _combined(self, versions: Sequence[_Version], where: Column) -> DataFrame:
+        folders = [self.path / version.name for version in versions]
+        oldest = self._load(*folders[:1]).where(where)
         if len(folders) <= 1:
-            return snapshot
-        changes = self._load(*folders[1:])
+            return oldest
+        changes = self._load(*folders[1:]).where(where)
         if len(folders) > 2:
             version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
             changes = changes.withColumn("_version", version)
             newest = F.max("_version").over(Window.partitionBy(*self.key))
             changes = changes.withColumn("_newest", newest).where("_version = _newest").select(*self.schema.names)
-        return self._overlay(snapshot, changes)
+        return join_null_safe(oldest, changes.select(*self.key), self.key, "left_anti").unionByName(changes)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(changes)
 
-    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows whose key, or whose columns ``on``, occur in ``rows``."""
-        on = list(on or self.key)
-        return join_null_safe(self.read(), rows.select(*on).distinct(), on, "left_semi")
+class SummedTable(KeyedTable):
+    """A keyed table whose changes are added to every column outside the key, so a write need not read anything."""
 
-    def upsert(self, rows: DataFrame, commit: str) -> None:
-        """Replace the stored rows of every key in ``rows``."""
-        self._commit(rows, "changes" if self._versions() else "full", commit)
-        if len(self._current()) > MAX_CHANGE_SETS:
-            self.replace(self.read())
-
-    def accumulate(self, increments: DataFrame, commit: str) -> None:
-        """Add ``increments`` to the stored values of every column outside the key."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        with cached(increments):
-            self.upsert(self.matching(increments).unionByName(increments).groupBy(*self.key).agg(*sums), commit)
+    def _combined(self, versions: Sequence[_Version], where: Column) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        rows = self._load(*(self.path / version.name for version in versions))
+        return rows.groupBy(*self.key).agg(*sums).where(where).select(*self.schema.names)

@@ -4,45 +4,50 @@ from __future__ import annotations
 
 import itertools
 import json
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventworks.functions import times
 from eventworks.functions.file_names import FileLayout
 from eventworks.operators.shaping import task_slots
-from eventworks.storage import OwnPath, PathLike, SharedPath, move_all
+from eventworks.sinks.text_lines import gathered_by_file
+from eventworks.storage import STAGING_FOLDER, OwnPath, PathLike, SharedPath, move_all
 
+STAGED = "line string, event_time timestamp, shard int"
 
-@dataclass
+
+@dataclass(frozen=True)
 class _Progress:
     """One journal entry. It is saved before its ``moves`` are made, so a restart can finish them.
 
-    ``waiting`` maps each open window to the staged folders that hold its lines, and ``moves`` maps staged files to
-    the names they are published under.
+    ``waiting`` maps each staged folder to the first and last window in which it has unpublished lines, and ``moves``
+    maps finished files to the names they are published under.
     """
 
     step: int = -1
     batch_id: int = -1
     clock: int | None = None
-    waiting: dict[str, list[str]] = field(default_factory=dict)
+    waiting: dict[str, tuple[int, int]] = field(default_factory=dict)
     moves: dict[str, str] = field(default_factory=dict)
 
 
 class WindowedFiles:
     """Collects the lines of a stream's batches and publishes each window when the stream's clock passes its end.
 
-    Spark writes each batch to a hidden folder, one file per window and shard. A window that lies within one batch is
-    published by renaming those files; only one that spans batches is read and written a second time. Lines that come
-    after their window was published go to a further pane, so a published file never changes.
+    Every task stages its own lines as Parquet in a hidden folder, with no shuffle. A line is shuffled once, to its
+    shard's file, when its window closes. Lines that come after their window was published go to a further pane, so a
+    published file never changes.
     """
 
     def __init__(self, spark: SparkSession, root: PathLike, layout: FileLayout, journal: PathLike):
         self.spark = spark
         self.root = SharedPath(spark, root).make_folder()
         self.layout = layout
-        self._staging = self.root / "_staging"
+        self._staging = self.root / STAGING_FOLDER
         self._journal = SharedPath(spark, journal)
         self._own_folders: dict[str, OwnPath] = {}
         self._own_entry: OwnPath | None = None
@@ -51,90 +56,105 @@ class WindowedFiles:
             self._progress = _Progress(**json.loads((self._journal / name).read_text()))
         self._moves_made = False
 
-    def write(self, lines: DataFrame, batch_id: int, clock: int | None) -> None:
-        """Take a batch of ``line``, ``event_time`` and ``line_id``; ``clock`` is the stream's time in microseconds."""
+    def write(self, lines: DataFrame, batch_id: int, clock: int | None = None) -> None:
+        """Take a batch of ``line``, ``event_time`` and ``line_id``.
+
+        ``clock`` is the stream's time in microseconds, by default the batch's latest ``event_time``.
+        """
         self._finish_moves()
         if batch_id <= self._progress.batch_id:
             return
-        staged = self._stage(
-            lines.select(
-                "line",
-                times.window_number("event_time", self.layout.window_micros).alias("window"),
-                F.pmod(F.xxhash64("line_id"), F.lit(self.layout.shards)).alias("shard"),
-            )
-        )
+        folder = self._new_folder("lines")
+        self._sharded(lines).write.parquet(folder.uri)
+        micros, length = F.unix_micros("event_time"), self.layout.window_micros
+        earliest, latest = self._staged([folder.name]).agg(F.min(micros), F.max(micros)).first()
         waiting = dict(self._progress.waiting)
-        for window in (self._staging / staged).names():
-            waiting[window] = [*waiting.get(window, []), staged]
-        clock = max((time for time in (clock, self._progress.clock) if time is not None), default=None)
-        closed = [w for w in waiting if clock is not None and (_value(w) + 1) * self.layout.window_micros <= clock]
-        self._publish(closed, _Progress(self._progress.step + 1, batch_id, clock, waiting))
+        if latest is not None:
+            waiting[folder.name] = (earliest // length, latest // length)
+        known_times = (time for time in (latest if clock is None else clock, self._progress.clock) if time is not None)
+        clock = max(known_times, default=None)
+        progress = replace(self._progress, batch_id=batch_id, clock=clock, waiting=waiting)
+        self._close_windows(progress, before=(clock or 0) // length)
 
     def close(self) -> None:
         """Publish the windows that are still open. Call it when the input has ended."""
         self._finish_moves()
-        last = self._progress
-        if last.waiting:
-            self._publish(list(last.waiting), _Progress(last.step + 1, last.batch_id, last.clock, dict(last.waiting)))
-
-    def _stage(self, lines: DataFrame) -> str:
-        folder = OwnPath(self._staging, "lines")
-        by_file = lines.repartition(max(task_slots(lines), self.layout.shards), "window", "shard")
-        by_file.write.partitionBy("window", "shard").option("maxRecordsPerFile", 0).text(folder.path.uri)
-        self._own_folders[folder.path.name] = folder
-        return folder.path.name
-
-    def _publish(self, windows: list[str], progress: _Progress) -> None:
-        pieces = {window: progress.waiting.pop(window) for window in windows}
-        scattered = [f"{folder}/{window}" for window, folders in pieces.items() if folders[1:] for folder in folders]
-        merged = self._merge(scattered) if scattered else None
-        for window, folders in pieces.items():
-            progress.moves |= self._name_files(merged if folders[1:] else folders[0], window)
-        self._save(progress)
+        if waiting := self._progress.waiting:
+            self._close_windows(self._progress, before=max(last for _, last in waiting.values()) + 1)
+
+    def write_all(self, lines: DataFrame) -> None:
+        """Publish a whole table as the only batch, with no staging. Doing so again just completes a broken attempt."""
         self._finish_moves()
+        if self._progress.batch_id < 0:
+            self._publish(replace(self._progress, batch_id=0), [self._sharded(lines)])
 
-    def _save(self, progress: _Progress) -> None:
+    def _sharded(self, lines: DataFrame) -> DataFrame:
+        shard = F.pmod(F.xxhash64("line_id"), F.lit(self.layout.shards)).cast("int")
+        return lines.select("line", "event_time", shard.alias("shard"))
+
+    def _window(self) -> Column:
+        return times.window_number("event_time", self.layout.window_micros)
+
+    def _new_folder(self, label: str) -> SharedPath:
+        folder = OwnPath(self._staging, label)
+        self._own_folders[folder.path.name] = folder
+        return folder.path
+
+    def _staged(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(STAGED).parquet(*((self._staging / folder).uri for folder in folders))
+
+    def _close_windows(self, progress: _Progress, before: int) -> None:
+        due, waiting = defaultdict(list), {}
+        for folder, (first, last) in progress.waiting.items():
+            if first < before:
+                due[first].append(folder)
+            if last >= before:
+                waiting[folder] = (max(first, before), last)
+        parts = [self._staged(folders).where(self._window().between(first, before - 1)) for first, folders in due.items()]
+        self._publish(replace(progress, waiting=waiting), parts)
+
+    def _publish(self, progress: _Progress, parts: list[DataFrame]) -> None:
+        moves = self._write_files(reduce(lambda one, other: one.union(other), parts)) if parts else {}
+        progress = replace(progress, step=progress.step + 1, moves=moves)
         entry = OwnPath(self._journal, "_entry")
         entry.path.write_text(json.dumps(asdict(progress)))
         entry.move_to(self._journal / f"{progress.step:010d}.json")
         if self._own_entry:
             self._own_entry.remove()
         self._own_entry, self._progress, self._moves_made = entry, progress, False
+        self._finish_moves()
 
-    def _merge(self, window_folders: list[str]) -> str:
-        paths = [(self._staging / folder).uri for folder in window_folders]
-        lines = self.spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n")
-        window, shard = (
-            F.regexp_extract("_metadata.file_path", r"/window=(-?\d+)/shard=(\d+)/[^/]*\z", group) for group in (1, 2)
-        )
-        return self._stage(lines.select(F.col("value").alias("line"), window.alias("window"), shard.alias("shard")))
-
-    def _name_files(self, folder: str, window: str) -> dict[str, str]:
-        """Staged path to published path for one window, in the first pane that has no file yet."""
-
-        def path(pane: int, shard: int) -> str:
-            return self.layout.relative_path(_value(window), pane, shard)
-
-        def is_free(pane: int) -> bool:
-            return not any((self.root / path(pane, shard)).exists() for shard in range(self.layout.shards))
-
-        pane = next(filter(is_free, itertools.count()))
-        return {
-            f"{folder}/{window}/{shard}/{name}": path(pane, _value(shard))
-            for shard in (self._staging / f"{folder}/{window}").names()
-            for name in (self._staging / f"{folder}/{window}/{shard}").names()
-        }
+    def _write_files(self, lines: DataFrame) -> dict[str, str]:
+        """Write one file per window and shard, and name each for the first pane of its window that has no file yet."""
+        folder, shards = self._new_folder("files"), self.layout.shards
+        numbered = lines.select("line", (self._window() * shards + F.col("shard")).alias("file"))
+        by_file = gathered_by_file(numbered, "line", ["file"], max(task_slots(lines), shards))
+        by_file.write.partitionBy("file").option("maxRecordsPerFile", 0).text(folder.uri)
+
+        @cache
+        def published_in(parent: str) -> set[str]:
+            return set((self.root / parent).names())
+
+        @cache
+        def free_pane(window: int) -> int:
+            for pane in itertools.count():
+                paths = (self.layout.relative_path(window, pane, shard).rpartition("/") for shard in range(shards))
+                if not any(name in published_in(parent) for parent, _, name in paths):
+                    return pane
+
+        moves = {}
+        for written in folder.matches("file=*/part-*"):
+            window, shard = divmod(int(written.partition("/")[0].removeprefix("file=")), shards)
+            moves[f"{folder.name}/{written}"] = self.layout.relative_path(window, free_pane(window), shard)
+        return moves
 
     def _finish_moves(self) -> None:
         if self._moves_made:
             return
-        moves = ((self._staging / staged, self.root / published) for staged, published in self._progress.moves.items())
-        move_all(move for move in moves if move[0].exists())
+        moves = self._progress.moves
+        for folder in {written.partition("/")[0] for written in moves}:
+            left = self._staging.matches(f"{folder}/file=*/part-*")
+            move_all((self._staging / written, self.root / moves[written]) for written in left)
         self._moves_made = True
-        needed = set(itertools.chain.from_iterable(self._progress.waiting.values()))
-        for name in set(self._own_folders) - needed:
+        for name in set(self._own_folders) - set(self._progress.waiting):
             self._own_folders.pop(name).remove()
-
-
-def _value(partition_folder: str) -> int:
-    return int(partition_folder.partition("=")[2])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from eventworks import schemas
 from eventworks.operators.shaping import batch_bytes, estimated_bytes, use_all_cores
+from eventworks.storage import glob_escaped
 
 # Jobs parse or generate a record for every row of these tables.
 COSTLY_PER_ROW = ("topic_messages", "ticks")
@@ -42,6 +41,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's own files as a stream, in no particular order and in batches sized to the cluster."""
     table = read_table(spark, data_dir, name)
     # The file source wants a folder or a pattern, and a pattern also matches a table that is a single file.
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
+    pattern = f"{glob_escaped(str(data_dir))}/{{{name}.parquet}}"
     stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
     return use_all_cores(stream, estimated_bytes(table)) if name in COSTLY_PER_ROW else stream

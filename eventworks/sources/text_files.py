@@ -1,34 +1,55 @@
 """Trees of text files as rows of lines, and the way back from a table of lines to a tree.
 
-As everywhere in Spark, files and folders whose name starts with ``.`` or ``_`` count as unfinished and are not read.
+Files in any folder are read, except in those where a writer keeps unfinished work. As everywhere in Spark, a file whose
+own name starts with ``.`` or ``_`` is not data.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import count, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventworks.functions.columns import floor_div, using
 from eventworks.operators.shaping import batch_bytes, task_slots
-from eventworks.storage import PathLike, SharedPath, move_all, scratch_folder
+from eventworks.sinks.text_lines import BYTE_ORDER_MARK
+from eventworks.storage import WORK_FOLDERS, PathLike, SharedPath, glob_escaped, scratch_folder
 
 ANY_DEPTH = "/**/"
-MIN_VOLUME_LINES = 5_000
-BYTE_ORDER_MARK = "\ufeff"
+VOLUME_LINES = 250_000
+# The end of a path like archive/2024/12/31/23, or of one of its parents down to the year.
+DATED_FOLDER = r"(?:^|/)(\d{4}(?:/\d\d){0,3})$"
+
+_HIDDEN = "[._]*"
+_WORK_FOLDER = f"(?:{'|'.join(WORK_FOLDERS)})"
 
 
 def watch_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``line_text`` of the files that match a glob, now or later. In ``root/**/name`` the stars match any folders."""
+    """``line_text`` of the files that match a glob, now or later. In ``root/**/name`` the stars match any folders.
+
+    A folder whose name starts with ``.`` or ``_`` and that appears later is noticed at once directly under the root
+    or at a depth that had such a folder when the job started, and otherwise at the job's next start.
+    """
     root, any_depth, name = pattern.partition(ANY_DEPTH)
     if "/" in name:
         raise ValueError(f"only a file name can follow {ANY_DEPTH} in {pattern!r}")
     # A file keeps the time it was written when it is moved in, so even an old one can be new to this job.
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if any_depth:
-        reader = reader.option("pathGlobFilter", name)
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).text(root).select(F.col("value").alias("line_text"))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    if not any_depth:
+        return reader.text(root).select(F.col("value").alias("line_text"))
+    top = SharedPath(spark, root)
+    depths = {0, *(hidden.count("/") - top.uri.count("/") - 1 for hidden in _hidden_entries(spark, top.uri))}
+    roots = ",".join([top.name, *(f"{top.name}/{'*/' * depth}{_HIDDEN}" for depth in sorted(depths))])
+    files = reader.option("pathGlobFilter", name).text(f"{top.parent}/{{{roots}}}")
+    unfinished = F.col("_metadata.file_path").rlike(rf"^(?:[^/]*/){{{top.uri.count('/') + 1},}}{_WORK_FOLDER}/")
+    return files.where(~unfinished).select(F.col("value").alias("line_text"))
 
 
 class FileTree:
@@ -40,20 +61,37 @@ class FileTree:
 
     def pattern(self, name_glob: str) -> str:
         """The `watch_lines` pattern for files of that name anywhere in the tree."""
-        return f"{self.root}{ANY_DEPTH}{name_glob}"
+        return f"{glob_escaped(self.root.uri)}{ANY_DEPTH}{name_glob}"
 
-    def lines(self, name_glob: str = "*") -> DataFrame:
+    def lines(self, name_glob: str = "*", dated_from: datetime | None = None) -> DataFrame:
         """``file_path`` below the root, ``line_text``, and the ``split_start`` of the part of the file it is in.
 
         A filter on ``file_path`` alone is applied to the file listing, so the files it rules out are never opened.
+        With ``dated_from``, folders named ``YYYY/MM/DD/HH`` for an earlier UTC hour are not even listed.
         """
-        files = self.spark.read.text(self.root.uri, recursiveFileLookup=True, pathGlobFilter=name_glob)
+        folders = [self.root]
+        if dated_from:
+            folders = self._not_before(self.root, f"{dated_from.astimezone(UTC):%Y/%m/%d/%H}")
+        roots = [glob_escaped(folder.uri) for folder in folders]
+        roots += [glob_escaped(hidden) for root in roots for hidden in _hidden_entries(self.spark, root)]
+        files = self.spark.read.schema("value string").text(roots, recursiveFileLookup=True, pathGlobFilter=name_glob)
         return files.select(
             self._relative_path(_percent_decoded(F.col("_metadata.file_path"))).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
 
+    def _not_before(self, folder: SharedPath, hour: str) -> list[SharedPath]:
+        """The fewest paths that cover a folder without its folders that are dated before the hour."""
+        dated = re.search(DATED_FOLDER, folder.uri.removeprefix(self.root.uri))
+        if dated and not hour.startswith(f"{dated[1]}/"):
+            return [folder] if dated[1] >= hour[: len(dated[1])] else []
+        if folder.name.endswith(".json"):
+            return [folder]
+        entries = [folder / name for name in folder.matches("*") if name not in WORK_FOLDERS]
+        kept = [path for entry in entries for path in self._not_before(entry, hour)]
+        return [folder] if kept == entries else kept
+
     def _relative_path(self, uri: Column) -> Column:
         return F.substr(uri, F.lit(len(self.root.uri.rstrip("/")) + 2))
 
@@ -61,33 +99,31 @@ class FileTree:
 class RestoredTree(FileTree):
     """Real files made from a table of ``file_path``, ``line_no`` and ``line_text``, in scratch space.
 
-    The paths come from data, so whatever could hide a file or lead out of the tree is percent-encoded on disk. A very
-    long file is written by several tasks, as files of the same path in numbered volumes. `lines` undoes both.
+    Tasks write the files under their own names. The paths come from data, so whatever could hide a file or lead out of
+    the tree is percent-encoded on disk. A very long file is written by several tasks, as files of the same path in
+    numbered volumes. `lines` undoes both.
     """
 
     def __init__(self, file_lines: DataFrame):
-        folder = scratch_folder(file_lines.sparkSession, "tree")
-        super().__init__(file_lines.sparkSession, (folder / "volumes").make_folder())
-        path, text = _safe_path(F.col("file_path")), F.col("line_text")
-        volume_lines = max(MIN_VOLUME_LINES, file_lines.count() // (4 * task_slots(file_lines)))
-        # Readers drop a byte order mark at the start of a file, so such a line gets a volume and a mark of its own.
-        marked = text.startswith(BYTE_ORDER_MARK)
-        volume = F.when(marked, F.concat(F.lit("line"), F.col("line_no").cast("string"))).otherwise(
-            floor_div(F.col("line_no"), volume_lines).cast("string")
-        )
-        placed = file_lines.select(
-            F.concat(volume, F.lit("/"), path).alias("target"),
-            "line_no",
-            F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text).alias("line_text"),
-        )
-        staged = folder / "staged"
+        super().__init__(file_lines.sparkSession, scratch_folder(file_lines.sparkSession, "tree"))
+        files, root = self.root.for_tasks()
+        mark = BYTE_ORDER_MARK.encode()
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for target, lines in groupby(rows, itemgetter(0)):
+                files.create_dir(f"{root}/{target.rpartition('/')[0]}")
+                with files.open_output_stream(f"{root}/{target}", compression=None, buffer_size=1 << 16) as stream:
+                    for number, (_, line) in enumerate(lines):
+                        # Readers drop one byte order mark at the start of a file.
+                        stream.write(mark * (number == 0 and line.startswith(mark)) + line + b"\n")
+            yield from ()
+
+        volume = floor_div(F.col("line_no"), VOLUME_LINES)
+        placed = file_lines.withColumn("target", F.format_string("v%d/%s", volume, _safe_path(F.col("file_path"))))
         in_order = placed.repartition(task_slots(placed), "target").sortWithinPartitions("target", "line_no")
-        in_order.drop("line_no").write.partitionBy("target").option("maxRecordsPerFile", 0).text(staged.uri)
-        move_all(
-            (staged / f"{target}/{name}", self.root / unquote(target.removeprefix("target=")))
-            for target in staged.names()
-            for name in (staged / target).names()
-        )
+        written = in_order.select("target", F.col("line_text").cast("binary")).mapInArrow(write, "target string")
+        written.write.format("noop").mode("append").save()
 
     def _relative_path(self, uri: Column) -> Column:
         def original(path: Column) -> Column:
@@ -96,10 +132,23 @@ class RestoredTree(FileTree):
         return using(super()._relative_path(uri), original)
 
 
+def _hidden_entries(spark: SparkSession, root_glob: str) -> Iterator[str]:
+    """What Spark's own listing would pass over under a root, and so has to be given as further roots."""
+    for depth in count(1):
+        entries = SharedPath(spark, root_glob + "/*" * depth).expand_glob()
+        for entry in entries:
+            below_root = entry.split("/")[-depth:]
+            is_marker = below_root[-1] == "_SUCCESS" or entry.endswith(".crc")
+            if below_root[-1].startswith((".", "_")) and not is_marker and set(below_root).isdisjoint(WORK_FOLDERS):
+                yield entry
+        if not entries:
+            return
+
+
 def _safe_path(path: Column) -> Column:
-    """Encode ``%`` and ``:``, and put ``%_`` before a name that is empty or starts with ``.`` or ``_``."""
+    """Encode ``%`` and ``:``, and put ``%_`` before a name that is empty, leads upwards or would hide the file."""
     encoded = F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
-    return F.regexp_replace(encoded, r"(?<![^/])(?=[._/]|\z)", "%_")
+    return F.regexp_replace(encoded, rf"(?<![^/])(?=(?:\.{{0,2}}|{_WORK_FOLDER})/|(?:[._][^/]*)?\z)", "%_")
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -8,17 +8,24 @@ from __future__ import annotations
 
 import copy
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARALLEL_RENAMES = 16
 
+# Folders inside an output in which this library or Spark keeps unfinished work and state.
+STAGING_FOLDER, DRAFTS_FOLDER, CHECKPOINTS_FOLDER = "_staging", "_drafts", "_checkpoints"
+WORK_FOLDERS = (STAGING_FOLDER, DRAFTS_FOLDER, CHECKPOINTS_FOLDER, "_temporary", "_spark_metadata")
+
 
 class SharedPath:
     """A file or folder, addressed the way Spark's own readers and writers address it."""
@@ -55,16 +62,38 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> SharedPath:
         self._fs.mkdirs(self._path)
         return self
 
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would see: those that start with neither ``_`` nor ``.``."""
-        if not self.exists():
+        return [name for name in self.matches("*") if not name.startswith(("_", "."))]
+
+    def matches(self, glob: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob."""
+        found = self._expand(f"{glob_escaped(self.uri)}/{glob}")
+        return sorted("/".join(uri.split("/")[-glob.count("/") - 1 :]) for uri in found)
+
+    def expand_glob(self) -> list[str]:
+        """The addresses that this one matches when it is read as a glob."""
+        return self._expand(self.uri)
+
+    def _expand(self, glob: str) -> list[str]:
+        """The whole listing is fetched from the JVM as one string, because a call for each entry is slow."""
+        statuses, jvm = self._fs.globStatus(self._new_path(glob)), self.spark.sparkContext._jvm
+        if not statuses:
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The file system and path by which Python code on the executors can reach this place."""
+        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", self.uri, re.DOTALL).groups("")
+        return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this entry, refusing to replace anything."""
@@ -125,6 +154,10 @@ class OwnPath:
         self.path.make_folder()._fs.deleteOnExit(self.path._path)
 
 
+def glob_escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -143,11 +176,14 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
 
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
-    """The folder that the session names for checkpoints. Only a single-machine session may do without one."""
+    """The folder that the session names for checkpoints. Only a single-machine session may do without one.
+
+    That session gets a new temporary folder, which serves for scratch space but not for resuming a job.
+    """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return SharedPath(spark, configured)
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventworks-"))
     return SharedPath(spark, context.getCheckpointDir())

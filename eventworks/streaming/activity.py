@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventworks.functions import times
@@ -23,8 +23,16 @@ class SessionTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: PathLike):
         super().__init__(spark, path, f"user_id bigint, {_SPAN}", ["user_id", "first_time"])
 
-    def read(self) -> DataFrame:
-        return super().read().where(F.col("events") > 0)
+    def read(self, where: Column | None = None) -> DataFrame:
+        return super().read(where).where(F.col("events") > 0)
+
+    def touching(self, start_micros: int, end_micros: int) -> DataFrame:
+        """The sessions that overlap a closed range of time. Parquet's statistics rule out the files of other times."""
+        start, end = (F.timestamp_micros(F.lit(micros)) for micros in (start_micros, end_micros))
+        return self.read((F.col("last_time") >= start) & (F.col("first_time") <= end))
+
+    def _arranged(self, folded: DataFrame) -> DataFrame:
+        return folded.orderBy("last_time")
 
 
 def session_keeper(
@@ -36,8 +44,14 @@ def session_keeper(
     """
 
     def update(batch: Batch) -> None:
-        new = activity_spans(batch.rows, "publish_time", gap_micros).withColumn("is_new", F.lit(True))
-        stored = sessions.matching(batch.rows, ["user_id"]).withColumn("is_new", F.lit(False))
+        with cached(activity_spans(batch.rows, "publish_time", gap_micros)) as spans:
+            start, end = spans.agg(F.min(F.unix_micros("first_time")), F.max(F.unix_micros("last_time"))).first()
+            if start is not None:
+                nearby = sessions.touching(start - gap_micros, end + gap_micros)
+                sessions.upsert(changes(spans, nearby.join(spans, "user_id", "left_semi")), batch.commit)
+
+    def changes(new: DataFrame, stored: DataFrame) -> DataFrame:
+        new, stored = new.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))
         absorbed = ~F.col("is_new") & (F.col("first_time") != F.col("session"))
         # Every span counts towards its session. An absorbed session also leaves an empty row under its old start.
         starts = F.when(absorbed, F.array("session", "first_time")).otherwise(F.array("session"))
@@ -49,7 +63,7 @@ def session_keeper(
             .groupBy("user_id", "first_time")
             .agg(*merged_span(), F.max(F.col("is_new") | ~counts).alias("changed"))
         )
-        sessions.upsert(changed.where("changed").drop("changed"), batch.commit)
+        return changed.where("changed").drop("changed")
 
     needed = events.select("user_id", "publish_time", "v1")
     return Job(events.sparkSession, checkpoint).output(needed, update)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventworks.operators.shaping import cached
-from eventworks.sinks.tables import AppendTable, SnapshotTable
+from eventworks.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from eventworks.storage import PathLike, SharedPath, unique_name
 
 POLL_SECONDS = 0.05
@@ -81,21 +81,26 @@ class Job:
         self._writer = writer.option("checkpointLocation", (self.checkpoint / "query").uri)
         return self
 
-    def outputs(self, branches: Sequence[Branch], mode: str, last_table: AppendTable) -> Job:
+    def outputs(self, branches: Sequence[Branch], mode: str, last_table: AppendTable | SnapshotTable) -> Job:
         """Like `output`, for several branches of one stream that advance together and are written in turn."""
         if len(branches) == 1:
             return self.output(*branches[0], mode, last_table)
-        by_tag = {f"branch{index}": branch for index, branch in enumerate(branches)}
-        tagged = (branch.rows.select(F.struct("*").alias(tag)) for tag, branch in by_tag.items())
 
         def write(batch: Batch) -> None:
             with cached(batch.rows) as rows:
                 for tag, branch in by_tag.items():
                     branch.write(batch._replace(rows=rows.where(F.col(tag).isNotNull()).select(f"{tag}.*")))
 
+        by_tag = {f"branch{index}": branch for index, branch in enumerate(branches)}
+        tagged = (branch.rows.select(F.struct("*").alias(tag)) for tag, branch in by_tag.items())
         union = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
         return self.output(union, write, mode, last_table)
 
+    def mirror(self, aggregate: DataFrame, table: KeyedTable) -> Job:
+        """Make the job keep ``table`` equal to a streaming aggregation. A batch writes just the groups it changes."""
+        changed = aggregate.select(*table.schema.names)
+        return self.output(changed, lambda batch: table.upsert(batch.rows, batch.commit), "update", last_table=table)
+
     def on_finish(self, action: Callable[[], None]) -> Job:
         self._on_finish = action
         return self
@@ -150,6 +155,12 @@ def _shuffles_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def wait_for_batches(query: StreamingQuery, batches: int) -> None:
+    """Wait until a query has finished that many batches with input, or has stopped."""
+    while query.isActive and sum(progress["numInputRows"] > 0 for progress in query.recentProgress) < batches:
+        time.sleep(POLL_SECONDS)
+
+
 def _wait_for_batch_end(query: StreamingQuery) -> None:
     def last_start() -> str | None:
         return query.lastProgress and query.lastProgress["timestamp"]

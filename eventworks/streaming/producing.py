@@ -45,7 +45,7 @@ def file_producer(
     def write(batch: Batch, progress: DataFrame) -> None:
         messages = generator.messages(batch.rows, progress)
         lines = messages.selectExpr("payload AS line", "tick_time AS event_time", "tick_id AS line_id")
-        files.write(lines, batch.number, batch.latest("tick_time"))
+        files.write(lines, batch.number)
 
     return _walking(job, ticks, generator, write).on_finish(files.close)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from eventworks.schemas import RAW_FIELDS
 from eventworks.sinks.tables import AppendTable
 from eventworks.sinks.windowed_files import WindowedFiles
 from eventworks.sources.topics import Topic
-from eventworks.storage import PathLike
+from eventworks.storage import PathLike, SharedPath
 from eventworks.streaming.jobs import Batch, Job
 
 
@@ -39,6 +42,17 @@ def lander(deliveries: DataFrame, table: AppendTable, quarantine: AppendTable, c
     return Job(deliveries.sparkSession, checkpoint).output(read, land)
 
 
+def table_successor(topic: Topic, table: AppendTable, quarantine: AppendTable, checkpoint: PathLike) -> Job:
+    """A `lander` of what was published after the table's newest row. That time is fixed when the job first starts."""
+
+    def end_of_table() -> str:
+        return json.dumps(table.read().agg(F.max(F.unix_micros("publish_time"))).first()[0])
+
+    end = json.loads((SharedPath(table.spark, checkpoint) / "end_of_table").remember(end_of_table))
+    start = "earliest" if end is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=end + 1)
+    return lander(topic.subscribe(start), table, quarantine, checkpoint)
+
+
 def archiver(deliveries: DataFrame, root: PathLike, layout: FileLayout, checkpoint: PathLike) -> Job:
     """Write every payload as one line to files by window of ``publish_time``, with its line breaks made spaces.
 

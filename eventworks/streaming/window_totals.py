@@ -1,4 +1,7 @@
-"""Jobs that keep a table of totals per time window up to date. Windows are stored from their first row on."""
+"""Jobs that keep a table of totals per time window up to date. Windows are stored from their first row on.
+
+The totals live in Spark's state store. A batch writes the windows that it changes and reads no stored ones.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,13 @@ from pyspark.sql import functions as F
 
 from eventworks.functions import times
 from eventworks.operators import messages
-from eventworks.operators.shaping import cached
+from eventworks.operators.joins import lookup_join
+from eventworks.operators.shaping import shared
 from eventworks.operators.sketches import user_sketch
 from eventworks.operators.totals import count_and_total
 from eventworks.sinks.tables import AppendTable, KeyedTable
 from eventworks.storage import PathLike
-from eventworks.streaming.jobs import Batch, Job
+from eventworks.streaming.jobs import Batch, Branch, Job
 
 AREA_TOTALS = "hour_start timestamp, zip string, latitude string, longitude string, events bigint, v1_total double"
 AREA_KEY = ("hour_start", "zip", "latitude", "longitude")
@@ -47,24 +51,24 @@ def live_table(
     """A table that mirrors a streaming aggregation, and the job that writes each batch's changed groups to it."""
     job = Job(aggregate.sparkSession, checkpoint)
     table = KeyedTable(job.spark, path, aggregate.schema, key)
-    job.output(aggregate, lambda batch: table.upsert(batch.rows, batch.commit), "update", last_table=table)
-    return job, table
+    return job.mirror(aggregate, table), table
 
 
 def area_totals_keeper(events: DataFrame, postal_areas: DataFrame, totals: KeyedTable, checkpoint: PathLike) -> Job:
     """Keep hourly events and totals per postal area, with its coordinates. Events in no known area share a null zip.
 
-    A batch is summed up before it is joined, so the join sees one row per hour and zip however busy an area is.
+    Events meet only the list of zips; the coordinates are joined to the totals that a batch has changed.
     """
-    areas = postal_areas.withColumn("given_zip", F.col("zip"))
+    known_zips = postal_areas.selectExpr("zip", "zip AS given_zip")
     hour_start = times.window_start("publish_time", times.HOUR).alias("hour_start")
 
     def update(batch: Batch) -> None:
-        sums = batch.rows.groupBy("hour_start", "given_zip").agg(*count_and_total())
-        totals.accumulate(sums.join(areas, "given_zip", "left").select(*totals.schema.names), batch.commit)
+        totals.upsert(batch.rows.join(postal_areas, "zip", "left").select(*totals.schema.names), batch.commit)
 
-    needed = events.select(hour_start, F.col("location.zip").alias("given_zip"), "v1")
-    return Job(events.sparkSession, checkpoint).output(needed, update)
+    needed = events.select(hour_start, F.col("location.zip").alias("given_zip"), "message_id", "v1")
+    placed = lookup_join(needed, known_zips, ["given_zip"], ["message_id"], "left")
+    sums = placed.groupBy("hour_start", "zip").agg(*count_and_total())
+    return Job(events.sparkSession, checkpoint).output(sums, update, "update", last_table=totals)
 
 
 def late_window_keeper(
@@ -83,16 +87,14 @@ def late_window_keeper(
     start = times.window_start("publish_time", window_micros)
     overdue = times.micros_between(start, "delivery_time") - window_micros
     outcome = F.when(overdue < 0, "on_time").when(overdue < lateness_micros, "late").otherwise("dropped")
-    judged = messages.user_amounts(deliveries).withColumns({"window_start": start, "outcome": outcome})
-    is_dropped = F.col("outcome") == "dropped"
-
-    def update(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            dropped.append(rows.where(is_dropped).select(*dropped.schema.names), batch.commit)
-            increments = rows.groupBy("window_start", "user_id").agg(
-                *(F.count_if(F.col("outcome") == name).alias(name) for name in ("on_time", "late", "dropped")),
-                F.sum(F.when(is_dropped, 0.0).otherwise(F.col("v1"))).alias("v1_total"),
-            )
-            windows.accumulate(increments, batch.commit)
-
-    return Job(deliveries.sparkSession, checkpoint).output(judged, update)
+    judged = messages.user_amounts(deliveries).select(*dropped.schema.names, start.alias("window_start"))
+    judged, is_dropped = shared(judged), outcome == "dropped"
+    totals = judged.groupBy("window_start", "user_id").agg(
+        *(F.count_if(outcome == name).alias(name) for name in ("on_time", "late", "dropped")),
+        F.sum(F.when(is_dropped, 0.0).otherwise(F.col("v1"))).alias("v1_total"),
+    )
+    branches = [
+        Branch.appending(judged.where(is_dropped), dropped),
+        Branch(totals, lambda batch: windows.upsert(batch.rows, batch.commit)),
+    ]
+    return Job(deliveries.sparkSession, checkpoint).outputs(branches, "update", last_table=windows)

@@ -1,28 +1,31 @@
 """The commands, chained the way a user would, against the real clock."""
 
 import json
+import os
+import subprocess
+import sys
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
 from eventworks import cli
 from eventworks.maintenance import archive
 from eventworks.plans import flows
+from eventworks.sinks.catalog import scratch_database
 from eventworks.sinks.tables import SnapshotTable
 from eventworks.sinks.totals_log import TotalsLog
-from eventworks.storage import SharedPath
-from tests.support import assert_same_rows, published_files, rows_of
+from eventworks.sources.topics import FolderTopic
+from tests.support import assert_same_rows, frame, pandas_of, published_files, rows_of
 
 SPEC = resources.files("eventworks.synth") / "example_specs" / "skewed_users.json"
 
 
 @pytest.fixture
-def command(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "checkpoint_root", lambda _: SharedPath(spark, tmp_path / "jobs"))
-
+def command(spark):
     def run(name, *flags, **options):
         words = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
-        cli.main([name, *flags, *words], spark)
+        cli.main([name, *flags, *words, *["--interval=1 second"] * ("seconds" in options)], spark)
 
     return run
 
@@ -49,10 +52,51 @@ def test_generate_files_then_replay_land_and_total(spark, command, awkward, tmp_
     rebuilt = SnapshotTable(spark, tmp_path / "rebuilt", archive.REBUILT_TOTALS).read()
     assert_same_rows(rebuilt.select("user_id", "v1_total"), expected)
 
-    warm = tmp_path / "warm"
-    command("keep-totals", "--catch-up", topic=topic, table=warm, warm_start_from=totals)
-    doubled = [(user, 2 * total) for user, total in expected]
-    assert_same_rows(TotalsLog(spark, warm).newest().select("user_id", "v1_total"), doubled)
+
+def test_a_warm_start_on_the_same_topic_counts_nothing_twice(spark, command, tmp_path):
+    database, topic = scratch_database(spark, "test"), FolderTopic(spark, tmp_path)
+    message = frame(spark, "payload string", [('{"user_id": 1, "v1": 5}',)])
+    topic.publish(message, "first")
+    command("keep-totals", "--catch-up", topic=tmp_path, table=f"catalog:{database}.cold")
+    command("land-topic", "--catch-up", topic=tmp_path, table=f"catalog:{database}.raw")
+    assert rows_of(spark.table(f"{database}.raw").select("user_id", "v1")) == [(1, 5.0)]
+
+    warm = {"topic": tmp_path, "table": f"catalog:{database}.warm", "warm_start_from": f"catalog:{database}.cold"}
+    with pytest.raises(SystemExit):
+        command("keep-totals", "--catch-up", **warm)
+    command("keep-totals", "--catch-up", **warm, start="latest")
+    topic.publish(message, "second")
+    command("keep-totals", "--catch-up", **warm, start="latest")
+    assert_same_rows(spark.table(f"{database}.warm").select("batch_id", "v1_total"), [(0, 5.0), (1, 10.0)])
+
+
+def test_files_in_any_folder_are_replayed_once_across_processes_with_stock_settings(spark, command, tmp_path):
+    read = ["events-0", ".temp-1/events-1", "_late/events-2", "a/b/.c/_d/e/events-3"]
+    for user, path in enumerate([*read, "_staging/x/events-4", "a/_temporary/events-5", ".temp-1/trial-6"]):
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_text(json.dumps({"user_id": user}))
+    (tmp_path / "spark-defaults.conf").write_text("spark.master local[2]\nspark.ui.enabled false\n")
+    replay = ["replay-files", "--catch-up", f"--pattern={tmp_path}/in/**/events-*", f"--topic={tmp_path}/topic"]
+    environment = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    for _ in range(2):
+        subprocess.run([sys.executable, "-m", "eventworks", *replay], env=environment, cwd=tmp_path, check=True, timeout=300)
+    assert (tmp_path / "topic/_checkpoints").is_dir()
+    published = FolderTopic(spark, tmp_path / "topic").read().select("payload")
+    assert_same_rows(published, [(json.dumps({"user_id": user}),) for user in range(len(read))])
+
+    command("rebuild-totals", archive=tmp_path / "in", names="events-*", table=tmp_path / "totals")
+    assert SnapshotTable(spark, tmp_path / "totals", archive.REBUILT_TOTALS).read().count() == len(read)
+
+
+def test_a_faulty_topic_is_landed_and_exported_and_reruns_double_nothing(spark, command, awkward, tmp_path):
+    topic, raw, out = (tmp_path / name for name in ("topic", "raw", "out"))
+    for _ in range(2):
+        command("publish-faults", data_dir=awkward, topic=topic, lost=0, repeated=1, cut=0, late=0)
+        command("continue-table", "--catch-up", topic=topic, table=raw)
+        command("export-table", table=raw, output_directory=out, shard_template="SSS-NNN", shards=2)
+    landed = [message_id for (message_id,) in rows_of(spark.read.parquet(str(raw)).select("message_id"))]
+    exported = [json.loads(line)["message_id"] for lines in published_files(out).values() for line in lines]
+    assert exported and sorted(exported * 2) == sorted(landed)
 
 
 def test_generate_a_topic_twice_then_archive_it(command, tmp_path):
@@ -104,8 +148,21 @@ def test_a_fleet_resumes_its_walks_after_a_stop(spark, command, awkward, tmp_pat
     assert len(walk) >= 6 and all(0 < later - earlier < 20 for earlier, later in zip([0, *walk], walk))
 
 
-def test_load_test_holds_every_rate_and_the_consumer_catches_up(spark, awkward):
-    report = rows_of(flows.live_rate_load_test(spark, awkward))
-    assert {producer: qps for producer, qps, *_ in report} == {0: 7, 1: 3, 2: 1, 7: 2}
-    for _, qps, seconds, published, *_, unconsumed in report:
-        assert published == qps * seconds > 0 and unconsumed == 0
+def load_test(spark, data_dir, **options):
+    report = pandas_of(flows.live_rate_load_test(spark, data_dir, seconds=4, **options))
+    assert dict(zip(report.producer_id, report.qps)) == {0: 7, 1: 3, 2: 1, 7: 2}
+    assert (report.published == report.qps * report.seconds).all() and (report.lag_seconds >= report.seconds).all()
+    batches = report.groupby("batch_id").agg({"published": "sum", "backlog": "max", "warm_up": "all"})
+    assert batches.warm_up.iloc[:2].all() and not batches.warm_up.iloc[-1]
+    return batches.assign(published_before=batches.published.cumsum() - batches.published)
+
+
+def test_load_test_shows_a_consumer_that_works_off_its_backlog(spark, awkward, tmp_path):
+    batches = load_test(spark, awkward, problems=tmp_path)
+    assert batches.backlog.iloc[-1] <= batches.published_before.iloc[-1] - batches.published.iloc[0]
+    assert sorted(pandas_of(spark.read.parquet(str(tmp_path))).producer_id) == [3, 4, 5, 6]
+
+
+def test_load_test_shows_a_slowed_consumer_falling_behind(spark, awkward):
+    batches = load_test(spark, awkward, consumer_interval="100 days")
+    assert (batches.backlog == batches.published_before).all()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from eventworks.functions import file_names, times
 from eventworks.functions.file_names import FileLayout
 from eventworks.maintenance import archive
+from eventworks.operators import file_layout
 from eventworks.plans import files, flows, sql
 from eventworks.sinks.tables import VerificationFailed
 from eventworks.sinks.windowed_files import WindowedFiles
@@ -61,7 +63,7 @@ def test_a_job_and_the_manifest_name_a_file_alike(spark, template):
         {"window": "10M"},
         {"window": ""},
         {"shards": 0},
-        {"template": "SS-NN"},
+        {"folders": "YYYYMMDD", "window": "24h", "prefix": "", "template": ""},
         {"template": "W", "shards": 2},
         {"prefix": "_hidden"},
         {"folders": "../YYYY"},
@@ -72,6 +74,38 @@ def test_unworkable_layouts_are_refused(options):
         FileLayout(**options)
 
 
+@pytest.mark.parametrize(
+    ("folders", "window", "path"),
+    [
+        ("YYYY/MM/DD/HH", "1h", "1970/01/01/01/output003-005"),
+        ("YYYY/MM/DD", "24h", "1970/01/02/output003-005"),
+        ("YYYY/MM/DD/HH", "59m", "1970/01/01/00/output003-005-19700101T000000Z-19700101T005900Z"),
+        ("YYYY/DD/HH", "1h", "1970/01/01/output003-005-19700101T000000Z-19700101T010000Z"),
+    ],
+)
+def test_the_window_is_added_to_names_that_could_clash(folders, window, path):
+    assert FileLayout(folders, template="SSS-NNN", shards=5, window=window).relative_path(0, 0, 3) == path
+
+
+def test_readiness_agrees_with_what_a_launch_accepts(spark):
+    def launches(directory, *options):
+        try:
+            return bool(FileLayout(file_names.split_dated_folder(directory)[1], *options))
+        except ValueError:
+            return False
+
+    directories = ["out", "s3://_b/YYYY/MM/DD/HH/", "out/YYYY/.MM", "out/_YYYY", "out/HH:00"]
+    templates, windows = ["", "W", "SSS-NNN", "_S", "W/", "S/.W"], ["5m", "2h", "0s"]
+    options = list(product(directories, ["", "p", ".p", "/"], ["", ".json", ":"], templates, [0, 1, 2], windows))
+    schema = (
+        "output_directory string, filename_prefix string, filename_suffix string, shard_template string, "
+        "num_shards int, window_duration string"
+    )
+    producers = frame(spark, schema, options)
+    judged = producers.withColumn("qps", F.lit(1)).select(*producers.columns, file_layout.launch_problem().isNull())
+    assert [row for row in rows_of(judged) if row[-1] != launches(*row[:-1])] == []
+
+
 def test_an_output_directory_splits_at_its_first_dated_part():
     assert file_names.split_dated_folder("hdfs://host/out/dt=YYYY-MM/x/") == ("hdfs://host/out", "dt=YYYY-MM/x")
     assert file_names.split_dated_folder("/out/") == ("/out", "")
@@ -135,6 +169,49 @@ def test_an_archived_topic_holds_every_payload_in_its_hour(spark, request, data)
         assert path.startswith(f"{end:%Y/%m/%d/%H}/output") and path.endswith(("-00-of-02.json", "-01-of-02.json"))
 
 
+def test_leading_byte_order_marks_survive_archiving_and_compaction(spark, tmp_path):
+    texts = {at(): ["\ufeffa", "\ufeff\ufeffb", "\ufeff"], at(days=2): ["\ufeffc", "d"]}
+    for batch_id in range(2):
+        lines = [(text, time, 0) for time, own in texts.items() for text in own]
+        sink(spark, tmp_path, FileLayout(suffix=".json")).write(frame(spark, LINES, lines), batch_id, micros(at()))
+    sink(spark, tmp_path, FileLayout(suffix=".json")).close()
+    archived, compacted = FileTree(spark, tmp_path / "out").lines(), archive.DailyFiles(spark, tmp_path / "daily")
+    archive.compact(archived, compacted)
+    for read_back in (archived, compacted.lines()):
+        assert_same_rows(read_back.select("line_text"), [line[:1] for line in lines] * 2)
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_an_exported_table_comes_back_from_its_dated_files(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exported = flows.export_table_to_dated_files(spark, data_dir)
+    expected = f"""
+        SELECT DISTINCT message_id, strftime(time_bucket(INTERVAL 2 HOUR, publish_time) + INTERVAL 2 HOUR, '%Y/%m/%d/%H/'),
+            user_id, actor, ts, {', '.join(f'if(isfinite(v{n}), v{n}, NULL)' for n in range(1, 7))},
+            location.latitude, location.longitude, location.zip
+        FROM raw_events
+    """
+    assert Counter(rows_of(exported.drop("file_name"))) == Counter(rows_of(run_sql(data_dir, expected)))
+    assert set(rows_of(exported.select("file_name"))) <= {(f"events-00{shard}-005.json",) for shard in range(5)}
+
+
+def test_folders_dated_before_a_time_are_not_listed(spark, tmp_path):
+    skipped = ["a/2023/12/31/23", "a/2024/11/30/23", "a/2024/12/30/23", "a/2024/12/31/22"]
+    listed = ["a/2024/12/31/23", "a/2025/01/01/00/_late", "a/2024/12/31", "a/.temp-1", "b"]
+    for folder in skipped + listed:
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "lines.json").write_text(folder)
+    lines = FileTree(spark, tmp_path).lines(dated_from=at(minutes=-35))
+    assert len(lines.inputFiles()) == len(listed)
+    assert_same_rows(lines.select("line_text"), zip(listed))
+
+
+def test_a_file_in_too_early_a_folder_is_noticed(spark):
+    for folder, in_order in (("a/2025/01/01/00", True), ("2025", True), ("a/2024/12/31/23", False), ("2024/b", False)):
+        paths = frame(spark, "file_path string", [(f"{folder}/{FIRST}-pane-0-00-of-01.json",), ("1999/other",)])
+        assert archive.filed_by_window_end(paths) == in_order
+
+
 def test_a_restored_tree_reads_back_exactly(spark, awkward):
     lines = read_table(spark, awkward, "file_lines")
     assert_same_rows(

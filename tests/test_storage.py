@@ -17,8 +17,9 @@ def test_reused_rows_are_written_under_the_checkpoint_folder(spark):
     assert all(storage.SharedPath(spark, file).uri.startswith(f"{root}/") for file in stored.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=storage.CHECKPOINT_SETTING):
         storage.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -35,7 +36,7 @@ def test_nothing_is_moved_or_written_over_an_existing_file(spark, tmp_path):
 
 def test_a_replay_delivers_every_row_in_consecutive_batches(spark, tmp_path):
     rows = spark.range(3_000).selectExpr("id", "timestamp_seconds(hash(id) % 500) AS time")
-    replay, batches = Replay.in_order(rows, "time", batches=12), []
+    replay, batches = Replay(rows, "time", span_micros=90_000_000), []
     replay.run(Job(spark, tmp_path).output(replay.stream, lambda batch: batches.append(rows_of(batch.rows))))
     times = [[time for _, time in batch] for batch in batches]
     assert len(batches) == 12 and sorted(sum(batches, [])) == rows_of(rows)

@@ -4,16 +4,17 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventworks import schemas
 from eventworks.functions.file_names import FileLayout
 from eventworks.plans import sql
-from eventworks.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from eventworks.sinks.tables import AppendTable, KeyedTable, SnapshotTable, SummedTable
 from eventworks.sinks.totals_log import TotalsLog
 from eventworks.sinks.windowed_files import WindowedFiles
 from eventworks.sources.tables import DECLARED_SCHEMAS, read_table
 from eventworks.sources.text_files import watch_lines
-from eventworks.sources.topics import FolderTopic, KafkaTopic, kafka_deliveries, open_topic
+from eventworks.sources.topics import FolderTopic, KafkaTopic, kafka_deliveries, kafka_records, open_topic
 from eventworks.streaming import activity, monitors, producing, running_totals, transport, window_totals
 from eventworks.streaming.jobs import Job
 from eventworks.synth import specs
@@ -177,8 +178,8 @@ def test_raw_table_and_totals_agree_after_stops_between_their_writes(spark, unor
     assert_same_rows(log.newest().select("user_id", "v1_total"), expected)
 
 
-def test_redeliveries_are_recognised_across_batches_and_restarts(deliveries):
-    trial, totals = deliveries, deliveries.keyed(running_totals.UNIQUE_TOTALS, "user_id")
+def test_redeliveries_are_recognised_across_batches_and_restarts(spark, deliveries):
+    trial, totals = deliveries, SummedTable(spark, deliveries.folder / "sums", running_totals.UNIQUE_TOTALS, ["user_id"])
     trial.run(running_totals.unique_totals_keeper, totals, crash_at=(KeyedTable, "upsert"))
     assert_same_rows(totals.read(), trial.expected("stream_dedup_totals"))
 
@@ -201,6 +202,35 @@ def test_late_deliveries_correct_their_windows_or_are_set_aside(deliveries):
     assert dropped.read().count() == sum(row[4] for row in expected) > 0
 
 
+def test_a_batch_reads_no_stored_windows_or_totals(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.DELIVERIES)
+    windows = KeyedTable(spark, tmp_path / "windows", window_totals.LATE_WINDOW_TOTALS, ["window_start", "user_id"])
+    dropped = AppendTable(spark, tmp_path / "dropped", window_totals.DROPPED_DELIVERIES)
+    totals = SummedTable(spark, tmp_path / "totals", running_totals.UNIQUE_TOTALS, ["user_id"])
+    boards = KeyedTable(spark, tmp_path / "boards", monitors.LEADERBOARDS, ["day"])
+    jobs = [
+        window_totals.late_window_keeper(inbox.stream, windows, dropped, tmp_path / "late"),
+        running_totals.unique_totals_keeper(inbox.stream, totals, tmp_path / "unique"),
+        monitors.leaderboard_keeper(inbox.stream, boards, tmp_path / "leaders"),
+    ]
+    with monkeypatch.context() as unreadable:
+        unreadable.setattr(KeyedTable, "_load", None)
+        for number in range(2):
+            inbox.add([delivery(number, "a", 2, published=at(hours=-1), delivered=at(hours=number))])
+            for job in jobs:
+                job.catch_up()
+    jobs[-1].finish()
+    assert [rows_of(table.read().select("v1_total")) for table in (windows, totals, boards)] == [[(4.0,)]] * 3
+
+
+def test_a_huge_amount_does_not_wipe_out_the_total_before_its_batch(spark, tmp_path):
+    inbox, alerts = Inbox(spark, tmp_path / "in", schemas.DELIVERIES), AppendTable(spark, tmp_path / "out", monitors.ALERTS)
+    for batch in ([delivery(1, "a", 2.5)], [delivery(2, "a", 1), delivery(3, "a", 1e20)]):
+        inbox.add(batch)
+        monitors.threshold_monitor(inbox.stream, alerts, tmp_path / "job").catch_up()
+    assert rows_of(alerts.read().select("delivery_id", "v1_total")) == [(2, 3.5)]
+
+
 def test_totals_that_expire(deliveries):
     trial, updates = deliveries, deliveries.appended("updates", activity.ACTIVE_TOTALS)
     trial.run(activity.expiring_totals_keeper, updates, crash_at=(SnapshotTable, "replace"))
@@ -224,13 +254,13 @@ def test_a_user_is_forgotten_only_after_more_than_a_day(spark, tmp_path):
 
 def test_threshold_alerts(deliveries, as_if_huge):
     trial, alerts = deliveries, deliveries.appended("alerts", monitors.ALERTS)
-    trial.run(monitors.threshold_monitor, alerts, crash_at=(KeyedTable, "upsert"))
-    assert_same_rows(alerts.read(), trial.expected("stream_threshold_alerts"))
+    trial.run(monitors.threshold_monitor, alerts, crash_at=(AppendTable, "append"))
+    assert_same_rows(monitors.numbered_alerts(alerts.read()), trial.expected("stream_threshold_alerts"))
 
 
 def test_leaderboards(deliveries):
     trial, boards = deliveries, deliveries.keyed(monitors.LEADERBOARDS, "day")
-    trial.run(monitors.leaderboard_keeper, boards, crash_at=(KeyedTable, "accumulate"))
+    trial.run(monitors.leaderboard_keeper, boards, crash_at=(SummedTable, "upsert"))
     assert_same_rows(boards.read(), trial.expected("stream_top_users"))
 
 
@@ -319,7 +349,35 @@ def test_kafka_addresses_and_records(spark):
     assert isinstance(open_topic(spark, "kafka://one:9092,two:9092/events"), KafkaTopic)
     with pytest.raises(ValueError, match="host:port/name"):
         open_topic(spark, "kafka://one:9092")
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    records = kafka_deliveries(frame(spark, schema, [(0, 5, at(), "ü".encode()), (1, 5, at(), None)]))
-    assert records.dtypes == frame(spark, schemas.DELIVERIES, []).dtypes
-    assert rows_of(records.select("message_id", "payload")) == [(5, "ü"), (2**47 + 5, None)]
+    sent = frame(spark, schemas.DELIVERIES, [(7, 8, 9, at(microseconds=1), at(days=1), "ü")])
+    stored = {"partition": F.lit(1), "offset": F.lit(5), "timestamp": F.lit(at())}
+    received = kafka_deliveries(kafka_records(sent).withColumns(stored))
+    assert received.dtypes == sent.dtypes and rows_of(received) == [(2**47 + 5, *rows_of(sent)[0][1:])]
+
+    bare = kafka_records(sent.select("payload"))
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    received = kafka_deliveries(bare.withColumns(stored | {"headers": no_headers})).drop("delivery_time")
+    assert bare.columns == ["value"] and rows_of(received) == [(2**47 + 5, 2**47 + 5, None, at(), "ü")]
+
+
+def test_broker_options_and_start_positions_reach_the_kafka_source(spark):
+    # The credentials are made up for the test.
+    topic = open_topic(spark, "kafka://one:9092/events", {"security.protocol": "SSL", "kafka.ssl.key.password": "x"})
+    secured = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL", "kafka.ssl.key.password": "x"}
+    assert topic.source_options("latest").items() >= (secured | {"startingOffsets": "latest"}).items()
+    assert topic.source_options(at())["startingTimestamp"] == "1735689600000"
+
+
+def test_a_continued_table_keeps_its_start_through_restarts(spark, tmp_path):
+    folder, topic = str(tmp_path / "raw"), FolderTopic(spark, tmp_path / "topic")
+    frame(spark, schemas.RAW_EVENTS, [(0, None, at(), *[None] * 10)]).write.parquet(folder)
+
+    def successor():
+        table, bad = AppendTable(spark, folder, schemas.RAW_EVENTS), AppendTable(spark, tmp_path / "bad", schemas.QUARANTINE)
+        return transport.table_successor(topic, table, bad, tmp_path / "job")
+
+    topic.deliver(frame(spark, schemas.DELIVERIES, [delivery(1, 1, 1), delivery(2, 1, 1, at(days=1))]), "first")
+    crash(successor(), AppendTable, "append", after_call=True)
+    topic.deliver(frame(spark, schemas.DELIVERIES, [delivery(3, 1, 1, at(microseconds=1))]), "second")
+    successor().catch_up()
+    assert_same_rows(spark.read.parquet(folder).select("message_id"), [(0,), (2,), (3,)])

@@ -1,14 +1,17 @@
 """Stored tables: writes appear whole, can be retried, and never harm what is already there."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventworks import schemas
 from eventworks.maintenance import stored_tables
 from eventworks.operators import log_views
-from eventworks.sinks import tables
+from eventworks.sinks import catalog, tables
 from eventworks.sinks.totals_log import TotalsLog
 from eventworks.sources.tables import read_table
+from eventworks.storage import SharedPath
 from tests.support import assert_same_rows, at, frame, rows_of
 
 SCHEMA = "key string, value bigint"
@@ -52,15 +55,15 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
         assert rows_of(table.read()) == [("x", 1)] and not table.has("second")
 
 
-def test_keyed_table_through_several_snapshots(spark, tmp_path, monkeypatch):
+def test_summed_table_through_several_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
     tables.KeyedTable(spark, tmp_path, SCHEMA, ["key"]).replace(frame(spark, SCHEMA, [("untouched", 5)]))
     of_an_earlier_run = data_files(tmp_path)
-    table, expected = tables.KeyedTable(spark, tmp_path, SCHEMA, ["key"]), {"untouched": 5}
+    table, expected = tables.SummedTable(spark, tmp_path, SCHEMA, ["key"]), {"untouched": 5}
     for number in range(11):
         increments = [(None, 1), (f"k{number % 4}", number), (f"k{number % 4}", 1)]
         for _ in range(2):
-            table.accumulate(frame(spark, SCHEMA, increments), f"batch-{number}")
+            table.upsert(frame(spark, SCHEMA, increments), f"batch-{number}")
         for key, value in increments:
             expected[key] = expected.get(key, 0) + value
         assert_same_rows(table.read(), expected.items())
@@ -68,6 +71,68 @@ def test_keyed_table_through_several_snapshots(spark, tmp_path, monkeypatch):
     assert of_an_earlier_run.items() <= data_files(tmp_path).items()
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    table, expected = tables.KeyedTable(spark, tmp_path, SCHEMA, ["key"]), {str(n): n for n in range(20_000)}
+    table.replace(frame(spark, SCHEMA, expected.items()), "snapshot")
+    for number in range(9):
+        changes = {None: number, str(number % 4): -number}
+        table.upsert(frame(spark, SCHEMA, changes.items()), f"batch-{number}")
+        expected |= changes
+    assert dict(rows_of(table.read())) == expected
+    assert [name for name in table.path.names() if "full" in name] == ["0000000000-full-snapshot"]
+
+
+def test_appending_to_another_tools_table_hides_nothing(spark, tmp_path, monkeypatch):
+    folder, move_to = str(tmp_path / "plain"), SharedPath.move_to
+    frame(spark, SCHEMA, [("old", -1)]).write.parquet(folder)
+    before, rows = data_files(tmp_path), spark.range(4, numPartitions=4).selectExpr("'new' AS key", "id AS value")
+
+    def failing_for_one_file(source, target):
+        if target.name.startswith("part-00002"):
+            raise OSError("made-up failure")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(SharedPath, "move_to", failing_for_one_file)
+        tables.AppendTable(spark, folder, SCHEMA).append(rows, "batch")
+    for _ in range(2):
+        assert_same_rows(tables.AppendTable(spark, folder, SCHEMA).append(rows, "batch"), rows)
+    assert_same_rows(spark.read.parquet(folder), [("old", -1), *rows_of(rows)])
+    assert before.items() <= data_files(tmp_path).items()
+
+
+def test_named_tables_are_created_continued_or_refused(spark):
+    database, rows = catalog.scratch_database(spark, "test"), frame(spark, SCHEMA, [("a", 1)])
+    rows.select("value", "key").write.saveAsTable(f"{database}.old")
+    for name, copies in (("new", 1), ("old", 2)):
+        for _ in range(2):
+            tables.AppendTable(spark, f"catalog:{database}.{name}", SCHEMA).append(rows, "batch")
+            assert rows_of(spark.table(f"{database}.{name}").select("key", "value")) == [("a", 1)] * copies
+
+    rows.write.saveAsTable(f"{database}.json", format="json")
+    rows.write.saveAsTable(f"{database}.partitioned", partitionBy="key")
+    rows.write.bucketBy(2, "key").saveAsTable(f"{database}.bucketed")
+    rows.drop("value").write.saveAsTable(f"{database}.narrow")
+    for name in ("json", "partitioned", "bucketed", "narrow", "no name"):
+        with pytest.raises(ValueError):
+            tables.AppendTable(spark, f"catalog:{database}.{name}", SCHEMA)
+
+
+def test_a_partitioned_folder_is_refused(spark, tmp_path):
+    frame(spark, SCHEMA, [("a", 1)]).write.partitionBy("key").parquet(str(tmp_path / "by_key"))
+    with pytest.raises(ValueError, match="partitions"):
+        tables.AppendTable(spark, tmp_path / "by_key", SCHEMA)
+
+
+def test_retention_removes_only_the_writers_own_old_commits(spark, tmp_path):
+    tables.AppendTable(spark, tmp_path, SCHEMA).append(frame(spark, SCHEMA, [("earlier run", 0)]), "0")
+    table = tables.AppendTable(spark, tmp_path, SCHEMA, retention=timedelta(0))
+    for number in (1, 2):
+        table.append(frame(spark, SCHEMA, [("own", number)]), str(number))
+    assert_same_rows(table.read(), [("earlier run", 0), ("own", 2)])
+
+
 def test_launches_get_distinct_numbers_and_order_the_log(spark, tmp_path):
     log = TotalsLog(spark, tmp_path)
     assert (log.new_launch(), TotalsLog(spark, tmp_path).new_launch()) == (1, 2)
