@@ -43,8 +43,8 @@ def odd_rows() -> list[Row]:
         (1005, shared),
         (1005, f"{shared}\n{prose('twin', 20)}\nown end"),
         (1006, shared.replace(" ", " \t\r\n\x0b\x0c")),
-        (1007, shared.replace(" ", " ")),
-        (1008, f"﻿ÄÖ İß 😀 \x00 \x1c \x85  \n{shared.upper()}"),
+        (1007, shared.replace(" ", "\u00a0")),
+        (1008, f"\ufeffÄÖ İß 😀 \x00 \x1c \x85 \u2028\n{shared.upper()}"),
         (1009, f"{prose('long', 40_000)}\n{shared}"),
     ]
 

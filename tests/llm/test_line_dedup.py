@@ -38,7 +38,7 @@ def test_hot_lines_and_odd_rows(spark, as_if_huge, max_filter_bytes):
     draw = random.Random(1)
 
     def line():
-        return draw.choice(["a footer on every page", f"line number {draw.randrange(900)}", f"Rare {draw.random()}", ""])
+        return draw.choice(["a common footer", f"line number {draw.randrange(900)}", f"Rare {draw.random()}", ""])
 
     rows = [(n, "\n".join(line() for _ in range(draw.randrange(9)))) for n in range(400)] + odd_rows()
     rows += [(5_000 + copy, "\n".join(f"many lines {n * copy}" for n in range(20_000))) for copy in (1, 2)]

@@ -18,7 +18,8 @@ def best_by_brute_force(query_id, query, candidates, k):
 
 
 @pytest.mark.parametrize(
-    ("low", "high", "density"), [(-30, 30, 1), (0, 2, 1), (-9, 0, 1), (0, 99, 0.1), (-(10**5), 10**5, 1), (-(10**8), 10**8, 1)]
+    ("low", "high", "density"),
+    [(-30, 30, 1), (0, 2, 1), (-9, 0, 1), (0, 99, 0.1), (-(10**5), 10**5, 1), (-(10**8), 10**8, 1)],
 )
 def test_a_shard_finds_the_exact_best(monkeypatch, low, high, density):
     monkeypatch.setattr(maxscore, "FIRST_STRETCH", 4)

@@ -56,7 +56,9 @@ def test_odd_rows_other_columns_and_empty_tables(spark):
     assert rows_of(mix_sources(corpus(spark, odd_rows()), {}, source="doc_id")) == []
 
 
-@pytest.mark.parametrize("bad", [{"weights": {"a": -1}}, {"weights": {"a": math.nan}}, {"temperature": 0}, {"epochs": -1}])
+@pytest.mark.parametrize(
+    "bad", [{"weights": {"a": -1}}, {"weights": {"a": math.nan}}, {"temperature": 0}, {"epochs": -1}]
+)
 def test_bad_options_are_refused(documents, bad):
     with pytest.raises(ValueError):
         mix_sources(documents, **bad)

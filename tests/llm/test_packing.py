@@ -17,7 +17,7 @@ from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows,
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 AWKWARD_PARTS = [
-    *" \t\n\x0b\x0c\r\x1c\x85  .,!?'\"<|>-_019aAsStTÀßÿ×İΣς́̌😀",
+    *" \t\n\x0b\x0c\r\x1c\x85\u00a0\u2028.,!?'\"<|>-_019aAsStTÀßÿ×İΣς\u0301\u030c😀",
     *("'ll", "J", "<|endoftext|>", "word", "Über"),
 ]
 

@@ -79,7 +79,8 @@ def test_hosts_and_sections_of_urls(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(1004, 1)], [(1004, 1), (1004, 1), (1005, 0), (1005, 1), (1001, 0), (None, 0), (1009, None), (7, 1)]]
+    "labels",
+    [[], [(1004, 1)], [(1004, 1), (1004, 1), (1005, 0), (1005, 1), (1001, 0), (None, 0), (1009, None), (7, 1)]],
 )
 def test_odd_rows_and_labels(spark, labels):
     documents = with_clashing_columns(corpus(spark, odd_rows()))

@@ -21,7 +21,8 @@ def test_against_sql(spark, recorded, name):
 def test_sharding_reports_every_text_and_keeps_its_law(spark, recorded):
     shards = rows_of(queries.feistel_sharding(spark, recorded))
     texts = rows_of(run_sql(recorded, "SELECT doc_id, encode(text) FROM documents"))
-    assert_same_rows([row[:4] for row in shards], [(key, len(text) + 1, zlib.crc32(text), "rows") for key, text in texts])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in texts]
+    assert_same_rows([row[:4] for row in shards], expected)
     sizes = Counter(shard for *_, shard, _, _ in shards)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert {row[4:] for row in shards} == {(shard, slot, None) for shard in sizes for slot in range(sizes[shard])}

@@ -36,7 +36,7 @@ def components(nodes, links):
 
 def close_groups(values, distance=3):
     pairs = combinations(set(values), 2)
-    return components(values, ((one, other) for one, other in pairs if ((one ^ other) & ALL_BITS).bit_count() <= distance))
+    return components(values, ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance))
 
 
 def brute_force(rows):

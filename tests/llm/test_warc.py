@@ -15,7 +15,8 @@ PAGES = "page_id bigint, url string, html string"
 
 def record(block, length=None):
     length = len(block) if length is None else length
-    return b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n line\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (length, block)
+    header = b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n line\r\nContent-Length: %d\r\n\r\n" % length
+    return header + block + b"\r\n\r\n"
 
 
 def content(html):
@@ -68,7 +69,8 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path, split_bytes):
                 expected.append((f"file:{tmp_path}/{name}", file.tell(), "folded line", block))
                 file.write(encoded)
     (tmp_path / "empty.warc").touch()
-    assert_same_rows(warc.read_archives(spark, tmp_path, split_bytes).select("path", "offset", "fields.note", "payload"), expected)
+    found = warc.read_archives(spark, tmp_path, split_bytes)
+    assert_same_rows(found.select("path", "offset", "fields.note", "payload"), expected)
 
 
 @pytest.mark.parametrize("compress", [True, False])
