@@ -21,7 +21,7 @@ LAG_STRETCH = 4_096
 
 
 def numbered_messages(events: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Each producer's messages once, with their ``number`` from 0 and a ``<measure>_step`` each; one sort serves all."""
+    """Each producer's messages once, with their ``number`` from 0 and a ``<measure>_step`` each, by one sort."""
     produced = events.where(F.col("producer_id").isNotNull())
     values = (finite(name).alias(name) for name in measures)
     messages = produced.select("producer_id", *MESSAGE_ORDER, *keep, *values)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from eventworks.storage import PathLike, SharedPath, scratch_folder, unique_name
 

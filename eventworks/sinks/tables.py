@@ -99,7 +99,7 @@ class AppendTable(Table):
 
     In a folder of its own, each commit is a subfolder that appears in one step, and that other readers show as the
     column ``commit``. A named table, or a folder in which another tool has left plain files, gets plain files too,
-    since subfolders would hide one or the other. They are moved in together, and a retry completes a move that broke off.
+    since subfolders would hide one or the other. They are moved in together; a retry completes a broken move.
 
     With a ``retention``, commit folders that this object wrote are removed again once they are that old.
     """

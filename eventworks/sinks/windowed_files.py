@@ -110,7 +110,7 @@ class WindowedFiles:
                 due[first].append(folder)
             if last >= before:
                 waiting[folder] = (max(first, before), last)
-        parts = [self._staged(folders).where(self._window().between(first, before - 1)) for first, folders in due.items()]
+        parts = [self._staged(names).where(self._window().between(first, before - 1)) for first, names in due.items()]
         self._publish(replace(progress, waiting=waiting), parts)
 
     def _publish(self, progress: _Progress, parts: list[DataFrame]) -> None:

@@ -78,7 +78,8 @@ def test_panes_skip_idle_hours_and_accumulate(run):
 
 
 def test_daily_leaders_and_subtotals_count_a_message_once(run):
-    assert_same_rows(run("top_users_per_day", raw_events=EVENTS), [("a", FIRST, 1, 7, 1, 0.0), ("a", FIRST, 2, 59, 3, -3.0)])
+    leaders = [("a", FIRST, 1, 7, 1, 0.0), ("a", FIRST, 2, 59, 3, -3.0)]
+    assert_same_rows(run("top_users_per_day", raw_events=EVENTS), leaders)
     groups = [(FIRST, "a", None, 4, 2, -3.0), (FIRST, None, None, 1, 0, 9.0)]
     expected = [(level, *group) for level in (2, 3) for group in groups]
     expected += [(1, FIRST, None, None, 5, 2, 6.0), (0, None, None, None, 5, 2, 6.0)]
@@ -115,7 +116,7 @@ def test_windows_are_half_open_and_aligned_to_the_epoch(run):
     assert_same_rows(run("assign_tumbling_windows", producers=producers, ticks=ticks), expected)
 
 
-def test_the_manifest_fills_folders_and_templates_but_not_prefixes(run, tmp_path):
+def test_the_manifest_fills_folders_and_templates_but_not_prefixes(run):
     columns = "producer_id output_directory num_shards filename_prefix shard_template"
     producers = (columns, [(1, "YYYY/SUMMARY", None, None, None), (2, "HH", 2, "NEWS-", "SSS/N"), (3, "x", 0, "", "")])
     ticks = ("tick_id producer_id tick_time", [(key, key // 2, at(seconds=-1)) for key in range(3, 10)])
@@ -148,23 +149,21 @@ def test_a_missed_redelivery_is_remembered_anew(run):
 
 
 def test_lateness_is_judged_strictly(run):
-    deliveries = amounts((1, 1, 1, at(), at()), (2, 1, 1, at(seconds=5), at()), (1, 1, 1, at(), at()), (3, 1, 1, at(), at()))
+    deliveries = amounts(*((key, 1, 1, at(seconds=second), at()) for key, second in ((1, 0), (2, 5), (1, 0), (3, 0))))
     profile = run("out_of_order_profile", topic_messages=deliveries).where("allowed_seconds <= 5")
     assert_same_rows(profile, [(0, 2, 0.5, 1), (5, 0, 0.0, 0)])
 
 
 def test_a_delivery_is_late_from_its_windows_end_and_dropped_a_day_later(run):
-    delays = [at(minutes=5, microseconds=-1), at(minutes=5), at(days=1, minutes=5, microseconds=-1), at(days=1, minutes=5)]
+    delays = [at(days=days, minutes=5, microseconds=micros) for days in (0, 1) for micros in (-1, 0)]
     deliveries = amounts(*((1, "a", 10**power, at(), delivered) for power, delivered in enumerate(delays)))
     assert_same_rows(run("stream_window_totals_late", topic_messages=deliveries), [(at(), "a", 1, 2, 1, 111.0)])
 
 
 def test_falling_totals_alert_again_and_let_idle_users_lead(run):
     later = at(days=1)
-    deliveries = amounts(
-        (1, "a", 3, at(), at()), (2, "b", 2, at(), at()), (3, "a", -1, at(), later), (1, "a", 1, at(), later),
-        (4, "a", -9, at(), later),
-    )
+    changes = [(1, "a", 3, at()), (2, "b", 2, at()), (3, "a", -1, later), (1, "a", 1, later), (4, "a", -9, later)]
+    deliveries = amounts(*((*change, change[-1]) for change in changes))
     alerts = [(0, "a", at(), 3.0, 1), (3, "a", later, 3.0, 2)]
     assert_same_rows(run("stream_threshold_alerts", topic_messages=deliveries), alerts)
     boards = [(FIRST, 1, "a", 3.0), (FIRST, 2, "b", 2.0), (SECOND, 1, "b", 2.0), (SECOND, 2, "a", -6.0)]

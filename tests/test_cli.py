@@ -79,7 +79,7 @@ def test_files_in_any_folder_are_replayed_once_across_processes_with_stock_setti
     replay = ["replay-files", "--catch-up", f"--pattern={tmp_path}/in/**/events-*", f"--topic={tmp_path}/topic"]
     environment = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": str(Path(cli.__file__).parents[1])}
     for _ in range(2):
-        subprocess.run([sys.executable, "-m", "eventworks", *replay], env=environment, cwd=tmp_path, check=True, timeout=300)
+        subprocess.check_call([sys.executable, "-m", "eventworks", *replay], env=environment, cwd=tmp_path, timeout=300)
     assert (tmp_path / "topic/_checkpoints").is_dir()
     published = FolderTopic(spark, tmp_path / "topic").read().select("payload")
     assert_same_rows(published, [(json.dumps({"user_id": user}),) for user in range(len(read))])

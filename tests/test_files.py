@@ -186,7 +186,8 @@ def test_an_exported_table_comes_back_from_its_dated_files(spark, request, data)
     data_dir = request.getfixturevalue(data)
     exported = flows.export_table_to_dated_files(spark, data_dir)
     expected = f"""
-        SELECT DISTINCT message_id, strftime(time_bucket(INTERVAL 2 HOUR, publish_time) + INTERVAL 2 HOUR, '%Y/%m/%d/%H/'),
+        SELECT DISTINCT message_id,
+            strftime(time_bucket(INTERVAL 2 HOUR, publish_time) + INTERVAL 2 HOUR, '%Y/%m/%d/%H/'),
             user_id, actor, ts, {', '.join(f'if(isfinite(v{n}), v{n}, NULL)' for n in range(1, 7))},
             location.latitude, location.longitude, location.zip
         FROM raw_events

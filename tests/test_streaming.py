@@ -179,7 +179,8 @@ def test_raw_table_and_totals_agree_after_stops_between_their_writes(spark, unor
 
 
 def test_redeliveries_are_recognised_across_batches_and_restarts(spark, deliveries):
-    trial, totals = deliveries, SummedTable(spark, deliveries.folder / "sums", running_totals.UNIQUE_TOTALS, ["user_id"])
+    trial = deliveries
+    totals = SummedTable(spark, trial.folder / "sums", running_totals.UNIQUE_TOTALS, ["user_id"])
     trial.run(running_totals.unique_totals_keeper, totals, crash_at=(KeyedTable, "upsert"))
     assert_same_rows(totals.read(), trial.expected("stream_dedup_totals"))
 
@@ -224,7 +225,8 @@ def test_a_batch_reads_no_stored_windows_or_totals(spark, tmp_path, monkeypatch)
 
 
 def test_a_huge_amount_does_not_wipe_out_the_total_before_its_batch(spark, tmp_path):
-    inbox, alerts = Inbox(spark, tmp_path / "in", schemas.DELIVERIES), AppendTable(spark, tmp_path / "out", monitors.ALERTS)
+    inbox = Inbox(spark, tmp_path / "in", schemas.DELIVERIES)
+    alerts = AppendTable(spark, tmp_path / "out", monitors.ALERTS)
     for batch in ([delivery(1, "a", 2.5)], [delivery(2, "a", 1), delivery(3, "a", 1e20)]):
         inbox.add(batch)
         monitors.threshold_monitor(inbox.stream, alerts, tmp_path / "job").catch_up()
@@ -373,7 +375,8 @@ def test_a_continued_table_keeps_its_start_through_restarts(spark, tmp_path):
     frame(spark, schemas.RAW_EVENTS, [(0, None, at(), *[None] * 10)]).write.parquet(folder)
 
     def successor():
-        table, bad = AppendTable(spark, folder, schemas.RAW_EVENTS), AppendTable(spark, tmp_path / "bad", schemas.QUARANTINE)
+        table = AppendTable(spark, folder, schemas.RAW_EVENTS)
+        bad = AppendTable(spark, tmp_path / "bad", schemas.QUARANTINE)
         return transport.table_successor(topic, table, bad, tmp_path / "job")
 
     topic.deliver(frame(spark, schemas.DELIVERIES, [delivery(1, 1, 1), delivery(2, 1, 1, at(days=1))]), "first")
