@@ -10,8 +10,10 @@ corpus. The census also tells which shards cannot match a section of a document,
 
 from __future__ import annotations
 
+from base64 import b85encode
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from hashlib import sha256
 from itertools import count, groupby
 from operator import itemgetter
 
@@ -29,6 +31,7 @@ from eventworks.operators.shaping import task_slots
 
 SHARD_WORDS = 1 << 14
 SHARDS_PER_TASK = 32
+MAX_SPELLED_BYTES = 32
 
 # The variant is 0, or a hash of the text if rows of the corpus share ids.
 IDENTITY = ["doc_id", "variant"]
@@ -107,7 +110,7 @@ def _occurrences(texts: DataFrame, leads: DataFrame, window_words: int, shard_wo
         for doc_id, variant, text, own_routes in tuples(batches):
             words = text.split()
             for shard, is_passage, first, length in map(dict.values, own_routes):
-                yield shard, is_passage, doc_id, variant, first, b" %b " % b" ".join(words[first : first + length])
+                yield shard, is_passage, doc_id, variant, first, _spelled(words[first : first + length])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, shard in groupby(tuples(batches), itemgetter(0)):
@@ -122,11 +125,18 @@ def _occurrences(texts: DataFrame, leads: DataFrame, window_words: int, shard_wo
     )
 
 
-def _search_shard(rows: Iterable[tuple], window_words: int) -> Iterator[tuple]:
-    """Compile the passages, which come first, and stream the sections after them through the automaton.
+def _spelled(words: list[bytes]) -> bytes:
+    """Words as the automata read them: with one space around each, so that only whole words match.
 
-    Texts have one space around each word, so only whole words match. Latin-1 makes one symbol of each byte.
+    A very long word would make a trie too deep to walk, so its SHA-256 stands in, after a tab that no word can hold.
     """
+    if max(map(len, words), default=0) > MAX_SPELLED_BYTES:
+        words = [word if len(word) <= MAX_SPELLED_BYTES else b"\t" + b85encode(sha256(word).digest()) for word in words]
+    return b" %b " % b" ".join(words)
+
+
+def _search_shard(rows: Iterable[tuple], window_words: int) -> Iterator[tuple]:
+    """Compile the passages, which come first, and stream the sections after them through the automaton."""
     automaton = ahocorasick.Automaton()
     for _, is_passage, doc_id, variant, first, encoded in rows:
         text = encoded.decode("latin-1")
