@@ -10,16 +10,16 @@ Tasks open files through ``pyarrow.fs``, so archives must be on a file system th
 
 from __future__ import annotations
 
-import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from io import BufferedReader
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from eventworks.llm.arrays import RowFormat, tuples
 from eventworks.llm.frames import or_empty, stored
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import task_slots
-from eventworks.storage import OwnPath, PathLike, SharedPath
+from eventworks.storage import OwnPath, PathLike, SharedPath, glob_escaped
 
 SPLIT_BYTES = 4 << 20
 SPLITS_PER_TASK = 32
@@ -66,14 +66,14 @@ def write_archives(
     if target.exists():
         raise FileExistsError(target.uri)
     draft = OwnPath(target.parent, "_warc")
-    draft_uri = draft.path.make_folder().uri
+    files, root = draft.path.make_folder().for_tasks()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = tuples(batches)
         if (first := next(rows, None)) is None:
             return
-        task, (files, root) = TaskContext.get(), _locate(draft_uri)
+        task = TaskContext.get()
         name = f"part-{task.partitionId():06d}.warc{'.gz' * compress}"
         # Every attempt of a task writes its own hidden file, and whichever finishes replaces the same visible one.
         attempt, written = f"{root}/_attempt-{task.taskAttemptId()}", 0
@@ -100,20 +100,27 @@ def read_archives(spark: SparkSession, folder: PathLike, split_bytes: int = SPLI
     """
     if split_bytes < 1:
         raise ValueError("split_bytes must be positive")
+    top = SharedPath(spark, folder)
+    address, (file_system, root) = top.uri, top.for_tasks()
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files = listing.load(str(folder)).select("path", "length").where("length > 0")
+    files = listing.load(glob_escaped(address)).select("path", "length").where("length > 0")
     files = stored(files.hint("rebalance"), "warc-listing")
     split_count = F.ceil(F.col("length") / split_bytes)
     all_splits, most_splits = files.agg(F.sum(split_count), F.max(split_count)).first()
     tasks = max(task_slots(files), (all_splits or 0) // SPLITS_PER_TASK)
 
+    def opened(path: str) -> BinaryIO:
+        return BufferedReader(file_system.open_input_file(root + path.removeprefix(address)), BUFFER_BYTES)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, length, split in tuples(batches):
-            yield _candidates(path, length, split * split_bytes, (split + 1) * split_bytes)
+            with opened(path) as stream:
+                yield _candidates(stream, path, length, split * split_bytes, (split + 1) * split_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for path, entry, exit_offset in tuples(batches):
-            yield from _records(path, entry, exit_offset)
+            with opened(path) as stream:
+                yield from _records(stream, path, entry, exit_offset)
 
     splits = files.withColumn("split", F.explode(F.sequence(F.lit(0), split_count - 1)))
     candidates = stored(splits.repartition(tasks).mapInArrow(link, CANDIDATES.schema), "warc-candidates")
@@ -214,15 +221,14 @@ def _target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=URL_PUNCTUATION)
 
 
-def _candidates(path: str, length: int, start: int, end: int) -> pa.RecordBatch:
+def _candidates(stream: BinaryIO, path: str, length: int, start: int, end: int) -> pa.RecordBatch:
     """The possible records that start in a split. ``exit`` is where each one's chain leaves the split, or breaks."""
     compressed = path.endswith(".gz")
     magic = warc_records.GZIP_MAGIC if compressed else warc_records.PLAIN_MAGIC
-    with _open(path) as stream:
-        stream.seek(start)
-        marks = re.finditer(re.escape(magic), stream.read(min(end + len(magic) - 1, length) - start))
-        offsets = (start + mark.start() for mark in marks)
-        links = [(at, after) for at in offsets if (after := warc_records.successor(stream, at, length, compressed))]
+    stream.seek(start)
+    marks = re.finditer(re.escape(magic), stream.read(min(end + len(magic) - 1, length) - start))
+    offsets = (start + mark.start() for mark in marks)
+    links = [(at, after) for at in offsets if (after := warc_records.successor(stream, at, length, compressed))]
     offset, successor = np.array(links, np.int64).reshape(-1, 2).T
     last = np.where(np.isin(successor, offset), np.searchsorted(offset, successor), np.arange(len(offset)))
     while not np.array_equal(last, jumped := last[last]):
@@ -252,21 +258,9 @@ def _reachable_entries(files: DataFrame, candidates: DataFrame, rounds: int) ->
     return reached.where("exit IS NOT NULL").select(*place, "exit")
 
 
-def _records(path: str, entry: int, exit_offset: int) -> Iterator[tuple]:
-    with _open(path) as stream:
-        stream.seek(entry)
-        while (offset := stream.tell()) < exit_offset:
-            if (record := warc_records.read(stream, path.endswith(".gz"))) is None:
-                raise ValueError(f"{path} has no single whole WARC record at offset {offset}")
-            yield path, offset, record[0], warc_records.payload(*record)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of an address as Hadoop prints it, which is without percent-encoding."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
-
-
-def _open(uri: str) -> io.BufferedReader:
-    files, path = _locate(uri)
-    return io.BufferedReader(files.open_input_file(path), BUFFER_BYTES)
+def _records(stream: BinaryIO, path: str, entry: int, exit_offset: int) -> Iterator[tuple]:
+    stream.seek(entry)
+    while (offset := stream.tell()) < exit_offset:
+        if (record := warc_records.read(stream, path.endswith(".gz"))) is None:
+            raise ValueError(f"{path} has no single whole WARC record at offset {offset}")
+        yield path, offset, record[0], warc_records.payload(*record)
