@@ -14,6 +14,7 @@ TINY_BYTES = 64 << 10
 SMALL_BYTES_PER_SLOT = 32 << 20
 BATCH_BYTES_PER_SLOT = 512 << 20
 EXPANSION_STRIDES = (1 << 30, 1 << 14)
+EXPANDED_ROWS_PER_TASK = 1 << 22
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -53,11 +54,11 @@ def use_all_cores(rows: DataFrame, input_bytes: int | None = None) -> DataFrame:
     return rows.repartition(slots) if TINY_BYTES < size < slots * SMALL_BYTES_PER_SLOT else rows
 
 
-def expand(rows: DataFrame, count: Column, index: str) -> DataFrame:
+def expand(rows: DataFrame, count: Column, index: str, total: int = 0) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 0 in the column ``index``.
 
     A long run is first cut into chunks that are dealt out over the cluster, so no task expands it alone and no array
-    grows with it.
+    grows with it. Given the ``total`` of the counts, there are as many tasks as that calls for, not just one per core.
     """
     chunks = rows.withColumns({index: F.lit(0).cast("bigint"), "_left": count.cast("bigint")}).where("_left > 0")
     for stride in EXPANSION_STRIDES:
@@ -68,7 +69,7 @@ def expand(rows: DataFrame, count: Column, index: str) -> DataFrame:
         )
     return (
         chunks.drop("_chunk")
-        .repartition(task_slots(rows))
+        .repartition(max(task_slots(rows), total // EXPANDED_ROWS_PER_TASK))
         .withColumn(index, F.explode(F.sequence(F.col(index), F.col(index) + F.col("_left") - 1)))
         .drop("_left")
     )

@@ -45,8 +45,11 @@ def watch_lines(spark: SparkSession, pattern: str) -> DataFrame:
     if not any_depth:
         return reader.text(root).select(F.col("value").alias("line_text"))
     top = SharedPath(spark, root)
+    if not top.expand_glob():
+        raise FileNotFoundError(root)
     depths = {0, *(hidden.count("/") - top.uri.count("/") - 1 for hidden in _hidden_entries(spark, top.uri))}
-    roots = ",".join([top.name, *(f"{top.name}/{'*/' * depth}{_HIDDEN}" for depth in sorted(depths))])
+    own = top.name if "{" in top.name else top.name.replace(",", r"\,")
+    roots = ",".join([own, *(f"{own}/{'*/' * depth}{_HIDDEN}" for depth in sorted(depths))])
     files = reader.option("pathGlobFilter", name).text(f"{top.parent}/{{{roots}}}")
     unfinished = F.col("_metadata.file_path").rlike(rf"^(?:[^/]*/){{{top.uri.count('/') + 1},}}{_WORK_FOLDER}/")
     return files.where(~unfinished).select(F.col("value").alias("line_text"))

@@ -22,7 +22,10 @@ SPEC = resources.files("eventworks.synth") / "example_specs" / "skewed_users.jso
 
 
 @pytest.fixture
-def command(spark):
+def command(spark, monkeypatch):
+    # Jobs keep their state inside their outputs, as with stock settings, so no test run meets another's.
+    monkeypatch.setattr(cli, "CHECKPOINT_SETTING", "spark.eventworks.neverSet")
+
     def run(name, *flags, **options):
         words = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
         cli.main([name, *flags, *words, *["--interval=1 second"] * ("seconds" in options)], spark)
@@ -121,6 +124,12 @@ def test_bad_options_are_refused_before_anything_is_written(command, awkward, tm
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_missing_folder_of_files_and_a_job_that_could_not_resume_are_refused(command, tmp_path):
+    for root, topic in ((tmp_path / "missing", tmp_path / "topic"), (tmp_path, "kafka://broker:9092/events")):
+        with pytest.raises(SystemExit):
+            command("replay-files", "--catch-up", pattern=f"{root}/**/*", topic=topic)
+
+
 def test_totals_need_both_topic_and_table(command, tmp_path):
     for given in ("topic", "table"):
         with pytest.raises(SystemExit):

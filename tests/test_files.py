@@ -205,6 +205,8 @@ def test_folders_dated_before_a_time_are_not_listed(spark, tmp_path):
     lines = FileTree(spark, tmp_path).lines(dated_from=at(minutes=-35))
     assert len(lines.inputFiles()) == len(listed)
     assert_same_rows(lines.select("line_text"), zip(listed))
+    (tmp_path / "old/1999").mkdir(parents=True)
+    assert rows_of(FileTree(spark, tmp_path / "old").lines(dated_from=at())) == []
 
 
 def test_a_file_in_too_early_a_folder_is_noticed(spark):
