@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -71,12 +71,22 @@ class RowFormat:
 class Parcels:
     """Shuffles many small fixed-width records as few rows: one per bucket, with each field's raw bytes side by side.
 
-    A Spark row for every record would cost more than the record itself, in bytes and in time.
+    A Spark row for every record would cost more than the record itself, in bytes and in time. Of a field named in
+    ``low_bytes``, only that many bytes travel, and the others arrive as zeros.
     """
 
-    def __init__(self, **fields: str):
-        self.dtype = np.dtype(list(fields.items()))
+    def __init__(self, low_bytes: Mapping[str, int] | None = None, **fields: str):
+        self.dtype = np.dtype([(name, f"<{kind}") for name, kind in fields.items()])
         self.schema = ", ".join(["bucket int", *(f"`{name}` binary" for name in fields)])
+        widths = {name: self.dtype[name].itemsize for name in fields} | dict(low_bytes or {})
+        self._as_bytes = np.dtype(
+            {
+                "names": list(fields),
+                "formats": [f"V{width}" for width in widths.values()],
+                "offsets": [offset for _, offset in self.dtype.fields.values()],
+                "itemsize": self.dtype.itemsize,
+            }
+        )
 
     def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         """Records keep their order within a bucket, so sorted fields still compress well."""
@@ -85,20 +95,21 @@ class Parcels:
         starts = run_starts(buckets[order])
         bounds = np.append(starts, len(order))
         columns = {"bucket": pa.array(buckets[order[starts]], pa.int32())}
-        records = records.take(order)
+        records = records.take(order).view(self._as_bytes)
         for name in self.dtype.names:
-            values = np.ascontiguousarray(records[name])
-            buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+            values = records[name]
+            offsets = (bounds * values.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.copy().view(np.uint8))]
             columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
         return pa.record_batch(columns)
 
     def unpack(self, parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
         records = None
         for name in self.dtype.names:
-            values = np.frombuffer(b"".join(parcels[name].to_pylist()), self.dtype[name])
+            values = np.frombuffer(b"".join(parcels[name].to_pylist()), self._as_bytes[name])
             if records is None:
-                records = np.empty(len(values), self.dtype)
-            records[name] = values
+                records = np.zeros(len(values), self.dtype)
+            records.view(self._as_bytes)[name] = values
         return records
 
 

@@ -31,7 +31,11 @@ BUCKETS_PER_TASK = 8
 
 # What ``value`` holds in each kind of record: a window's hash, a digest of its visitors, or the key of a source.
 SIGHTING, SOURCE, VISIT = range(3)
-RECORDS = Parcels(kind="u1", doc_id="i8", variant="i8", section="i4", offset="i2", copies="i2", value="u8")
+# A bucket is chosen by the whole hash, and holds so few windows that this much of it tells them apart.
+VALUE_BYTES = 6
+RECORDS = Parcels(
+    {"value": VALUE_BYTES}, kind="u1", doc_id="i8", variant="i8", section="i4", offset="i2", copies="i2", value="u8"
+)
 
 LEADS = RowFormat(
     doc_id=pa.int64(),
@@ -167,7 +171,7 @@ def _leads(notes: np.ndarray, is_passage: bool, windows: np.ndarray, source: np.
 
 
 def _section_key(records: np.ndarray) -> np.ndarray:
-    return mix(records["doc_id"], records["variant"], records["section"])
+    return mix(records["doc_id"], records["variant"], records["section"]) >> (64 - 8 * VALUE_BYTES)
 
 
 def _order(records: np.ndarray, *fields: str) -> np.ndarray:

@@ -77,18 +77,18 @@ def _repeated_spans(texts: DataFrame, window_words: int, shard_words: int) -> Da
     """The ranges of words, possibly overlapping, that each affected text has to lose.
 
     The automata compare text, so a hash collision in the census cannot remove anything wrongly, but it can hide a
-    passage. It shows as a text in which fewer windows are found than the census counted. Those texts and all sources
-    are searched again under another hash, until none is left.
+    passage. It shows as a text in which fewer windows are found than the census counted. The passage's first holder is
+    such a text or a source of one, within its load or across loads; just those are searched again under another hash.
     """
     found = []
     for seed in count():
         leads = stored(take_census(texts, window_words, seed), "recurring-passages")
         found.append(stored(_occurrences(texts, leads, window_words, shard_words), "passage-occurrences"))
-        unsettled = _short_of_windows(leads, found[-1])
+        unsettled = stored(_short_of_windows(leads, found[-1]), "unsettled-ids")
         if unsettled.isEmpty():
             break
-        again = unsettled.union(leads.where("is_passage").select(*IDENTITY)).distinct()
-        texts = stored(sparse_join(texts, stored(again, "unsettled-ids"), IDENTITY, "inner"), "unsettled-texts")
+        again = _with_sources(_with_sources(unsettled, leads), leads)
+        texts = stored(sparse_join(texts, stored(again, "retried-ids"), IDENTITY, "inner"), "retried-texts")
     words = F.struct("start", (F.col("end") + window_words - 1).alias("end"))
     spans = reduce(lambda one, other: one.union(other), found).groupBy(*IDENTITY).agg(F.collect_list(words))
     return stored(spans.toDF(*IDENTITY, "spans"), "repeated-spans")
@@ -163,6 +163,11 @@ def _short_of_windows(leads: DataFrame, occurrences: DataFrame) -> DataFrame:
     return balance.groupBy(*IDENTITY).agg(F.sum("windows").alias("missing")).where("missing > 0").select(*IDENTITY)
 
 
+def _with_sources(visitors: DataFrame, leads: DataFrame) -> DataFrame:
+    visited = leads.where("NOT is_passage").join(visitors, IDENTITY, "left_semi").select("source").distinct()
+    return visitors.union(leads.where("is_passage").join(visited, "source", "left_semi").select(*IDENTITY)).distinct()
+
+
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
