@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
-OUTPUT_BATCH_BYTES = 4 << 20
+OUTPUT_BATCH_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 
 

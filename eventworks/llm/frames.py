@@ -39,6 +39,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB of text at a time unless the session says otherwise. Each batch is held several times over."""
+    """Send Python 1 MB of text at a time unless the session says otherwise. Each batch is held several times over."""
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+        spark.conf.set(ARROW_BATCH_BYTES, "1m")

@@ -40,7 +40,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
 
     plan = plan_bins(counts, capacity)
-    ranked = OrderedBlocks(rows, ["length"], list(order)).scan(rows, rank=row_index())
+    # Long pieces come first in each task. A writer sizes its pages by the first rows, and would otherwise overshoot.
+    rows = rows.withColumn("slack", capacity - F.col("length"))
+    ranked = OrderedBlocks(rows, ["slack"], list(order)).scan(rows, rank=row_index())
     share = F.col("shares")[count_at_most(F.col("first_ranks"), F.col("rank"), len(plan)) - 1]
     placed = ranked.join(F.broadcast(_shares_by_length(pieces.sparkSession, plan)), "length").withColumn("share", share)
     place, per_bin = F.col("rank") - F.col("share.first_rank"), F.col("share.per_bin")

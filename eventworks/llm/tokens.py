@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from eventworks.llm.arrays import RowFormat, utf8
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 800_000
+MAX_CACHED_WORDS = 340_000
 MAX_CACHED_WORD_BYTES = 64
 
 PIECES = RowFormat(doc_id=pa.int64(), piece=pa.int32(), start=pa.int64(), length=pa.int64(), ids=pa.binary())
@@ -84,15 +84,16 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer: str | Path, capacity:
 
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to packed ids. Word-level tokenizers encode each distinct word only once."""
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_whole(text: bytes) -> bytes:
         return _packed(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
-    word_level = all(settings[step] == expected for step, expected in WORD_LEVEL.items())
-    if word_level and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"]):
+    steps = {name: json.loads(step.__getstate__()) for name in WORD_LEVEL if (step := getattr(tokenizer, name))}
+    added = tokenizer.get_added_tokens_decoder().values()
+    if steps == WORD_LEVEL and all(re.fullmatch(r"<\S+>", token.content) for token in added):
         return _WordCache(tokenizer, encode_whole).encode
     return encode_whole
 
@@ -117,7 +118,9 @@ class _WordCache(dict):
         else:
             ids = _packed([token.id for token in self._model.tokenize(stem.translate(self._spelling))])
         if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
+            # The words that came first are mostly the common ones, so the newest make room.
+            for _ in range(MAX_CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
