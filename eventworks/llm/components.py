@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.llm.frames import stored
+from eventworks.operators.joins import lookup_join
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -22,14 +23,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each node of a two-column table of links from which a smaller node can be reached.
 
     In a round, each node hooks its other smaller neighbours onto the smallest one, and moves on to that one's own
-    smallest neighbour. Paths halve in every round, the links never grow in number, and no step gathers a component.
+    smallest neighbour. Paths halve in every round, links never grow in number, and a hub's links are salted.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = stored(edges.where("node != root").distinct(), "links")
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = edges.join(parents, "node").where("root != parent")
-        jumped = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
+        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
+        hooked = lookup_join(edges, parents, ["node"], spread_by=["root"]).where("root != parent")
+        jumped = lookup_join(parents, parents.toDF("parent", "grandparent"), ["parent"], spread_by=["node"], how="left")
         moved = hooked.selectExpr("root AS node", "parent AS root", "true AS changed").union(
             jumped.selectExpr("node", "coalesce(grandparent, parent)", "grandparent IS NOT NULL")
         )
