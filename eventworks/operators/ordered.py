@@ -92,13 +92,14 @@ class OrderedBlocks:
 
     ``like`` is counted and sampled to place the cuts. It need only be distributed like the rows to be scanned, so
     pass the stored table rather than something costly derived from it. With no keys, all rows form one group.
+    Wide rows call for a lower ``max_rows`` per block.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_BLOCK_ROWS):
         self._keys, self._order = list(keys), list(order)
         places = like.select(*keys, *order)
         total = places.count()
-        block_rows = _block_rows(places, total)
+        block_rows = _block_rows(places, total, max_rows)
         self._partitions = max(task_slots(places), math.ceil(total / max(block_rows, MIN_TASK_ROWS)))
         self._is_cut: Column | None = None
         self._has_hot_copies = False
@@ -200,10 +201,10 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _block_rows(rows: DataFrame, total: int) -> int:
+def _block_rows(rows: DataFrame, total: int, max_rows: int) -> int:
     """Rows per block: a few blocks for each core, unless ``spark.eventworks.blockRows`` says otherwise."""
     configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-    balanced = min(max(total // (4 * task_slots(rows)), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    balanced = min(max(total // (4 * task_slots(rows)), MIN_BLOCK_ROWS), max_rows)
     return max(int(configured or balanced), math.ceil(total / MAX_BLOCKS))
 
 
