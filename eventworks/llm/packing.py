@@ -19,6 +19,8 @@ from eventworks.functions.columns import count_at_most, floor_div
 from eventworks.llm.frames import boxed, stored, unboxed
 from eventworks.operators.ordered import OrderedBlocks, row_index
 
+BLOCK_TOKENS = 1 << 26
+
 Pattern = Counter[int]
 
 
@@ -42,7 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = plan_bins(counts, capacity)
     # Long pieces come first in each task. A writer sizes its pages by the first rows, and would otherwise overshoot.
     rows = rows.withColumn("slack", capacity - F.col("length"))
-    ranked = OrderedBlocks(rows, ["slack"], list(order)).scan(rows, rank=row_index())
+    ranked = OrderedBlocks(rows, ["slack"], list(order), BLOCK_TOKENS // capacity + 1).scan(rows, rank=row_index())
     share = F.col("shares")[count_at_most(F.col("first_ranks"), F.col("rank"), len(plan)) - 1]
     placed = ranked.join(F.broadcast(_shares_by_length(pieces.sparkSession, plan)), "length").withColumn("share", share)
     place, per_bin = F.col("rank") - F.col("share.first_rank"), F.col("share.per_bin")

@@ -18,6 +18,7 @@ from eventworks.operators.ordered import OrderedBlocks, row_index
 from eventworks.storage import PathLike
 
 ROUNDS = 8
+BLOCK_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def assign_shards(rows: DataFrame, shards: int, by: Sequence[str] = ("doc_id",),
     def shuffle(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    numbered = OrderedBlocks(keyed, [], list(order)).scan(keyed, number=row_index())
+    numbered = OrderedBlocks(keyed, [], list(order), BLOCK_ROWS).scan(keyed, number=row_index())
     position = F.col("position")
     return unboxed(
         numbered.withColumn("position", F.arrow_udf(shuffle, "long")("number")),
