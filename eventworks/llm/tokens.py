@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from eventworks.llm.arrays import RowFormat, utf8
 
@@ -87,6 +88,9 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # The model's own cache outlives it, so a worker would lose some megabytes with every task.
+        tokenizer.model._resize_cache(0)
 
     def encode_whole(text: bytes) -> bytes:
         return _packed(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
