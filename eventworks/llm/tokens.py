@@ -18,7 +18,7 @@ from tokenizers.models import BPE
 from eventworks.llm.arrays import RowFormat, utf8
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 340_000
+MAX_CACHED_WORDS = 690_000
 MAX_CACHED_WORD_BYTES = 64
 
 PIECES = RowFormat(doc_id=pa.int64(), piece=pa.int32(), start=pa.int64(), length=pa.int64(), ids=pa.binary())
