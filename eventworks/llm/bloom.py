@@ -11,6 +11,7 @@ Folding adds false positives, which cost shuffle, and never false negatives, whi
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.llm.arrays import Parcels, in_loads, run_starts
-from eventworks.operators.joins import fits_broadcast
+from eventworks.operators.joins import fits_broadcast, lookup_join
 from eventworks.operators.shaping import task_slots
 
 MAX_FILTER_BYTES = 64 << 20
@@ -28,9 +29,12 @@ HASHES_PER_WORD = 4
 BITS_PER_HASH = 4
 SEGMENT_WORDS = 1 << 21
 LOAD_HASHES = 1 << 19
+CROWDED_RATE = 0.25
 
 WORDS = Parcels(address="u8", once="u8", twice="u8")
 
+log = logging.getLogger("eventworks")
+
 
 class BloomFilter:
     """A finished filter, broadcast to the executors."""
@@ -60,14 +64,25 @@ def seen_twice(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFil
     return _build(hashes, "twice", max_bytes)
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Inner or left join wide rows to a stored table that few of them match; only the likely matches are shuffled."""
+def sparse_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Inner, left or anti join wide rows to a stored table that few of them match; only likely matches are shuffled.
+
+    Where many rows can share a key, ``spread_by`` and ``like`` salt them as in `lookup_join`.
+    """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     key = F.xxhash64(*on)
     likely = seen_once(table.select(key)).might_contain(key)
-    joined = rows.where(likely).join(table, on, how)
+    suspects = rows.where(likely)
+    joined = lookup_join(suspects, table, on, spread_by, how, like) if spread_by else suspects.join(table, on, how)
     return joined if how == "inner" else joined.unionByName(rows.where(~likely), allowMissingColumns=True)
 
 
@@ -101,9 +116,18 @@ def _build(hashes: DataFrame, level: str, max_bytes: int) -> BloomFilter:
     merged = hashes.mapInArrow(fill, WORDS.schema).groupBy("bucket").applyInArrow(merge, "segment int, words binary")
     for segment, words in merged.collect():
         finished[segment::segments] = np.frombuffer(words, np.uint64)
+    if folded_size < size and (rate := _false_positive_rate(finished)) > CROWDED_RATE:
+        message = "a Bloom filter folded from %d to %d bytes sends %.0f%% of unrelated rows to the shuffle"
+        log.warning(message, 8 * size, 8 * folded_size, 100 * rate)
     return BloomFilter(hashes.sparkSession.sparkContext.broadcast(finished))
 
 
+def _false_positive_rate(words: np.ndarray) -> float:
+    """The chance that a random hash finds all its bits set."""
+    words_by_bits_set = np.bincount(np.bitwise_count(words), minlength=65)
+    return words_by_bits_set @ (np.arange(65) / 64) ** BITS_PER_HASH / len(words)
+
+
 def _merged(words: np.ndarray) -> np.ndarray:
     """One entry per address. Each pass doubles the stretch of equal addresses that an entry has absorbed."""
     words = words.take(np.argsort(words["address"]))

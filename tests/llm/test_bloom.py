@@ -1,10 +1,12 @@
 """Bloom filters miss nothing, and rule out most of what they should."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventworks.llm import bloom
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, settings
 
 HASH = "xxhash64(id)"
 
@@ -22,14 +24,32 @@ def test_repeats_across_tasks_survive_merging_and_folding(spark, max_bytes, fals
     assert held(spark, twice, 1_000, 50_000) <= false_share * 49_000
 
 
+def test_a_crowded_filter_says_how_much_it_lets_through(spark, caplog):
+    hashes = spark.range(30_000).selectExpr(HASH)
+    bloom.seen_once(hashes)
+    assert "Bloom filter" not in caplog.text
+    crowded = bloom.seen_once(hashes, max_bytes=1 << 13)
+    (warning,) = (record for record in caplog.records if record.name == "eventworks")
+    assert warning.args[-1] == pytest.approx(held(spark, crowded, 30_000, 40_000) / 100, abs=3)
+
+
 def test_membership(spark):
     once = bloom.seen_once(spark.range(20_000).selectExpr(HASH))
     assert held(spark, once, 0, 20_000) == 20_000 and held(spark, once, 20_000, 40_000) < 400
     assert held(spark, bloom.seen_once(spark.range(0).selectExpr(HASH)), 0, 100) == 0
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_sparse_join_equals_a_plain_one(spark, as_if_huge, how):
     rows = spark.range(3_000).selectExpr("nullif(id % 1000, 7) AS key", "id")
     table = spark.range(0, 2_000, 7).selectExpr("id AS key", "-id AS value")
     assert_same_rows(bloom.sparse_join(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_a_sparse_join_spreads_a_hot_key(spark, as_if_huge):
+    rows = spark.range(30_000).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
+    table = spark.range(7, 8).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = bloom.sparse_join(rows, table, ["key"], "inner", spread_by=["id"], like=rows)
+        sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert sizes.total() == 15_001 and max(sizes.values()) < 6_000
