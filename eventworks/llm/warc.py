@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from eventworks.llm import warc_records
 from eventworks.llm.arrays import RowFormat, tuples
+from eventworks.llm.bloom import sparse_join
 from eventworks.llm.frames import or_empty, stored
 from eventworks.operators.joins import lookup_join
 from eventworks.operators.shaping import task_slots
@@ -167,20 +168,17 @@ def base32_sha1(data: Column) -> Column:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """The arguments of `_page_record`. Only payloads that recur have an ``original``."""
+    """The arguments of `_page_record`. Only payloads that recur have an ``original``, and the others stay in place."""
     payload = or_empty("html").cast("binary")
     name = F.md5(F.to_json(F.struct("page_id", "url", "content")))
     captures = pages.select(
         F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
     ).withColumn("record_id", F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"))
     first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "record_id", "url"))
-    originals = (
-        captures.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(first.alias("original"), F.count("*").alias("count"))
-        .where("count > 1")
-    )
-    joined = lookup_join(captures, stored(originals, "warc-originals"), ["content"], ["page_id", "url"], "left")
+    digests = stored(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"), "warc-digests")
+    originals = digests.groupBy("content").agg(first.alias("original"), F.count("*").alias("count")).where("count > 1")
+    originals = stored(originals, "warc-originals")
+    joined = sparse_join(captures, originals, ["content"], "left", spread_by=["page_id", "url"], like=digests)
     return joined.select("page_id", "url", "record_id", "payload", base32_sha1(F.col("payload")), "original")
 
 
