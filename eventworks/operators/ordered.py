@@ -25,6 +25,8 @@ BLOCK_ROWS_SETTING = "spark.eventworks.blockRows"
 MIN_BLOCK_ROWS = 1_000
 MAX_BLOCK_ROWS = 2_000_000
 MIN_TASK_ROWS = 10_000
+# An input within this share of the largest block, like a stream's usual batch, is scanned sooner than it is cut.
+UNCUT_SHARE = 1 / 64
 # Bounds the sample, the list of cuts and the broadcast table of carried values, whatever the input's size.
 MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 32
@@ -204,7 +206,8 @@ def _carried(name: str) -> str:
 def _block_rows(rows: DataFrame, total: int, max_rows: int) -> int:
     """Rows per block: a few blocks for each core, unless ``spark.eventworks.blockRows`` says otherwise."""
     configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-    balanced = min(max(total // (4 * task_slots(rows)), MIN_BLOCK_ROWS), max_rows)
+    blocks = 1 if total <= UNCUT_SHARE * max_rows else 4 * task_slots(rows)
+    balanced = min(max(total // blocks, MIN_BLOCK_ROWS), max_rows)
     return max(int(configured or balanced), math.ceil(total / MAX_BLOCKS))
 
 

@@ -62,6 +62,14 @@ def test_cuts_from_unlike_rows_still_give_the_right_result(spark, as_if_huge):
     assert numbered.where("index = id").count() == 1_000
 
 
+@pytest.mark.parametrize(("max_rows", "is_cut"), [(ordered.MAX_BLOCK_ROWS, False), (50_000, True)])
+def test_a_small_batch_is_cut_only_if_its_rows_are_wide(spark, max_rows, is_cut):
+    ids = spark.range(10_000)
+    numbered = ordered.OrderedBlocks(ids, [], ["id"], max_rows).scan(ids, index=ordered.row_index())
+    right, blocks = numbered.agg(F.count_if(F.col("index") == F.col("id")), F.count_distinct(ordered.BLOCK)).first()
+    assert right == 10_000 and (blocks > 1) == is_cut
+
+
 def test_scan_spreads_hot_keys_over_tasks(spark):
     rows = skewed_rows(spark, 600_000)
     scanned = ordered.OrderedBlocks(rows, ["key"], ["time", "id"]).scan(rows, index=ordered.row_index())
