@@ -21,6 +21,7 @@ MAX_RATE_IN_PLACE = 16
 COPIES_PER_RUN = 64
 # Counts further than this many standard deviations from the rate are too rare for a 53-bit draw to reach.
 TAIL_DEVIATIONS = 10
+TASK_BYTES = 64 << 20
 
 
 def mix_sources(
@@ -31,6 +32,7 @@ def mix_sources(
     source: ColumnOrName = "source",
     size: ColumnOrName | None = None,
     seed: int = 0,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Repeat and drop rows so that each source has its target share of the size, and shuffle them all.
 
@@ -40,20 +42,23 @@ def mix_sources(
 
     A row's number of copies is Poisson with its source's ``repeat_rate`` as the mean, drawn from a hash of the seed,
     ``doc_id`` and ``text``. The result has the columns ``target_weight``, ``repeat_rate``, ``copy`` (from 0) and
-    ``shuffle_key`` added or replaced, is sorted by the last, and is the same on any cluster.
+    ``shuffle_key`` added or replaced, is sorted by the last, and is the same on any cluster. A task sorts at most
+    about ``task_bytes`` of text.
 
     A null source is the source ``""``, a null text is empty, and a null or negative size is 0. Rows equal in ``doc_id``
     and ``text``, null or not, draw the same count. Texts pass whole, and an empty table gives an empty one.
     """
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("weights must be finite and not negative")
-    if not (temperature > 0 and 0 <= epochs < math.inf):
-        raise ValueError("temperature must be positive, and epochs finite and not negative")
-    size = F.octet_length(or_empty("text")) + 1 if size is None else as_column(size)
+    if not (temperature > 0 and task_bytes > 0 and 0 <= epochs < math.inf):
+        raise ValueError("temperature and task_bytes must be positive, and epochs finite and not negative")
+    text_bytes = F.octet_length(or_empty("text")) + 1
+    size = text_bytes if size is None else as_column(size)
     rows = boxed(
         documents,
         source=or_empty(as_column(source).cast("string")),
         size=F.greatest(size.cast("long"), F.lit(0)),
+        text_bytes=text_bytes,
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
     rates = _repeat_rates(rows, weights, temperature, epochs)
@@ -64,8 +69,9 @@ def mix_sources(
         copy=poisson_quantile(F.col("draw"), F.col("rate")),
         shuffle_key=F.col("draw"),
     )
-    copies = _repeated(counted, deal_out=not rates.where(F.col("rate") > MAX_RATE_IN_PLACE).isEmpty())
-    return copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy")).orderBy("shuffle_key")
+    top_rate, mixed_bytes = rates.agg(F.max("rate"), F.sum(F.col("rate") * F.col("held_bytes"))).first()
+    copies = _repeated(counted, deal_out=(top_rate or 0) > MAX_RATE_IN_PLACE)
+    return _shuffled(copies, min_tasks=math.ceil((mixed_bytes or 0) / task_bytes))
 
 
 def poisson_quantile(draw: Column, rate: Column) -> Column:
@@ -107,8 +113,21 @@ def _repeated(counted: DataFrame, deal_out: bool) -> DataFrame:
     return in_runs.withColumn("copy", F.explode(F.sequence(copy[0], copy[1])))
 
 
+def _shuffled(copies: DataFrame, min_tasks: int) -> DataFrame:
+    """The copies in the order of a hash, of which each task takes an equal range.
+
+    ``orderBy`` would read and repeat the whole corpus once more, only to sample ranges that are known in advance.
+    """
+    usual_tasks = copies.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or task_slots(copies)
+    tasks = max(int(usual_tasks), min_tasks)
+    task = F.shiftright((F.shiftright("shuffle_key", 32) + (1 << 31)) * tasks, 32).cast("int")
+    keyed = copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy"))
+    return keyed.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")
+
+
 def _repeat_rates(rows: DataFrame, weights: Mapping[str, float] | None, temperature: float, epochs: float) -> DataFrame:
-    sources = stored(rows.groupBy("source").agg(F.sum("size").alias("held")).where("held > 0"), "source-sizes")
+    sources = rows.groupBy("source").agg(F.sum("size").alias("held"), F.sum("text_bytes").alias("held_bytes"))
+    sources = stored(sources.where("held > 0"), "source-sizes")
     held, largest = sources.agg(F.sum("held"), F.max("held")).first()
     if weights is None:
         wanted = F.pow(F.col("held") / (largest or 1), 1 / temperature)
@@ -116,4 +135,4 @@ def _repeat_rates(rows: DataFrame, weights: Mapping[str, float] | None, temperat
         wanted = F.try_element_at(constant(dict(weights), "map<string, double>"), F.col("source"))
     target = wanted / (sources.agg(F.sum(wanted)).first()[0] or 1)
     rate = target * (epochs * (held or 0)) / F.col("held")
-    return sources.where(wanted > 0).select("source", target.alias("target"), rate.alias("rate"))
+    return sources.where(wanted > 0).select("source", "held_bytes", target.alias("target"), rate.alias("rate"))

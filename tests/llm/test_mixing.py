@@ -48,6 +48,13 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_partitions(documents):
     assert_unrelated(order[0], range(len(order[0])))
 
 
+def test_the_result_is_sorted_across_equal_tasks_that_follow_its_size(documents):
+    mixed = pandas_of(mix_sources(documents, epochs=2, task_bytes=18_000).withColumn("task", F.spark_partition_id()))
+    sizes = mixed.groupby("task").size()
+    assert mixed.shuffle_key.is_monotonic_increasing
+    assert len(sizes) == 20 and sizes.max() < 1.2 * sizes.min()
+
+
 def test_odd_rows_other_columns_and_empty_tables(spark):
     mixed = mix_sources(with_clashing_columns(corpus(spark, odd_rows())), epochs=20, source=F.lit(None))
     assert_clashing_columns_survive(mixed)
