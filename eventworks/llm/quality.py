@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.functions.columns import ColumnOrName, as_column
+from eventworks.llm.bloom import sparse_join
 from eventworks.llm.classifier import QualityModel
 from eventworks.llm.frames import boxed, or_empty, stored, unboxed
 from eventworks.operators.joins import lookup_join
@@ -24,6 +25,9 @@ MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e6
 # No site is so good or bad that a text cannot prove otherwise.
 MIN_PRIOR = 1e-3
 
+# Leads a verdict back to its rows: their ``doc_id`` without nulls, and a hash of all that the verdict depends on.
+IDENTITY = ["number", "mark"]
+
 
 def host_of(url: ColumnOrName) -> Column:
     """The lower-case host of a URL without a leading ``www.``; null if the URL is malformed."""
@@ -63,9 +67,15 @@ def score_quality(
 def filter_by_quality(
     documents: DataFrame, model: QualityModel, host: ColumnOrName, path: ColumnOrName, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that `score_quality` keeps, with the input's columns."""
-    scored = _pooled(_evidence(documents, model, host, path), model)
-    return unboxed(scored.where(F.col("quality") >= threshold))
+    """The rows that `score_quality` keeps, with the input's columns.
+
+    Each text is scored once, and the verdicts are reached without the texts. However many sites there are, only
+    documents that are likely to be rejected can be shuffled.
+    """
+    rows = _evidence(documents, model, host, path).withColumn("mark", F.xxhash64("host", "path", "row.text"))
+    scored = _pooled(stored(rows.drop("row"), "quality-evidence"), model)
+    rejected = stored(scored.where(F.col("quality") < threshold).select(*IDENTITY).distinct(), "rejected-documents")
+    return unboxed(sparse_join(rows.select("row", *IDENTITY), rejected, IDENTITY, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -116,7 +126,8 @@ def estimate_shrinkage(paths: DataFrame) -> Shrinkage:
 
 def _evidence(documents: DataFrame, model: QualityModel, host: ColumnOrName, path: ColumnOrName) -> DataFrame:
     host, path = (or_empty(as_column(level).cast("string")) for level in (host, path))
-    return boxed(documents, host=host, path=path, log_odds=model.log_odds("text"))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    return boxed(documents, number=number, host=host, path=path, log_odds=model.log_odds("text"))
 
 
 def _pooled(evidence: DataFrame, model: QualityModel) -> DataFrame:
@@ -132,7 +143,7 @@ def _pooled(evidence: DataFrame, model: QualityModel) -> DataFrame:
     likelihood_ratio = F.col("log_odds") - math.log(model.base_rate / (1 - model.base_rate))
     # Rounding hides the order in which the sums were taken, so a score at the threshold is not decided by chance.
     quality = F.round(_chance(F.log(prior / (1 - prior)) + likelihood_ratio), 9)
-    return lookup_join(rows, sites, ["host", "path"], spread_by=["row.doc_id"]).withColumn("quality", quality)
+    return lookup_join(rows, sites, ["host", "path"], spread_by=["number"]).withColumn("quality", quality)
 
 
 def _site_posteriors(paths: DataFrame) -> DataFrame:

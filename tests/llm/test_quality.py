@@ -10,7 +10,7 @@ from eventworks.llm import quality, queries
 from eventworks.llm.classifier import fit_quality_model
 from eventworks.sources.tables import read_tables
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, with_clashing_columns
-from tests.support import frame, pandas_of, rows_of
+from tests.support import assert_same_rows, frame, pandas_of, rows_of
 
 SITES = "doc_id bigint, site string, folder string, text string"
 LABELS = "doc_id bigint, quality int"
@@ -62,6 +62,19 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_shrink(spark, as_if_huge):
     assert scores["spam2", "a", "12"] > 0.99
 
 
+def test_the_filter_keeps_exactly_the_rows_that_are_scored_as_kept(spark, as_if_huge):
+    # Ids repeat across sites and texts, or are missing, and the doubtful text "0" is decided by its site.
+    mixes = {"good": ["4"] * 9 + ["-9", "0"], "spam": ["-4"] * 9 + ["9", "0"], None: ["5", "-5"]}
+    rows = [(key, site, None, text) for site, texts in mixes.items() for text in texts for key in (None, 0, 1)]
+    documents = with_clashing_columns(frame(spark, SITES, rows))
+    kept = quality.filter_by_quality(documents, StatedOdds(), "site", "folder")
+    scored = quality.score_quality(documents, StatedOdds(), "site", "folder")
+    assert kept.columns == documents.columns
+    kept_rows = [row[:4] for row in rows_of(kept)]
+    assert_same_rows(kept_rows, scored.where("kept").select("doc_id", "site", "folder", "text"))
+    assert (None, "good", None, "0") in kept_rows and (None, "spam", None, "0") not in kept_rows
+
+
 def test_the_variances_of_a_known_hierarchy_are_recovered(spark):
     random, rows = np.random.default_rng(0), []
     for host, host_mean in enumerate(random.normal(0.5, 0.05, 600)):
