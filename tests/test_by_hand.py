@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from eventworks.sources.tables import DECLARED_SCHEMAS
 from tests.support import assert_same_rows, at
 
 FIRST, SECOND, THIRD = (date(2025, 1, day) for day in (1, 2, 3))
+SCHEMAS = DECLARED_SCHEMAS | {"events": "event_id long, ts timestamp, user_id long, event_type string, value double"}
 
 
 @pytest.fixture
@@ -23,7 +25,7 @@ def run(spark, tmp_path):
 
     def run_query(name, **tables):
         for table, (columns, rows) in tables.items():
-            schema = to_arrow_schema(StructType.fromDDL(DECLARED_SCHEMAS[table]))
+            schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
             records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
             pq.write_table(pa.Table.from_pylist(records, schema), tmp_path / f"{table}.parquet")
         return catalogue()[name](spark, str(tmp_path))
@@ -44,6 +46,21 @@ def amounts(*rows):
     ]
 
 
+def payloads(*texts):
+    """Deliveries of one message each, published and delivered an hour apart."""
+    columns = "delivery_id message_id payload publish_time delivery_time"
+    return columns, [(number, number, text, at(hours=number), at(hours=number)) for number, text in enumerate(texts)]
+
+
+def walks(measure, *steps):
+    """Events in which producer n, from 1, takes the n-th list of steps. Its messages are numbered from 100 * n."""
+    return f"message_id producer_id publish_time {measure}", [
+        (100 * producer + number, producer, at(), position)
+        for producer, own in enumerate(steps, 1)
+        for number, position in enumerate(accumulate(own, initial=0.0))
+    ]
+
+
 EVENTS = (
     "message_id user_id actor publish_time v1",
     [
@@ -215,3 +232,158 @@ def test_missing_shards_and_unsent_lines(run):
     sent = [(1, "once", at()), (1, "once", at()), (2, "twice", at()), (3, "twice", at(hours=1)), (4, None, at())]
     reconciled = run("reconcile_files_with_topic", topic_messages=("message_id payload publish_time", sent))
     assert_same_rows(reconciled, [(name("01"), 4, 1, 2, 1, at(hours=1)), (name(3), 1, 1, 0, 0, None)])
+
+
+def test_compaction_keeps_the_last_batch_of_each_day(run):
+    expected = [
+        ("59", 1, FIRST, 0, 10.0, at(), 1),
+        ("59", 2, FIRST, 2, 4.0, at(hours=3), 2),
+        ("59", 2, THIRD, 1, 8.0, at(days=2), 1),
+        ("007", 1, SECOND, 0, 3.0, at(days=1), 1),
+    ]
+    assert_same_rows(run("compact_totals_log", totals_log=LOG), expected)
+
+
+def test_a_profile_counts_infinity_as_missing_and_null_as_an_actor(run):
+    expected = [("a", "v1", 2, 2, -5.0, 2.0, -1.5, 7 / math.sqrt(2)), (None, "v1", 1, 0, 9.0, 9.0, 9.0, None)]
+    for actor, messages in (("a", 4), (None, 1)):
+        expected += [(actor, f"v{number}", 0, messages, None, None, None, None) for number in range(2, 7)]
+    assert_same_rows(run("measure_profile", raw_events=EVENTS), expected)
+
+
+def test_drift_takes_tied_values_together_and_ignores_other_fields(run):
+    topic = payloads(
+        '{"actor":"a","v1":"2","v2":"n/a"}',
+        '{"actor":"a","v1":0,"v1":3}',
+        '{"actor":"A","v1":1}',
+        '{"actor":"a","V1":-9,"v5":1}',
+    )
+    assert_same_rows(run("distribution_drift", raw_events=EVENTS, topic_messages=topic), [("a", "v1", 3, 2, 0.5)])
+
+
+def test_steps_follow_time_then_id_and_do_not_depend_on_the_level(run):
+    later, level = at(seconds=1), 1e12
+    rows = [(3, 1, at(), level), *[(1, 1, later, level + 1)] * 2, (2, 1, later, math.nan), (4, 1, later, level + 4)]
+    rows += [(5, 2, at(), 0.0), (6, 2, at(), 1.0), *((number, None, at(), 0.0) for number in (7, 8, 9))]
+    fits = run("fit_walk_steps", raw_events=("message_id producer_id publish_time v2", rows))
+    assert_same_rows(fits, [(1, "v2", 2, 2.0, math.sqrt(2))])
+
+
+def test_a_jump_needs_twenty_steps_some_spread_and_a_score_above_ten(run):
+    events = walks("v4", [0, 2] * 9 + [-9, 12], [0, 1, 2] * 6 + [500], [0] * 19 + [500])
+    assert_same_rows(run("walk_jump_outliers", raw_events=events), [(120, 1, 12.0, 11.0)])
+
+
+def test_alternating_steps_correlate_fully_and_constant_ones_are_undefined(run):
+    found = run("walk_step_autocorrelation", raw_events=walks("v2", [1, -1] * 11, [2] * 21))
+    assert_same_rows(found, [(1, 1, 21, -1.0), (1, 2, 20, 1.0), (2, 1, 20, None)])
+
+
+def test_fields_are_profiled_by_their_last_value_at_the_top_level(run):
+    topic = payloads(
+        '{"v1":"1","V1":true,"x":[{"ts":1}]}',
+        '{"v1":null,"v1":"2","location":{"zip":1}}',
+        '{"v1":1e3,"ts":null}',
+        '[{"v1":1}]',
+        '{"v1":1',
+    )
+    first, second, third = (at(hours=hour) for hour in range(3))
+    expected = [
+        ("v1", "string", 2, first, second, True),
+        ("V1", "boolean", 1, first, first, False),
+        ("x", "array", 1, first, first, False),
+        ("location", "object", 1, second, second, True),
+        ("v1", "number", 1, third, third, True),
+        ("ts", "null", 1, third, third, True),
+    ]
+    assert_same_rows(run("message_field_profile", topic_messages=topic), expected)
+
+
+def test_typing_falls_back_to_the_broker_time_and_drops_coordinates_in_pairs(run):
+    rows = [
+        *[(1, at(), "2025-01-02 23:59:59.999", place("90", "-180"))] * 2,
+        (2, at(), "2025-01-03T00:00:00Z", place("91", "0")),
+        (3, at(), "2025-02-30 00:00:00.000", place("1e1", "0")),
+        (4, at(), "2025-01-02 08:15:02", None),
+    ]
+    typed = run("raw_to_typed_table", raw_events=("message_id publish_time ts location", rows))
+    expected = [
+        (1, SECOND, at(days=2, milliseconds=-1), "payload", 90.0, -180.0),
+        (2, THIRD, at(days=2), "payload", None, None),
+        (3, FIRST, at(), "broker", None, None),
+        (4, FIRST, at(), "broker", None, None),
+    ]
+    assert_same_rows(typed.select("message_id", "day", "event_time", "time_source", "latitude", "longitude"), expected)
+
+
+def test_a_merge_replaces_whole_rows_by_the_last_delivery_that_lands(run):
+    topic = amounts(
+        (1, "8", None, at(), at()),
+        (1, "guest", 1.0, at(), at(hours=1)),
+        (3, 59, "NaN", at(), at()),
+        (6, None, 1.0, at(), at()),
+        (6, None, "2", at(), at()),
+    )
+    merged = run("merge_topic_into_raw", raw_events=EVENTS, topic_messages=topic)
+    kept = [(message_id, "kept", user, actor, v1) for message_id, user, actor, _, v1 in EVENTS[1][2:]]
+    expected = [(1, "updated", 8, None, None), *kept, (6, "inserted", None, None, 2.0)]
+    assert_same_rows(merged.select("message_id", "action", "user_id", "actor", "v1"), expected)
+
+
+def test_a_taken_over_table_continues_strictly_after_its_last_time(run):
+    end, after = at(hours=3), at(hours=3, microseconds=1)
+    topic = amounts((6, 1, 1.0, end, after), *[(7, 1, 1.0, after, after)] * 2, (8, "guest", 1.0, after, after))
+    table = run("catch_up_named_table", raw_events=EVENTS, topic_messages=topic)
+    assert_same_rows(table.select("message_id"), zip([1, 1, 2, 3, 4, 5, 7, 7]))
+
+
+def test_subscriptions_start_by_publish_time_or_by_arrival(run):
+    topic = amounts(
+        (1, "u", 1.0, at(microseconds=-1), at()),
+        (2, "u", 2.0, at(), at(days=1, microseconds=-1)),
+        (3, "u", 4.0, at(days=-2), at(days=1)),
+    )
+    expected = [("totals_earliest", "u", 7.0), ("totals_since", "u", 2.0), ("totals_latest", "u", 4.0)]
+    assert_same_rows(run("fan_out_subscriptions", topic_messages=topic), expected)
+
+
+def test_updates_come_on_the_day_of_arrival_even_if_they_add_nothing(run):
+    topic = amounts(
+        *[(1, "u", 2.0, at(), at())] * 2, (2, "v", 1.0, at(), at(days=1)), (3, "u", None, at(days=-9), at(days=2))
+    )
+    expected = [("u", FIRST, 2, 4.0), ("v", SECOND, 1, 1.0), ("u", THIRD, 1, 4.0)]
+    assert_same_rows(run("stream_total_updates", topic_messages=topic), expected)
+
+
+def test_a_published_table_counts_null_values_and_sets_infinite_ones_aside(run):
+    rows = [(1, 2**53 + 1, 0.25), (1, 2**53 + 1, 0.25), (2, 7, None), (3, 7, math.inf), (4, None, 1.0)]
+    totals = run("table_to_topic_totals", events=("event_id user_id value", rows))
+    assert_same_rows(totals, [("9007199254740993", 2, 0.5), ("7", 1, 0.0)])
+
+
+def test_a_range_takes_the_windows_that_overlap_it_and_none_that_touch_it(run):
+    names = {
+        "before": "2024/12/31/23/events-20241231T232000Z-20241231T232500Z-pane-0-00-of-01.json",
+        "across": "2024/12/31/23/trial-20241231T232000Z-20241231T233000Z-pane-1-00-of-01.json",
+        "last": "2025/01/01/00/events-20241231T235000Z-20250101T000000Z-pane-0-00-of-01.json",
+        "after": "2025/01/01/00/events-20250101T000000Z-20250101T001000Z-pane-0-00-of-01.json",
+        "unpublished": "2025/01/01/00/events-20241231T235000Z-20250101T000000Z-pane-1-00-of-01.JSON",
+    }
+    lines = ("file_path line_no line_text", [(f"archive/{name}", 1, text) for text, name in names.items()])
+    found = run("read_archive_time_range", file_lines=lines).drop("file_path")
+    assert_same_rows(found, [(at(minutes=-40), at(minutes=-30), "across"), (at(minutes=-10), at(), "last")])
+
+
+def test_event_files_are_known_by_their_own_name_in_any_folder(run):
+    event, quoted = '{"user_id":4,"v1":1}', '{"user_id":"004"}'
+    taken = [("a/events-1", 1, event), ("a/events-1", 2, event), ("a/events-1", 3, ""), ("a/events-1", 4, " é ")]
+    taken += [(".temp-1/events-1", 1, event), ("_late/events-2", 1, quoted)]
+    lines = ("file_path line_no line_text", [*taken, ("events-a/trial", 1, event), ("b/Events-1", 1, event)])
+    assert_same_rows(run("replay_files_to_topic", file_lines=lines), [row[2:] for row in taken])
+    assert_same_rows(run("rebuild_totals_from_archive", file_lines=lines), [("4", 3, 3.0, 2), ("004", 1, 0.0, 1)])
+
+
+def test_times_are_cut_and_signals_keep_their_phase_at_huge_ids(run):
+    tick_id = 149 * 360 * 10**14 + 149 * 90
+    found = run("synth_time_and_sine", ticks=("tick_id producer_id tick_time", [(tick_id, 1, at(microseconds=-1))]))
+    assert_same_rows(found, [(tick_id, "2024-12-31 23:59:59.999", 1.0, 0.0)])
