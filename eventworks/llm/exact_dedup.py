@@ -44,3 +44,15 @@ def mark_copies(
         rows.where(~suspected), keep_id=F.col("row.doc_id"), group_size=F.lit(1).cast("long"), kept=F.lit(True)
     )
     return unique.union(judged)
+
+
+def find_copies(
+    documents: DataFrame, content: Column | str = "text", max_filter_bytes: int = bloom.MAX_FILTER_BYTES
+) -> DataFrame:
+    """The verdicts of `mark_copies` beside each row's ``doc_id`` and the ``sha256`` of its content, in hexadecimal.
+
+    The texts are read once, and both passes run over their digests, so no text is stored or shuffled however crowded
+    the filter is. Odd rows and empty tables are treated as in `mark_copies`, and other columns are ignored.
+    """
+    digests = documents.select("doc_id", F.sha2(or_empty(content), 256).alias("sha256"))
+    return mark_copies(stored(digests, "content-digests"), "sha256", max_filter_bytes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventworks.llm import maxscore, warc
 from eventworks.llm.classifier import fit_quality_model
-from eventworks.llm.exact_dedup import mark_copies
+from eventworks.llm.exact_dedup import find_copies
 from eventworks.llm.frames import or_empty, stored, use_small_batches
 from eventworks.llm.line_dedup import drop_repeated_lines
 from eventworks.llm.mixing import mix_sources
@@ -87,8 +87,8 @@ def feistel_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the one among its exact copies that stays, their number, and the digest of their text."""
-    marked = mark_copies(_read(spark, data_dir, "documents").select("doc_id", "text"))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2(or_empty("text"), 256).alias("text_sha256"))
+    copies = find_copies(_read(spark, data_dir, "documents"))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
 
 
 def maxscore_search(spark: SparkSession, data_dir: str) -> DataFrame:

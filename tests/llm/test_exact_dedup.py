@@ -1,11 +1,12 @@
 """Exact deduplication against grouping in Python."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventworks.llm.exact_dedup import mark_copies
+from eventworks.llm.exact_dedup import find_copies, mark_copies
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -27,6 +28,12 @@ def test_hot_small_and_odd_groups(spark, as_if_huge, max_filter_bytes):
     assert_same_rows(mark_copies(corpus(spark, rows), max_filter_bytes=max_filter_bytes), brute_force(rows))
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_verdicts_without_the_texts(spark, as_if_huge, rows):
+    expected = [(key, sha256((text or "").encode()).hexdigest(), *verdict) for key, text, *verdict in brute_force(rows)]
+    assert_same_rows(find_copies(with_clashing_columns(corpus(spark, rows))), expected)
+
+
 def test_unique_rows_are_not_shuffled(spark):
     marked = mark_copies(spark.range(1_000).selectExpr("id AS doc_id", "string(id % 990) AS text"))
     unique_branch = marked._jdf.queryExecution().sparkPlan().children().apply(0).toString()
