@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.llm.arrays import Parcels, RowFormat, in_loads, mix, ranges, run_lengths, run_starts, tuples
+from eventworks.llm.routing import Route
 from eventworks.operators.shaping import task_slots
 
 SECTION_WINDOWS = 1024
@@ -55,7 +56,7 @@ def take_census(texts: DataFrame, window_words: int, seed: int) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(task_slots(texts), text_bytes // (TEXT_BYTES_PER_BUCKET * BUCKETS_PER_TASK))
-    buckets = tasks * BUCKETS_PER_TASK
+    route = Route(RECORDS, tasks * BUCKETS_PER_TASK, tasks)
 
     def within_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in in_loads(_sections(batches, window_words, seed), lambda section: len(section[-1]), LOAD_WORDS):
@@ -63,23 +64,23 @@ def take_census(texts: DataFrame, window_words: int, seed: int) -> DataFrame:
             earliest, notes, hashes = _settle(sightings)
             # Notes travel with their window's hash, so one bucket gets all that one task attempt says about it.
             records = np.concatenate([sightings[earliest], notes])
-            yield RECORDS.pack(records, mix(np.append(sightings["value"][earliest], hashes)) % buckets)
+            yield route.send(records, mix(np.append(sightings["value"][earliest], hashes)))
 
     def across_loads(parcels: pa.Table) -> pa.Table:
         records = RECORDS.unpack(parcels)
         sighted = records["kind"] == SIGHTING
         notes = np.concatenate([records[~sighted], _settle(records[sighted])[1]])
         notes = notes.take(np.argsort(notes["doc_id"]))
-        return pa.Table.from_batches([RECORDS.pack(notes, _section_key(notes) % buckets)])
+        return pa.Table.from_batches([route.send(notes, _section_key(notes))])
 
     def by_section(parcels: pa.Table) -> pa.Table:
         notes = RECORDS.unpack(parcels)
         on_source = notes["kind"] == SOURCE
         return pa.Table.from_batches([_passages(notes[on_source]), _visits(notes[~on_source])])
 
-    sightings = texts.select("doc_id", "variant", "text").mapInArrow(within_loads, RECORDS.schema)
-    notes = sightings.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(across_loads, RECORDS.schema)
-    return notes.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(by_section, LEADS.schema)
+    sightings = texts.select("doc_id", "variant", "text").mapInArrow(within_loads, route.schema)
+    notes = route.deliver(sightings).applyInArrow(across_loads, route.schema)
+    return route.deliver(notes).applyInArrow(by_section, LEADS.schema)
 
 
 def word_hashes(words: list[bytes], seed: int) -> np.ndarray:

@@ -27,6 +27,7 @@ from eventworks.llm.arrays import RowFormat, tuples, utf8
 from eventworks.llm.bloom import sparse_join
 from eventworks.llm.frames import boxed, stored, unboxed
 from eventworks.llm.phrase_census import SECTION_WINDOWS, take_census
+from eventworks.llm.routing import MAX_TASKS
 from eventworks.operators.shaping import task_slots
 
 SHARD_WORDS = 1 << 14
@@ -119,7 +120,7 @@ def _occurrences(texts: DataFrame, leads: DataFrame, window_words: int, shard_wo
     return (
         sparse_join(texts, routes, IDENTITY, "inner")
         .mapInArrow(lambda batches: SHARD_INPUT.batches(deal(batches)), SHARD_INPUT.schema)
-        .repartition(tasks, "shard")
+        .repartition(min(tasks, MAX_TASKS), "shard")
         .sortWithinPartitions("shard", F.desc("is_passage"))
         .mapInArrow(lambda batches: OCCURRENCES.batches(search(batches)), OCCURRENCES.schema)
     )

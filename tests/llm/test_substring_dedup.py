@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from eventworks.llm import phrase_census, substring_dedup
+from eventworks.llm import phrase_census, routing, substring_dedup
 from eventworks.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -73,6 +73,14 @@ def test_tangled_and_periodic_repeats(spark, monkeypatch, censuses, width, vocab
     assert censuses == [0]
 
 
+def test_a_census_by_way_of_hubs_finds_the_same(spark, monkeypatch, censuses):
+    monkeypatch.setattr(routing, "MAX_DIRECT_BUCKETS", 4)
+    monkeypatch.setattr(routing, "MAX_TASKS", 3)
+    monkeypatch.setattr(phrase_census, "LOAD_WORDS", 300)
+    assert_exact(spark, [(doc_id, prose(doc_id, 40, vocabulary=9)) for doc_id in range(120)] + odd_rows(), 4)
+    assert censuses == [0]
+
+
 def test_passages_with_enormous_words(spark):
     rows = [(doc_id, f"a {'x' * 1_000_000}{ending} b") for doc_id, ending in enumerate("yyz")]
     assert_exact(spark, rows + [(doc_id, prose("wide", 2_000).replace("w", "w" * 40)) for doc_id in (5, 6)], 3)
