@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventworks.llm.arrays import RowFormat, tuples, utf8
 from eventworks.llm.bloom import sparse_join
-from eventworks.llm.frames import boxed, stored, unboxed
+from eventworks.llm.frames import boxed, or_empty, stored, unboxed
 from eventworks.llm.phrase_census import SECTION_WINDOWS, take_census
 from eventworks.llm.routing import MAX_TASKS
 from eventworks.operators.shaping import task_slots
@@ -33,6 +33,7 @@ from eventworks.operators.shaping import task_slots
 SHARD_WORDS = 1 << 14
 SHARDS_PER_TASK = 32
 MAX_SPELLED_BYTES = 32
+WORD = r"[^\x20\x09-\x0D]+"
 
 # The variant is 0, or a hash of the text if rows of the corpus share ids.
 IDENTITY = ["doc_id", "variant"]
@@ -64,13 +65,14 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13, shard
     texts = rows.select(*IDENTITY, F.col("row.text").cast("binary").alias("text")).dropna()
     spans = _repeated_spans(texts.distinct() if ids_repeat else texts, window_words, shard_words)
 
-    cut = sparse_join(rows, spans, IDENTITY, "left").withColumn("cut", _cut(F.col("row.text"), F.col("spans")))
+    # The condition lets Spark plan the rows that bypass the join without a second Python worker in their task.
+    cut = F.when(F.col("spans").isNotNull(), _cut(F.col("row.text"), F.col("spans")))
     return unboxed(
-        cut,
+        sparse_join(rows, spans, IDENTITY, "left").withColumn("cut", cut),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
-        n_words=F.col("cut.n_words"),
-        n_removed=F.col("cut.n_removed"),
-        removed_spans=F.col("cut.spans"),
+        n_words=F.coalesce("cut.n_words", F.regexp_count(or_empty("row.text"), F.lit(WORD))),
+        n_removed=F.coalesce("cut.n_removed", F.lit(0)),
+        removed_spans=F.coalesce("cut.spans", F.array()),
     )
 
 

@@ -81,6 +81,13 @@ def test_a_census_by_way_of_hubs_finds_the_same(spark, monkeypatch, censuses):
     assert censuses == [0]
 
 
+def test_untouched_texts_meet_python_only_in_the_filter(spark, as_if_huge):
+    cut = remove_repeated_passages(corpus(spark, [(1, "a b"), (2, "a b c"), (3, " d\u00a0e\x0bf")]), window_words=2)
+    bypass = cut._jdf.queryExecution().optimizedPlan().children().apply(1).toString()
+    assert bypass.count("ArrowEvalPython") == 1
+    assert_same_rows(cut.select("doc_id", "n_words", "n_removed"), [(1, 2, 0), (2, 3, 2), (3, 2, 0)])
+
+
 def test_passages_with_enormous_words(spark):
     rows = [(doc_id, f"a {'x' * 1_000_000}{ending} b") for doc_id, ending in enumerate("yyz")]
     assert_exact(spark, rows + [(doc_id, prose("wide", 2_000).replace("w", "w" * 40)) for doc_id in (5, 6)], 3)
