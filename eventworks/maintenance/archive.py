@@ -13,7 +13,7 @@ from eventworks.functions.file_names import FileLayout, published_name_parts
 from eventworks.operators import messages
 from eventworks.operators.events import distinct_messages
 from eventworks.operators.joins import lookup_join
-from eventworks.operators.shaping import cached, task_slots
+from eventworks.operators.shaping import cached, expand, task_slots
 from eventworks.operators.totals import count_and_total
 from eventworks.sinks.tables import SnapshotTable, require_same_rows
 from eventworks.sinks.text_lines import gathered_by_file
@@ -22,6 +22,7 @@ from eventworks.storage import CHECKPOINTS_FOLDER, PathLike, SharedPath, materia
 
 REBUILT_TOTALS = "user_id string, events bigint, v1_total double, files bigint"
 BAD_LINES = "file_path string, reason string, payload string"
+LINES_PER_STAND_IN = 100
 
 
 class DailyFiles(SnapshotTable):
@@ -84,7 +85,10 @@ def compact(lines: DataFrame, target: DailyFiles, lines_per_file: int = 100_000)
     files = published(files).withColumn("day", times.utc_day("window_end"))
     new_files = F.ceil(F.sum("count").over(Window.partitionBy(*group)) / lines_per_file)
     place = ["file_path", "split_start", "line_text"]
-    routed = lookup_join(lines, files.select("file_path", *group, new_files.alias("new_files")), ["file_path"], place)
+    # The counts already show which files are long enough to be salted, so the archive is not read again to find them.
+    stand_ins = expand(files.select("file_path", "count"), F.col("count") / LINES_PER_STAND_IN, "stand_in")
+    routes = files.select("file_path", *group, new_files.alias("new_files"))
+    routed = lookup_join(lines, routes, ["file_path"], place, like=stand_ins)
     routed = routed.withColumn("part", F.pmod(F.xxhash64(*place), "new_files")).select(*target.schema.names)
     by_file = gathered_by_file(routed, "line_text", target.partition_by, 4 * task_slots(lines))
 

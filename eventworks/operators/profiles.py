@@ -94,7 +94,7 @@ def measure_drift(events: DataFrame, deliveries: DataFrame, measures: Sequence[s
     blocks = OrderedBlocks(counts, keys, ["value"])
     at_most = blocks.scan(counts, old_seen=running_sum("old"), new_seen=running_sum("new"))
     gap = F.abs(F.col("old_seen") / F.col("old_count") - F.col("new_seen") / F.col("new_count"))
-    shares = lookup_join(at_most, sizes, keys, ["value"])
+    shares = lookup_join(at_most, sizes, keys, ["value"], like=counts)
     return shares.groupBy(*keys, "old_count", "new_count").agg(F.max(gap).alias("distance"))
 
 

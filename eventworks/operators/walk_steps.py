@@ -99,7 +99,7 @@ def jumps(events: DataFrame, measure: str = "v4", min_steps: int = 20, min_score
     spreads = exact_medians(offsets, key, "offset", "message_id").where(F.col("median") > 0)
     spreads = materialize(spreads.select(*key, F.col("median").alias("spread")), "spreads")
     return (
-        lookup_join(offsets, spreads, key, ["message_id"])
+        lookup_join(offsets, spreads, key, ["message_id"], like=walk)
         .select("message_id", "producer_id", "step", (F.col("offset") / F.col("spread")).alias("score"))
         .where(F.col("score") > min_score)
     )

@@ -251,10 +251,20 @@ def test_compaction_splits_large_days_and_a_rerun_doubles_nothing(spark, awkward
     assert 1 < len(sizes) <= -(-sizes.total() // 50)
 
 
+def test_compaction_of_one_very_long_file_without_a_broadcast(spark, as_if_huge, tmp_path):
+    name = "events-20250101T000000Z-20250101T001000Z-pane-0-0%d-of-02.json"
+    path = f"format_string('{name}', int(id < 3)) AS file_path"
+    lines = spark.range(20_000).selectExpr(path, "0 AS split_start", "string(id) AS line_text")
+    target = archive.DailyFiles(spark, tmp_path)
+    archive.compact(lines, target, lines_per_file=5_000)
+    assert_same_rows(target.lines().select("line_text"), lines.select("line_text"))
+    assert target.lines().select("file_path").distinct().count() == 4
+
+
 def test_compacted_files_with_a_wrong_line_count_are_not_shown(spark, awkward, tmp_path, monkeypatch):
     lines, target = RestoredTree(read_table(spark, awkward, "file_lines")).lines(), archive.DailyFiles(spark, tmp_path)
     join = archive.lookup_join
-    monkeypatch.setattr(archive, "lookup_join", lambda *args: join(*args).where("line_text != ''"))
+    monkeypatch.setattr(archive, "lookup_join", lambda *args, like: join(*args, like=like).where("line_text != ''"))
     with pytest.raises(VerificationFailed):
         archive.compact(lines, target)
     assert target.read().count() == 0
