@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from eventworks.llm import bloom
 from eventworks.llm.arrays import text_hashes
 from eventworks.llm.frames import boxed, or_empty, stored, unboxed
 from eventworks.operators.joins import lookup_join
+from eventworks.operators.shaping import cached
 
 
 def drop_repeated_lines(
@@ -32,17 +34,10 @@ def drop_repeated_lines(
     """
     rows = boxed(documents, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
     texts = rows.where(F.col("doc_id").isNotNull()).select("doc_id", "text_hash", "row.text")
-    suspects = stored(_suspected_lines(texts, min_chars, max_filter_bytes), "suspected-lines")
-
-    holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    recurring = stored(holders.where("first_id < last_id").drop("last_id"), "recurring-lines")
-    drops = (
-        lookup_join(suspects, recurring, ["key"], spread_by=["doc_id", "line"])
-        .where("doc_id > first_id")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("line").alias("dropped"))
-    )
-    judged = bloom.sparse_join(rows, stored(drops, "dropped-lines"), ["doc_id", "text_hash"], "left")
+    # Tables with a row per line are large and soon done with: they stream to local disk and are freed after use.
+    with cached(_suspected_lines(texts, min_chars, max_filter_bytes), StorageLevel.DISK_ONLY) as suspects:
+        drops = stored(_dropped_lines(suspects), "dropped-lines")
+    judged = bloom.sparse_join(rows, drops, ["doc_id", "text_hash"], "left")
 
     text, dropped = F.col("row.text"), F.col("dropped")
     lines = F.split(or_empty(text), "\n")
@@ -61,8 +56,8 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
         for batch in batches:
             yield pa.record_batch({"hash": text_hashes(_keyed_lines(batch["text"], min_chars)["key"]).view("i8")})
 
-    hashes = stored(texts.select("text").mapInArrow(hash_lines, "hash long"), "line-hashes")
-    repeats = bloom.seen_twice(hashes, max_filter_bytes)
+    with cached(texts.select("text").mapInArrow(hash_lines, "hash long"), StorageLevel.DISK_ONLY) as hashes:
+        repeats = bloom.seen_twice(hashes, max_filter_bytes)
 
     def probe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,6 +69,18 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
     return texts.mapInArrow(probe_lines, "doc_id long, text_hash long, line int, key string")
 
 
+def _dropped_lines(suspects: DataFrame) -> DataFrame:
+    """For each text that loses any, the places of the lines whose key an earlier document has."""
+    holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    recurring = stored(holders.where("first_id < last_id").drop("last_id"), "recurring-lines")
+    return (
+        lookup_join(suspects, recurring, ["key"], spread_by=["doc_id", "line"])
+        .where("doc_id > first_id")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set("line").alias("dropped"))
+    )
+
+
 def _keyed_lines(texts: pa.Array, min_chars: int) -> pa.RecordBatch:
     """``row`` of the text, ``line`` within it and ``key`` of each line that is long enough to count."""
     lines = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), "\n")

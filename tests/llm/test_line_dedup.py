@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from eventworks import storage
 from eventworks.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -49,3 +51,18 @@ def test_other_columns_and_empty_tables(spark):
     assert_clashing_columns_survive(drop_repeated_lines(with_clashing_columns(corpus(spark, odd_rows()))))
     assert rows_of(drop_repeated_lines(corpus(spark, []))) == []
     assert rows_of(drop_repeated_lines(corpus(spark, [(1, None)]))) == [(1, None, 1, 0)]
+
+
+def test_no_table_with_a_row_per_line_is_left_behind(spark, tmp_path, monkeypatch):
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    documents, shared_lines = 40, 25
+    footer = "\n".join(f"footer line {n}" for n in range(shared_lines))
+    rows = [(n, f"the body of document {n}\n{footer}") for n in range(documents)]
+    cached_before = cached_ids()
+    monkeypatch.setattr(storage, "checkpoint_root", lambda session: storage.SharedPath(session, tmp_path))
+    cut = drop_repeated_lines(corpus(spark, rows))
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) <= documents + shared_lines
+    assert cached_ids() <= cached_before
+    assert_same_rows(cut, brute_force(rows))
